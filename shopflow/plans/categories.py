@@ -56,7 +56,7 @@ def top_sessions(actions: DataFrame, categories: DataFrame, n: int = 10) -> Data
         wanted, F.col("click_category_id") == F.col("category_id"), "left_semi")
     counts = category_session_clicks(clicks)
     return (top_n_per_group(counts, ["category_id"],
-                            [F.desc("click_count"), F.asc("session_id")], n)
+                            [F.desc("click_count"), F.asc_nulls_last("session_id")], n)
             .select("category_id", "session_id", "click_count", F.col("rank").cast("int")))
 
 
