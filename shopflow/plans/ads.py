@@ -70,15 +70,19 @@ def admitted_clicks(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Da
     return drop_blacklisted(clicks, blacklist_users(clicks, threshold))
 
 
-def top_ads_per_area(clicks: DataFrame, n: int = 3) -> DataFrame:
-    """Per (day, area), the ``n`` ads with most clicks summed over the area's cities,
-    ties by ad id; rank 1..n."""
-    totals = (clicks.groupBy("day", "area", "ad_id")
-              .agg(F.count(F.lit(1)).alias("click_count")))
+def rank_ads(totals: DataFrame, n: int = 3) -> DataFrame:
+    """Per (day, area), the ``n`` ads of (day, area, ad_id, click_count) totals with most
+    clicks, ties by ad id; rank 1..n."""
     return (top_n_per_group(totals, ["day", "area"], [F.desc("click_count"), F.asc("ad_id")], n)
             .select("day", "area", "ad_id", "click_count", F.col("rank").cast("int")))
 
 
+def top_ads_per_area(clicks: DataFrame, n: int = 3) -> DataFrame:
+    """Per (day, area), the ``n`` ads with most clicks summed over the area's cities."""
+    return rank_ads(clicks.groupBy("day", "area", "ad_id")
+                    .agg(F.count(F.lit(1)).alias("click_count")), n)
+
+
 def top_ads_per_city_ad(clicks: DataFrame, n: int = 3) -> DataFrame:
     """As written: per (day, area), the ``n`` (city, ad) totals with most clicks, so one
     ad can take several places; ties by ad id, then city."""
@@ -101,7 +105,7 @@ def click_counts_per_bucket(clicks: DataFrame, bucket_seconds: int = 10) -> Data
             .agg(F.count(F.lit(1)).alias("click_count")))
 
 
-def _window_starts(t_seconds, window_seconds: int, slide_seconds: int, width_seconds: int):
+def window_starts(t_seconds, window_seconds: int, slide_seconds: int, width_seconds: int):
     """Array of the starts s (multiples of the slide, in epoch seconds) of every window
     [s, s + window) that contains the span [t, t + width)."""
     first = F.ceil((t_seconds + F.lit(width_seconds - window_seconds)) / F.lit(slide_seconds))
@@ -109,7 +113,7 @@ def _window_starts(t_seconds, window_seconds: int, slide_seconds: int, width_sec
     return F.sequence(first * slide_seconds, last * slide_seconds, F.lit(slide_seconds))
 
 
-def _with_window_end(df: DataFrame, window_seconds: int) -> DataFrame:
+def with_window_end(df: DataFrame, window_seconds: int) -> DataFrame:
     return df.select(
         F.timestamp_seconds("_ws").alias("window_start"),
         F.timestamp_seconds(F.col("_ws") + F.lit(window_seconds)).alias("window_end"),
@@ -124,10 +128,10 @@ def click_trend(clicks: DataFrame, window_seconds: int = 60, slide_seconds: int
     if bucket_seconds > window_seconds:
         raise ValueError("a bucket must fit in a window")
     buckets = click_counts_per_bucket(clicks, bucket_seconds)
-    starts = _window_starts(F.unix_seconds("bucket_start"), window_seconds, slide_seconds,
+    starts = window_starts(F.unix_seconds("bucket_start"), window_seconds, slide_seconds,
                             bucket_seconds)
     fanned = buckets.select(F.explode(starts).alias("_ws"), "bucket_start", "click_count")
-    return _with_window_end(fanned, window_seconds)
+    return with_window_end(fanned, window_seconds)
 
 
 def click_trend_by_arrival(clicks: DataFrame, window_seconds: int = 60, slide_seconds: int = 10,
@@ -142,10 +146,10 @@ def click_trend_by_arrival(clicks: DataFrame, window_seconds: int = 60, slide_se
     bucket = bucket_start_of_millis(F.unix_millis("ts"), bucket_seconds)
     slides = (clicks.groupBy(arrival_slide.alias("_slide"), bucket.alias("bucket_start"))
               .agg(F.count(F.lit(1)).alias("_n")))
-    starts = _window_starts(F.col("_slide"), window_seconds, slide_seconds, slide_seconds)
+    starts = window_starts(F.col("_slide"), window_seconds, slide_seconds, slide_seconds)
     fanned = slides.select(F.explode(starts).alias("_ws"), "bucket_start", "_n")
     summed = fanned.groupBy("_ws", "bucket_start").agg(F.sum("_n").alias("click_count"))
-    return _with_window_end(summed, window_seconds)
+    return with_window_end(summed, window_seconds)
 
 
 def click_lines(clicks: DataFrame) -> DataFrame:
