@@ -79,9 +79,14 @@ def valid_action_rows(raw: DataFrame, columns: list[str] | tuple[str, ...] = ACT
 
 def valid_actions(raw: DataFrame, columns: list[str] | tuple[str, ...] = ACTION_COLUMNS,
                   start: str | None = None, end: str | None = None) -> DataFrame:
-    """Valid actions, one per ``seq``: :func:`valid_action_rows` without the copies. The
-    deduplication is one shuffle on ``seq``, combined map-side first."""
-    return valid_action_rows(raw, columns, start, end).dropDuplicates(["seq"])
+    """Valid actions, one per ``seq``: :func:`valid_action_rows` without the copies.
+
+    Rows sharing ``seq`` are whole copies, so removing repeated rows of the selected
+    columns keeps exactly one per ``seq``. Written as ``distinct`` rather than a per-key
+    "first" it plans as a hash aggregate combined map-side (no sort), and its grouping
+    columns cannot be pruned apart, so jobs that read the same selection twice share
+    one shuffle."""
+    return valid_action_rows(raw, columns, start, end).distinct()
 
 
 def action_rejects(raw: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def action_rejects(raw: DataFrame) -> DataFrame:
               .when(strict_utc_timestamp("action_time").isNull(), F.lit("bad_time")))
     return (raw.select("seq", "action_time", reason.alias("reason"))
             .where(F.col("reason").isNotNull())
-            .dropDuplicates(["seq"]))
+            .distinct())
 
 
 def classify_actions(raw: DataFrame) -> DataFrame:

@@ -23,20 +23,23 @@ DEFAULT_THRESHOLD = 100
 
 def parse_clicks(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid clicks, typed: ts (UTC), area, city, user_id, ad_id, the UTC day of ts, and
-    the message's partition, offset and arrival time. Replayed offsets are dropped after
-    parsing, so the deduplicating shuffle carries typed fields only."""
+    the message's partition, offset and arrival time.
+
+    A replay reads the whole message row again, so replayed offsets are dropped by
+    removing repeated parsed rows: a hash aggregate combined map-side, whose shuffle
+    carries typed fields only."""
     parsed = (raw.where(click_reject_reason("value").isNull())
               .select("kafka_partition", "kafka_offset", *parse_click_columns("value"),
                       "arrival_time")
               .select(*CLICK_COLUMNS))
-    return parsed.dropDuplicates(MESSAGE_KEY) if dedupe else parsed
+    return parsed.distinct() if dedupe else parsed
 
 
 def click_line_rejects(raw: DataFrame) -> DataFrame:
     """Messages that fail parsing, one per offset, with the raw value and the reason."""
     return (raw.select(*MESSAGE_KEY, "value", click_reject_reason("value").alias("reason"))
             .where(F.col("reason").isNotNull())
-            .dropDuplicates(MESSAGE_KEY))
+            .distinct())
 
 
 def ad_click_totals(clicks: DataFrame) -> DataFrame:
