@@ -120,7 +120,11 @@ def ingest_actions(raw: DataFrame, table: str, rejects_table: str,
     their reason. Both tables are replaced, so a rerun does not append twice. Returns the
     written actions table."""
     spark = raw.sparkSession
-    overwrite_table(valid_actions(raw), table, partition_by=["date"], location=location)
+    # Rows leave the deduplicating shuffle spread over every task; rebalancing on the
+    # date lets each task write few date folders (not tasks x dates small files) while
+    # adaptive execution still splits a large day across tasks.
+    typed = valid_actions(raw).hint("rebalance", "date")
+    overwrite_table(typed, table, partition_by=["date"], location=location)
     overwrite_table(action_rejects(raw), rejects_table, location=rejects_location)
     return spark.table(table).select(*ACTION_COLUMNS)
 

@@ -47,6 +47,12 @@ def overwrite_table(df: DataFrame, table: str, partition_by: list[str] | None =
     writer.saveAsTable(table)
 
 
+def read_catalog_table(spark: SparkSession, table: str, database: str | None = None) -> DataFrame:
+    """A catalog table by name, optionally in ``database``; filters and column pruning
+    reach its files as for any table scan."""
+    return spark.table(f"{database}.{table}" if database else table)
+
+
 def read_results_of_run(spark: SparkSession, table: str, task_id: str) -> DataFrame:
     """Rows of one run of a result table."""
     return spark.table(table).where(F.col("task_id") == F.lit(task_id))

@@ -37,3 +37,13 @@ def stream_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("arrival_time"))
+
+
+def write_kafka_topic(lines: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish a ``value`` column of text messages to a Kafka topic, from every partition
+    in parallel (batch write)."""
+    (lines.select(F.col("value").cast("string").alias("value"))
+     .write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic)
+     .save())

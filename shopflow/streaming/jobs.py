@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.functions import (
-    bucket_start_of_millis, click_reject_reason, parse_click_columns)
+    bucket_start_of_millis, click_reject_reason, parse_click_columns, second_of_millis)
 from shopflow.plans.ads import (
     CLICK_COLUMNS, DEFAULT_THRESHOLD, MESSAGE_KEY, rank_ads, top_ads_json, window_starts,
     with_window_end)
@@ -145,27 +145,46 @@ def read_watermarked_daily_totals(spark: SparkSession, store_root: str) -> DataF
 
 # Increments without engine-held counters ------------------------------------------------
 
-def increments_store(root: str) -> BatchStore:
-    return BatchStore(f"{root}/increments", TOTALS_SCHEMA)
+SECOND_TOTALS_SCHEMA = _schema(("second", T.TimestampType()), *DAY_KEY[1:],
+                               ("click_count", T.LongType()))
+
+
+def increments_store(root: str, grain: str = "day") -> BatchStore:
+    if grain == "day":
+        return BatchStore(f"{root}/increments", TOTALS_SCHEMA)
+    if grain == "second":
+        return BatchStore(f"{root}/increments_per_second", SECOND_TOTALS_SCHEMA)
+    raise ValueError("grain is 'day' or 'second'")
 
 
 def start_increment_stream(raw: DataFrame, store_root: str, checkpoint: str,
-                           trigger: Trigger | None = None,
+                           grain: str = "day", trigger: Trigger | None = None,
                            dedupe_horizon: str | None = None) -> StreamingQuery:
-    """Each batch's clicks per (UTC day, area, city, ad) are added to durable counters;
-    the engine keeps no counts, and the counter store applies each batch id once."""
+    """Each batch's clicks per (period, area, city, ad) are added to durable counters;
+    the engine keeps no counts, and the counter store applies each batch id once. The
+    period is the UTC day, or with ``grain="second"`` the second, as the original
+    counter job keyed it."""
     clicks = parse_click_stream(raw, dedupe_horizon)
-    store = increments_store(store_root)
+    store = increments_store(store_root, grain)
+    period = (F.col("day") if grain == "day"
+              else second_of_millis(F.unix_millis("ts")).alias("second"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch.groupBy("day", "area", "city", "ad_id")
+        store.write(batch.groupBy(period, "area", "city", "ad_id")
                     .agg(F.count(F.lit(1)).alias("click_count")), batch_id)
 
-    return _start(clicks, "ad_click_increments", checkpoint, handle, trigger, "append")
+    return _start(clicks, f"ad_click_increments_{grain}", checkpoint, handle, trigger, "append")
+
+
+def read_increment_totals(spark: SparkSession, store_root: str, grain: str = "day") -> DataFrame:
+    store = increments_store(store_root, grain)
+    return store.sums(spark, [store.schema.fieldNames()[0], "area", "city", "ad_id"])
 
 
-def read_increment_totals(spark: SparkSession, store_root: str) -> DataFrame:
-    return increments_store(store_root).sums(spark, ["day", "area", "city", "ad_id"])
+def show_batch(rows: DataFrame, batch_id: int, n: int = 20) -> None:
+    """Print the first rows of an emitted batch, as a console sink would."""
+    print(f"batch {batch_id}")
+    rows.show(n, truncate=False)
 
 
 # Screening against the blacklist with durable counters --------------------------------

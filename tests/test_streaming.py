@@ -149,3 +149,10 @@ def test_uncommitted_attempt_is_ignored(spark, scratch):
         .write.partitionBy("batch_id", "attempt").parquet(store.data_path)
     store.write(spark.createDataFrame([("u1",)], "user_id string"), 0)
     assert [r.user_id for r in store.members(spark).collect()] == ["u1"]
+
+
+def test_increment_stream_per_second_equals_batch(spark, click_files, scratch, batch_clicks):
+    store = _run_in_two_sessions(spark, click_files, scratch, jobs.start_increment_stream,
+                                 grain="second")
+    assert_same_rows(jobs.read_increment_totals(spark, store, grain="second").collect(),
+                     ads.ad_clicks_per_second(batch_clicks).collect())
