@@ -13,7 +13,8 @@ from shopflow.functions import (
     bucket_start_of_millis, click_reject_reason, format_click_line, parse_click_columns,
     ranked_pairs_json, second_of_millis)
 from shopflow.operators import drop_blacklisted, top_n_per_group
-from shopflow.sources import read_ad_click_log
+from shopflow.session import new_run_dir
+from shopflow.sources import read_ad_click_log, read_click_lines_text, write_click_lines_text
 
 MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
 CLICK_COLUMNS = ["kafka_partition", "kafka_offset", "ts", "area", "city", "user_id", "ad_id",
@@ -220,5 +221,15 @@ def click_trend_by_arrival_job(spark: SparkSession, root: str) -> DataFrame:
     return click_trend_by_arrival(_clicks(spark, root))
 
 
+def publish_click_lines(clicks: DataFrame, folder: str) -> None:
+    """Write valid clicks as clean lines to a text folder, adding files only. For a topic,
+    pass :func:`click_lines` to :func:`shopflow.sources.write_kafka_topic`."""
+    write_click_lines_text(click_lines(clicks), folder)
+
+
 def publish_click_lines_job(spark: SparkSession, root: str) -> DataFrame:
-    return click_lines(_clicks(spark, root))
+    """Publish the valid clicks under ``root`` to a fresh text folder under the shared
+    checkpoint folder; returns the lines as written."""
+    folder = f"{new_run_dir(spark, 'click_lines')}/lines"
+    publish_click_lines(_clicks(spark, root), folder)
+    return read_click_lines_text(spark, folder)

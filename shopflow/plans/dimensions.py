@@ -1,7 +1,8 @@
 """Dimension tables: users, products and cities, replaced from their sources.
 
-Each table is read with its declared schema, its key checked, and only then written as a
-catalog table, so a source with a repeated or missing key leaves the table unchanged.
+Each table is read with its declared schema and its key checked; only when all three
+keys are sound are the catalog tables replaced, so a source with a repeated or missing
+key leaves every table unchanged.
 """
 
 from __future__ import annotations
@@ -40,10 +41,12 @@ def load_dimension_tables(spark: SparkSession, root: str, database: str | None =
     if given, at ``location_root/<table>`` if given) from the tables under ``root``.
     Returns, per table, the rows written and the distinct keys, counted on the written
     tables."""
-    written = []
-    for name, schema in DIMENSIONS.items():
-        source = read_table(spark, root, name, schema)
+    sources = {name: read_table(spark, root, name, schema) for name, schema in DIMENSIONS.items()}
+    # Every key is checked before any table is replaced, so a bad source changes nothing.
+    for name, source in sources.items():
         check_key(source, DIMENSION_KEYS[name], name)
+    written = []
+    for name, source in sources.items():
         table = f"{database}.{name}" if database else name
         location = f"{location_root.rstrip('/')}/{name}" if location_root else None
         overwrite_table(source, table, location=location)
