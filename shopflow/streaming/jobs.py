@@ -59,6 +59,19 @@ def _start(df: DataFrame, name: str, checkpoint: str, handler: Callable[[DataFra
             .start())
 
 
+# Batches between snapshots of a store: bounds what each read of the store scans.
+COMPACT_EVERY = 50
+
+
+def apply_batch(store: BatchStore, df: DataFrame, batch_id: int,
+                compact_every: int = COMPACT_EVERY) -> None:
+    """Apply one batch to ``store`` (a no-op on replay) and snapshot the store every
+    ``compact_every`` batches."""
+    store.write(df, batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        store.compact(df.sparkSession, batch_id)
+
+
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
@@ -76,7 +89,7 @@ BUCKET_SCHEMA = _schema(("bucket_start", T.TimestampType()), ("click_count", T.L
 # Blacklist with engine-held counters ----------------------------------------------------
 
 def blacklist_store(root: str) -> BatchStore:
-    return BatchStore(f"{root}/blacklist", USERS_SCHEMA)
+    return BatchStore(f"{root}/blacklist", USERS_SCHEMA, mode="set")
 
 
 def start_blacklist_stream(raw: DataFrame, store_root: str, checkpoint: str,
@@ -89,20 +102,23 @@ def start_blacklist_stream(raw: DataFrame, store_root: str, checkpoint: str,
     store = blacklist_store(store_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch.where(F.col("click_count") >= threshold).select("user_id").distinct(),
-                    batch_id)
+        apply_batch(store, batch.where(F.col("click_count") >= threshold)
+                    .select("user_id").distinct(), batch_id)
 
     return _start(counts, "ad_blacklist", checkpoint, handle, trigger)
 
 
 def read_blacklist(spark: SparkSession, store_root: str) -> DataFrame:
-    return blacklist_store(store_root).members(spark)
+    return blacklist_store(store_root).view(spark)
 
 
 # Running daily totals per place and ad ---------------------------------------------------
 
+PLACE_KEYS = ("day", "area", "city", "ad_id")
+
+
 def daily_totals_store(root: str) -> BatchStore:
-    return BatchStore(f"{root}/daily_totals", TOTALS_SCHEMA)
+    return BatchStore(f"{root}/daily_totals", TOTALS_SCHEMA, PLACE_KEYS, "latest")
 
 
 def start_daily_totals_stream(raw: DataFrame, store_root: str, checkpoint: str,
@@ -114,11 +130,11 @@ def start_daily_totals_stream(raw: DataFrame, store_root: str, checkpoint: str,
               .groupBy("day", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("click_count")))
     store = daily_totals_store(store_root)
     return _start(counts, "ad_click_daily_totals", checkpoint,
-                  lambda batch, batch_id: store.write(batch, batch_id), trigger)
+                  lambda batch, batch_id: apply_batch(store, batch, batch_id), trigger)
 
 
 def read_daily_totals(spark: SparkSession, store_root: str) -> DataFrame:
-    return daily_totals_store(store_root).latest(spark, ["day", "area", "city", "ad_id"])
+    return daily_totals_store(store_root).view(spark)
 
 
 def start_watermarked_daily_totals_stream(raw: DataFrame, store_root: str, checkpoint: str,
@@ -133,14 +149,17 @@ def start_watermarked_daily_totals_stream(raw: DataFrame, store_root: str, check
               .agg(F.count(F.lit(1)).alias("click_count"))
               .select(F.to_date(F.col("w.start")).alias("day"), "area", "city", "ad_id",
                       "click_count"))
-    store = BatchStore(f"{store_root}/daily_totals_watermarked", TOTALS_SCHEMA)
+    store = watermarked_totals_store(store_root)
     return _start(counts, "ad_click_daily_totals_watermarked", checkpoint,
-                  lambda batch, batch_id: store.write(batch, batch_id), trigger)
+                  lambda batch, batch_id: apply_batch(store, batch, batch_id), trigger)
+
+
+def watermarked_totals_store(root: str) -> BatchStore:
+    return BatchStore(f"{root}/daily_totals_watermarked", TOTALS_SCHEMA, PLACE_KEYS, "latest")
 
 
 def read_watermarked_daily_totals(spark: SparkSession, store_root: str) -> DataFrame:
-    return (BatchStore(f"{store_root}/daily_totals_watermarked", TOTALS_SCHEMA)
-            .latest(spark, ["day", "area", "city", "ad_id"]))
+    return watermarked_totals_store(store_root).view(spark)
 
 
 # Increments without engine-held counters ------------------------------------------------
@@ -151,9 +170,10 @@ SECOND_TOTALS_SCHEMA = _schema(("second", T.TimestampType()), *DAY_KEY[1:],
 
 def increments_store(root: str, grain: str = "day") -> BatchStore:
     if grain == "day":
-        return BatchStore(f"{root}/increments", TOTALS_SCHEMA)
+        return BatchStore(f"{root}/increments", TOTALS_SCHEMA, PLACE_KEYS, "sum")
     if grain == "second":
-        return BatchStore(f"{root}/increments_per_second", SECOND_TOTALS_SCHEMA)
+        return BatchStore(f"{root}/increments_per_second", SECOND_TOTALS_SCHEMA,
+                          ("second",) + PLACE_KEYS[1:], "sum")
     raise ValueError("grain is 'day' or 'second'")
 
 
@@ -170,15 +190,14 @@ def start_increment_stream(raw: DataFrame, store_root: str, checkpoint: str,
               else second_of_millis(F.unix_millis("ts")).alias("second"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch.groupBy(period, "area", "city", "ad_id")
+        apply_batch(store, batch.groupBy(period, "area", "city", "ad_id")
                     .agg(F.count(F.lit(1)).alias("click_count")), batch_id)
 
     return _start(clicks, f"ad_click_increments_{grain}", checkpoint, handle, trigger, "append")
 
 
 def read_increment_totals(spark: SparkSession, store_root: str, grain: str = "day") -> DataFrame:
-    store = increments_store(store_root, grain)
-    return store.sums(spark, [store.schema.fieldNames()[0], "area", "city", "ad_id"])
+    return increments_store(store_root, grain).view(spark)
 
 
 def show_batch(rows: DataFrame, batch_id: int, n: int = 20) -> None:
@@ -190,8 +209,9 @@ def show_batch(rows: DataFrame, batch_id: int, n: int = 20) -> None:
 # Screening against the blacklist with durable counters --------------------------------
 
 def screening_stores(root: str) -> tuple[BatchStore, BatchStore]:
-    return (BatchStore(f"{root}/screening_counters", USER_AD_SCHEMA),
-            BatchStore(f"{root}/screening_blacklist", USERS_SCHEMA))
+    return (BatchStore(f"{root}/screening_counters", USER_AD_SCHEMA,
+                       ("day", "ad_id", "user_id"), "sum"),
+            BatchStore(f"{root}/screening_blacklist", USERS_SCHEMA, mode="set"))
 
 
 def start_screening_stream(raw: DataFrame, store_root: str, checkpoint: str,
@@ -207,14 +227,14 @@ def start_screening_stream(raw: DataFrame, store_root: str, checkpoint: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        blocked = listed.members(spark, before_batch=batch_id)
+        blocked = listed.view(spark, before_batch=batch_id)
         admitted = batch.join(blocked, "user_id", "left_anti")
         increments = admitted.groupBy(*keys).agg(F.count(F.lit(1)).alias("click_count"))
         increments.persist()
-        counters.write(increments, batch_id)
-        totals = restrict_to(counters.sums(spark, keys, before_batch=batch_id + 1), increments, keys)
-        listed.write(totals.where(F.col("click_count") >= threshold).select("user_id").distinct(),
-                     batch_id)
+        apply_batch(counters, increments, batch_id)
+        totals = restrict_to(counters.view(spark, before_batch=batch_id + 1), increments, keys)
+        apply_batch(listed, totals.where(F.col("click_count") >= threshold)
+                    .select("user_id").distinct(), batch_id)
         increments.unpersist()
 
     return _start(clicks, "ad_click_screening", checkpoint, handle, trigger, "append")
@@ -223,8 +243,8 @@ def start_screening_stream(raw: DataFrame, store_root: str, checkpoint: str,
 def read_screening(spark: SparkSession, store_root: str) -> DataFrame:
     """Counter totals per (day, ad, user), each flagged when its user is listed."""
     counters, listed = screening_stores(store_root)
-    users = listed.members(spark).withColumn("listed", F.lit(True))
-    return (counters.sums(spark, ["day", "ad_id", "user_id"])
+    users = listed.view(spark).withColumn("listed", F.lit(True))
+    return (counters.view(spark)
             .join(users, "user_id", "left")
             .select("day", "ad_id", "user_id", "click_count",
                     F.coalesce("listed", F.lit(False)).alias("listed")))
@@ -233,8 +253,9 @@ def read_screening(spark: SparkSession, store_root: str) -> DataFrame:
 # Top ads per area, served as JSON ------------------------------------------------------
 
 def top_ads_stores(root: str) -> tuple[BatchStore, BatchStore]:
-    return (BatchStore(f"{root}/top_ads_totals", TOTALS_SCHEMA),
-            BatchStore(f"{root}/top_ads_served", ADS_JSON_SCHEMA))
+    return (BatchStore(f"{root}/top_ads_totals", TOTALS_SCHEMA, PLACE_KEYS, "latest",
+                       partition_by=("day",)),
+            BatchStore(f"{root}/top_ads_served", ADS_JSON_SCHEMA, ("day", "area"), "latest"))
 
 
 def start_top_ads_stream(raw: DataFrame, store_root: str, checkpoint: str, n: int = 3,
@@ -246,28 +267,32 @@ def start_top_ads_stream(raw: DataFrame, store_root: str, checkpoint: str, n: in
     counts = (parse_click_stream(raw, dedupe_horizon)
               .groupBy("day", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("click_count")))
     totals, served = top_ads_stores(store_root)
-    keys = ["day", "area", "city", "ad_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        totals.write(batch, batch_id)
-        current = restrict_to(totals.latest(spark, keys, before_batch=batch_id + 1), batch,
-                              ["day", "area"])
+        batch.persist()
+        apply_batch(totals, batch, batch_id)
+        # The days this batch touched, as a literal filter on the day partitions: a
+        # handful of values even when late clicks reach back many days.
+        days = [r.day for r in batch.select("day").distinct().collect()]
+        stored = totals.view(spark, before_batch=batch_id + 1, where=F.col("day").isin(days))
+        current = restrict_to(stored, batch, ["day", "area"])
         per_ad = (current.groupBy("day", "area", "ad_id")
                   .agg(F.sum("click_count").alias("click_count")))
-        served.write(top_ads_json(rank_ads(per_ad, n)), batch_id)
+        apply_batch(served, top_ads_json(rank_ads(per_ad, n)), batch_id)
+        batch.unpersist()
 
     return _start(counts, "top3_ads_per_area", checkpoint, handle, trigger)
 
 
 def read_top_ads(spark: SparkSession, store_root: str) -> DataFrame:
-    return top_ads_stores(store_root)[1].latest(spark, ["day", "area"])
+    return top_ads_stores(store_root)[1].view(spark)
 
 
 # Sliding click trend -------------------------------------------------------------------
 
 def trend_store(root: str) -> BatchStore:
-    return BatchStore(f"{root}/trend_buckets", BUCKET_SCHEMA)
+    return BatchStore(f"{root}/trend_buckets", BUCKET_SCHEMA, ("bucket_start",), "latest")
 
 
 def trend_rows(buckets: DataFrame, window_seconds: int = 60, slide_seconds: int = 10,
@@ -295,7 +320,7 @@ def start_trend_stream(raw: DataFrame, store_root: str, checkpoint: str,
     store = trend_store(store_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch, batch_id)
+        apply_batch(store, batch, batch_id)
         if emit is not None:
             rows = trend_rows(batch, window_seconds, slide_seconds, bucket_seconds)
             emit(rows.orderBy("window_start", "bucket_start"), batch_id)
@@ -305,7 +330,7 @@ def start_trend_stream(raw: DataFrame, store_root: str, checkpoint: str,
 
 def read_trend(spark: SparkSession, store_root: str, window_seconds: int = 60,
                slide_seconds: int = 10, bucket_seconds: int = 10) -> DataFrame:
-    buckets = trend_store(store_root).latest(spark, ["bucket_start"])
+    buckets = trend_store(store_root).view(spark)
     return trend_rows(buckets, window_seconds, slide_seconds, bucket_seconds)
 
 

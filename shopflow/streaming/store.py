@@ -9,47 +9,58 @@ records, per batch id, the one attempt whose output counts:
 * ``commits/``: one (batch_id, attempt) row per applied batch, appended after its data.
 
 A batch id already in ``commits`` is skipped, so a replay changes nothing; rows of an
-attempt that never committed are ignored by readers. Readers see data semi-joined with
-the commits, and resolve keys by the store's meaning: the latest value per key, the sum
-of increments per key, or the set of members. Nothing is deleted or rewritten, and all
-reads and writes are Spark jobs on shared storage.
+attempt that never committed are ignored by readers.
+
+A store has a meaning that resolves its rows into a view: ``latest`` (the last value per
+key, an upsert), ``sum`` (counters: the sum of increments per key) or ``set`` (distinct
+members). :meth:`BatchStore.compact` writes the view as of a batch as a snapshot, with its
+own commit log; readers start from the latest committed snapshot and add only later
+batches, so reads stay bounded however long a stream runs. Nothing is deleted or
+rewritten, and all reads and writes are Spark jobs on shared storage.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("attempt", T.StringType()),
 ])
+MODES = ("latest", "sum", "set")
 
 
 class BatchStore:
-    """An append-only, batch-keyed table at ``root`` holding rows of ``schema``."""
+    """An append-only, batch-keyed table at ``root`` holding rows of ``schema``, resolved
+    by ``mode`` over ``keys`` (the other columns are values)."""
 
-    def __init__(self, root: str, schema: T.StructType, partition_by: tuple[str, ...] = ()):
+    def __init__(self, root: str, schema: T.StructType, keys: tuple[str, ...] = (),
+                 mode: str = "latest", partition_by: tuple[str, ...] = ()):
+        if mode not in MODES:
+            raise ValueError(f"mode is one of {MODES}")
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keys = tuple(keys) or tuple(schema.fieldNames())
+        self.mode = mode
         self.partition_by = tuple(partition_by)
 
     @property
-    def data_path(self) -> str:
-        return f"{self.root}/data"
+    def values(self) -> list[str]:
+        return [c for c in self.schema.fieldNames() if c not in self.keys]
 
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/commits"
+    def _path(self, name: str) -> str:
+        return f"{self.root}/{name}"
 
     def _stored_schema(self) -> T.StructType:
         rest = [f for f in self.schema.fields if f.name not in self.partition_by]
         parts = [self.schema[name] for name in self.partition_by]
         return T.StructType(rest + parts + list(_COMMIT_SCHEMA.fields))
 
-    def _read_or_empty(self, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    @staticmethod
+    def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         try:
             return spark.read.schema(schema).parquet(path)
         except Exception as err:
@@ -57,61 +68,85 @@ class BatchStore:
                 return spark.createDataFrame([], schema)
             raise
 
-    def commits(self, spark: SparkSession) -> DataFrame:
-        """Applied batches: one (batch_id, attempt) row per batch, the first committed."""
-        rows = self._read_or_empty(spark, self.commits_path, _COMMIT_SCHEMA)
+    def _commits(self, spark: SparkSession, log: str) -> DataFrame:
+        rows = self._read_or_empty(spark, self._path(log), _COMMIT_SCHEMA)
         return rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
-    def is_applied(self, spark: SparkSession, batch_id: int) -> bool:
-        return bool(self.commits(spark).where(F.col("batch_id") == batch_id).take(1))
-
-    def write(self, df: DataFrame, batch_id: int) -> bool:
-        """Apply ``df`` as batch ``batch_id`` unless that batch is already applied.
-        Returns whether it was written."""
-        spark = df.sparkSession
-        if self.is_applied(spark, batch_id):
-            return False
+    def _append(self, df: DataFrame, batch_id: int, data: str, log: str) -> None:
+        """Write ``df`` as one attempt of ``batch_id`` under ``data``, then commit it."""
         attempt = uuid.uuid4().hex
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .withColumn("attempt", F.lit(attempt))
          .write.mode("append")
          .partitionBy(*self.partition_by, "batch_id", "attempt")
-         .parquet(self.data_path))
-        (spark.createDataFrame([(int(batch_id), attempt)], _COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self.commits_path))
+         .parquet(self._path(data)))
+        (df.sparkSession.createDataFrame([(int(batch_id), attempt)], _COMMIT_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(self._path(log)))
+
+    def is_applied(self, spark: SparkSession, batch_id: int) -> bool:
+        return bool(self._commits(spark, "commits").where(F.col("batch_id") == batch_id).take(1))
+
+    def write(self, df: DataFrame, batch_id: int) -> bool:
+        """Apply ``df`` as batch ``batch_id`` unless that batch is already applied.
+        Returns whether it was written."""
+        if self.is_applied(df.sparkSession, batch_id):
+            return False
+        self._append(df, batch_id, "data", "commits")
         return True
 
-    def rows(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
-        """Committed rows with their ``batch_id``; only batches below ``before_batch``
-        if given. The commits side is one row per batch and small."""
-        data = self._read_or_empty(spark, self.data_path, self._stored_schema())
-        commits = self.commits(spark)
-        if before_batch is not None:
-            data = data.where(F.col("batch_id") < before_batch)
-            commits = commits.where(F.col("batch_id") < before_batch)
-        return (data.join(commits, ["batch_id", "attempt"], "left_semi")
+    def _committed(self, spark: SparkSession, data: str, log: str, low: int | None,
+                   high: int | None, where: Column | None) -> DataFrame:
+        """Committed rows of ``data`` with low < batch_id < high. The commit log is one
+        row per batch and small; the batch bounds and ``where`` prune partitions."""
+        rows = self._read_or_empty(spark, self._path(data), self._stored_schema())
+        commits = self._commits(spark, log)
+        for bound in ([F.col("batch_id") > low] if low is not None else []) + \
+                     ([F.col("batch_id") < high] if high is not None else []):
+            rows, commits = rows.where(bound), commits.where(bound)
+        if where is not None:
+            rows = rows.where(where)
+        return (rows.join(commits, ["batch_id", "attempt"], "left_semi")
                 .select(*self.schema.fieldNames(), "batch_id"))
 
-    # Resolved views ------------------------------------------------------------------
-
-    def latest(self, spark: SparkSession, keys: list[str], before_batch: int | None = None) -> DataFrame:
-        """The last written row per key (upsert semantics), as one aggregate combined
-        map-side."""
-        values = [c for c in self.schema.fieldNames() if c not in keys]
-        last = F.max_by(F.struct(*values), F.col("batch_id")).alias("_last")
-        return (self.rows(spark, before_batch).groupBy(*keys).agg(last)
-                .select(*keys, *[F.col(f"_last.{v}").alias(v) for v in values]))
-
-    def sums(self, spark: SparkSession, keys: list[str], before_batch: int | None = None) -> DataFrame:
-        """Per key, the sum of every applied increment (counter semantics)."""
-        values = [c for c in self.schema.fieldNames() if c not in keys]
-        return (self.rows(spark, before_batch).groupBy(*keys)
-                .agg(*[F.sum(v).alias(v) for v in values]))
-
-    def members(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
-        """Distinct rows ever added (set semantics)."""
-        return self.rows(spark, before_batch).select(*self.schema.fieldNames()).distinct()
+    def latest_snapshot(self, spark: SparkSession, before_batch: int | None = None) -> int | None:
+        """Batch id of the newest committed snapshot below ``before_batch``; a one-row
+        aggregate over the snapshot log."""
+        commits = self._commits(spark, "snapshot_commits")
+        if before_batch is not None:
+            commits = commits.where(F.col("batch_id") < before_batch)
+        return commits.agg(F.max("batch_id")).first()[0]
+
+    def rows(self, spark: SparkSession, before_batch: int | None = None,
+             where: Column | None = None) -> DataFrame:
+        """The rows the view resolves: the newest usable snapshot (its rows carry the
+        snapshot's batch id) and committed batches after it, below ``before_batch``."""
+        snap = self.latest_snapshot(spark, before_batch)
+        newer = self._committed(spark, "data", "commits", snap, before_batch, where)
+        if snap is None:
+            return newer
+        base = self._committed(spark, "snapshots", "snapshot_commits", snap - 1, snap + 1, where)
+        return base.unionByName(newer)
+
+    def view(self, spark: SparkSession, before_batch: int | None = None,
+             where: Column | None = None) -> DataFrame:
+        """The store's content as of the batches below ``before_batch`` (all if None)."""
+        rows = self.rows(spark, before_batch, where)
+        if self.mode == "set":
+            return rows.select(*self.schema.fieldNames()).distinct()
+        if self.mode == "sum":
+            return rows.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
+        last = F.max_by(F.struct(*self.values), F.col("batch_id")).alias("_last")
+        return (rows.groupBy(*self.keys).agg(last)
+                .select(*self.keys, *[F.col(f"_last.{v}").alias(v) for v in self.values]))
+
+    def compact(self, spark: SparkSession, upto_batch: int) -> bool:
+        """Write the view as of ``upto_batch`` (inclusive) as a snapshot, unless one
+        exists. Readers then skip every batch up to it. Returns whether it was written."""
+        if self.latest_snapshot(spark, upto_batch + 1) == upto_batch:
+            return False
+        self._append(self.view(spark, upto_batch + 1), upto_batch, "snapshots", "snapshot_commits")
+        return True
 
 
 def restrict_to(df: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:

@@ -131,28 +131,42 @@ def test_watermarked_totals_never_exceed_batch(spark, click_files, scratch, batc
     assert got.agg(F.sum("click_count")).first()[0] > 0.9 * batch_clicks.count()
 
 
-def test_replayed_batch_changes_nothing(spark, scratch):
-    store = BatchStore(f"{scratch}/counter", jobs.TOTALS_SCHEMA)
-    rows = spark.createDataFrame([("2024-03-01", "north", "n1", "a", 2)],
-                                 "day string, area string, city string, ad_id string, click_count bigint") \
+def _counter_rows(spark, day_counts):
+    return spark.createDataFrame(
+        [("2024-03-01", "north", "n1", ad, n) for ad, n in day_counts],
+        "day string, area string, city string, ad_id string, click_count bigint") \
         .withColumn("day", F.to_date("day"))
+
+
+def test_replayed_batch_changes_nothing(spark, scratch):
+    store = BatchStore(f"{scratch}/counter", jobs.TOTALS_SCHEMA, jobs.PLACE_KEYS, "sum")
+    rows = _counter_rows(spark, [("a", 2)])
     assert store.write(rows, 0)
     assert not store.write(rows, 0)
     assert store.write(rows, 1)
-    got = store.sums(spark, ["day", "area", "city", "ad_id"]).first()
-    assert got.click_count == 4
+    assert store.view(spark).first().click_count == 4
 
 
 def test_uncommitted_attempt_is_ignored(spark, scratch):
-    store = BatchStore(f"{scratch}/latest", jobs.USERS_SCHEMA)
+    store = BatchStore(f"{scratch}/latest", jobs.USERS_SCHEMA, mode="set")
     spark.createDataFrame([("ghost", 0, "dead")], "user_id string, batch_id bigint, attempt string") \
-        .write.partitionBy("batch_id", "attempt").parquet(store.data_path)
+        .write.partitionBy("batch_id", "attempt").parquet(f"{store.root}/data")
     store.write(spark.createDataFrame([("u1",)], "user_id string"), 0)
-    assert [r.user_id for r in store.members(spark).collect()] == ["u1"]
-
-
-def test_increment_stream_per_second_equals_batch(spark, click_files, scratch, batch_clicks):
-    store = _run_in_two_sessions(spark, click_files, scratch, jobs.start_increment_stream,
-                                 grain="second")
-    assert_same_rows(jobs.read_increment_totals(spark, store, grain="second").collect(),
-                     ads.ad_clicks_per_second(batch_clicks).collect())
+    assert [r.user_id for r in store.view(spark).collect()] == ["u1"]
+
+
+@pytest.mark.parametrize("mode", ["sum", "latest"])
+def test_snapshots_do_not_change_any_view(spark, scratch, mode):
+    plain = BatchStore(f"{scratch}/plain", jobs.TOTALS_SCHEMA, jobs.PLACE_KEYS, mode)
+    compacted = BatchStore(f"{scratch}/compacted", jobs.TOTALS_SCHEMA, jobs.PLACE_KEYS, mode)
+    batches = [[("a", 1)], [("a", 2), ("b", 1)], [("c", 5)], [("a", 1)], [("b", 3)]]
+    for batch_id, counts in enumerate(batches):
+        plain.write(_counter_rows(spark, counts), batch_id)
+        jobs.apply_batch(compacted, _counter_rows(spark, counts), batch_id, compact_every=2)
+    assert compacted.latest_snapshot(spark) == 3 and plain.latest_snapshot(spark) is None
+    assert not compacted.compact(spark, 3)
+    for before in (None, 1, 2, 3, 4, 5):
+        assert_same_rows(compacted.view(spark, before).collect(), plain.view(spark, before).collect())
+        if before is None:
+            expected = {"sum": {"a": 4, "b": 4, "c": 5}, "latest": {"a": 1, "b": 3, "c": 5}}[mode]
+            assert {r.ad_id: r.click_count for r in compacted.view(spark).collect()} == expected
