@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shopflow.functions import parse_id_list, strict_utc_timestamp
-from shopflow.operators import string_time_range
+from shopflow.operators import in_date_range, string_time_range
 from shopflow.session import new_run_dir
 from shopflow.sources import overwrite_table, read_user_visit_action
 
@@ -89,6 +89,45 @@ def valid_actions(raw: DataFrame, columns: list[str] | tuple[str, ...] = ACTION_
     return valid_action_rows(raw, columns, start, end).distinct()
 
 
+def is_ingested(actions: DataFrame) -> bool:
+    """Whether ``actions`` is the ingested actions table (typed, one row per ``seq``,
+    partitioned by date) rather than the raw log."""
+    return dict(actions.dtypes).get("action_time") == "timestamp"
+
+
+def _ingested_columns() -> dict[str, Column]:
+    """The derived columns over the ingested table, where a non-click has a null click
+    category and lists are already parsed."""
+    click = F.col("click_category_id").isNotNull()
+    kind = (F.when(click, F.lit("click"))
+            .when(F.col("order_category_ids").isNotNull(), F.lit("order"))
+            .when(F.col("pay_category_ids").isNotNull(), F.lit("pay"))
+            .otherwise(F.lit("none")))
+    ids = (F.when(click, F.array(F.col("click_category_id")))
+           .when(F.col("order_category_ids").isNotNull(), F.col("order_category_ids"))
+           .when(F.col("pay_category_ids").isNotNull(), F.col("pay_category_ids")))
+    return {**{c: F.col(c) for c in ACTION_COLUMNS}, "kind": kind, "category_ids": ids}
+
+
+def select_actions(actions: DataFrame, columns: list[str] | tuple[str, ...],
+                   start: str | None = None, end: str | None = None,
+                   distinct: bool = True) -> DataFrame:
+    """Valid actions with the requested typed ``columns`` (``seq`` included), from either
+    the raw log or the ingested actions table.
+
+    From the raw log this parses, validates and (with ``distinct``) removes copies, one
+    shuffle per call. The ingested table is already all three, so it needs no shuffle,
+    and its date partitions are pruned by ``start``/``end``: ingest once, then analyse
+    many times."""
+    if not is_ingested(actions):
+        rows = valid_action_rows(actions, columns, start, end)
+        return rows.distinct() if distinct else rows
+    derived = _ingested_columns()
+    wanted = ["seq"] + [c for c in columns if c != "seq"]
+    return in_date_range(actions, "date", start, end).select(
+        *[derived[c].alias(c) for c in wanted])
+
+
 def action_rejects(raw: DataFrame) -> DataFrame:
     """Raw rows whose action time fails, one per ``seq``, with the raw text and a reason:
     'null_time' for a null, 'bad_time' for anything not a real 'yyyy-MM-dd HH:mm:ss'."""

@@ -3,7 +3,8 @@ the sessions that click them most.
 
 An action counts as one kind only: a click if it has a click category, else an order if
 it has an order list, else a payment if it has a payment list. Each list element counts
-once, repeats included.
+once, repeats included. Functions taking ``raw`` accept the raw action log or the
+ingested actions table (see :func:`shopflow.plans.actions.select_actions`).
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopflow.operators import top_n_per_group, with_task_id
-from shopflow.plans.actions import valid_actions
+from shopflow.plans.actions import select_actions
 from shopflow.session import new_run_dir
 from shopflow.sources import append_to_table, read_results_of_run, read_user_visit_action
 
@@ -61,7 +62,7 @@ def top_sessions(actions: DataFrame, categories: DataFrame, n: int = 10) -> Data
 
 
 def _counted_actions(raw: DataFrame, start=None, end=None, extra=()) -> DataFrame:
-    return valid_actions(raw, ["kind", "category_ids", *extra], start=start, end=end)
+    return select_actions(raw, ["kind", "category_ids", *extra], start=start, end=end)
 
 
 def category_top10_report(raw: DataFrame, start: str, end: str, table: str,
@@ -82,7 +83,7 @@ def category_top10_session_report(raw: DataFrame, task_id: str, start: str, end:
     same task id. Returns the appended rows."""
     spark = raw.sparkSession
     stored = read_results_of_run(spark, categories_table, task_id).select("category_id")
-    actions = valid_actions(raw, ["click_category_id", "session_id"], start=start, end=end)
+    actions = select_actions(raw, ["click_category_id", "session_id"], start=start, end=end)
     ranked, _ = with_task_id(top_sessions(actions, stored, n), task_id)
     append_to_table(ranked, table, location)
     return read_results_of_run(spark, table, task_id)
@@ -109,7 +110,7 @@ def top_categories_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_session_clicks_job(spark: SparkSession, root: str) -> DataFrame:
-    actions = valid_actions(read_user_visit_action(spark, root), ["click_category_id", "session_id"])
+    actions = select_actions(read_user_visit_action(spark, root), ["click_category_id", "session_id"])
     return category_session_clicks(actions)
 
 

@@ -8,7 +8,8 @@ in between breaks a step.
 All three measures come from one aggregate over (page, next page) pairs, whose size is
 bounded by the square of the number of pages; the session ordering is the only large
 shuffle, and it is protected against very long sessions
-(:func:`shopflow.operators.session_transitions`).
+(:func:`shopflow.operators.session_transitions`). Functions taking ``raw`` accept the raw
+action log or the ingested actions table.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shopflow.operators import session_transitions
 from shopflow.operators.sessions import DEFAULT_ROWS_PER_CHUNK
-from shopflow.plans.actions import valid_action_rows, valid_actions
+from shopflow.plans.actions import select_actions
 from shopflow.sources import read_user_visit_action
 
 _STEP_COLUMNS = ["session_id", "page_id", "action_time"]
@@ -28,7 +29,7 @@ def page_step_counts(raw: DataFrame, start: str | None = None, end: str | None =
     """(from_page, to_page, n): how often each page is followed by each page within a
     session; ``to_page`` null counts session ends. Summing ``n`` per ``from_page`` gives
     its views."""
-    rows = valid_action_rows(raw, _STEP_COLUMNS, start=start, end=end)
+    rows = select_actions(raw, _STEP_COLUMNS, start=start, end=end, distinct=False)
     steps = session_transitions(rows, rows_per_chunk=rows_per_chunk)
     return (steps.groupBy(F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page"))
             .agg(F.count(F.lit(1)).alias("n")))
@@ -36,7 +37,7 @@ def page_step_counts(raw: DataFrame, start: str | None = None, end: str | None =
 
 def page_view_counts(raw: DataFrame) -> DataFrame:
     """Views per page over all valid actions."""
-    return (valid_actions(raw, ["page_id"]).groupBy("page_id")
+    return (select_actions(raw, ["page_id"]).groupBy("page_id")
             .agg(F.count(F.lit(1)).alias("views")))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shopflow.plans import ads, categories, pageflow
+from shopflow.plans import actions, ads, categories, pageflow
 from shopflow.plans.actions import valid_actions
 from shopflow.sources import read_ad_click_log, read_user_visit_action
 from tests.conftest import assert_same_rows
@@ -51,3 +51,21 @@ def test_click_totals_sum_to_valid_messages(spark, data_dir):
     assert ads.click_counts_per_bucket(clicks).agg(F.sum("click_count")).first()[0] == n
     assert ads.top_ads_per_area(clicks).groupBy("day", "area").count() \
         .where(F.col("count") > 3).count() == 0
+
+
+def test_analyses_of_the_ingested_table_equal_those_of_the_raw_log(spark, data_dir, scratch):
+    raw = read_user_visit_action(spark, f"{data_dir}/odd")
+    table = actions.ingest_actions(raw, "ingested_check", "ingested_rejects_check",
+                                   f"{scratch}/a", f"{scratch}/r")
+    assert actions.is_ingested(table) and not actions.is_ingested(raw)
+    for fn in (lambda a: categories.top_sessions_in_top_categories(a),
+               lambda a: categories.category_counts(actions.select_actions(
+                   a, ["kind", "category_ids"], "2025-03-03", "2025-03-20")),
+               lambda a: pageflow.page_transition_rates(a),
+               lambda a: pageflow.page_flow_conversion(a, [1, 2, 3, 4], "2025-03-01", "2025-03-31"),
+               lambda a: pageflow.page_view_counts(a)):
+        assert_same_rows(fn(table).collect(), fn(raw).collect())
+    pruned = categories.category_counts(actions.select_actions(
+        table, ["kind", "category_ids"], "2025-03-03", "2025-03-20"))
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
