@@ -72,6 +72,13 @@ def apply_batch(store: BatchStore, df: DataFrame, batch_id: int,
         store.compact(df.sparkSession, batch_id)
 
 
+def touched_days(batch: DataFrame) -> list:
+    """The distinct days of a micro-batch, to filter a day-partitioned store by literal
+    values so that only those partitions are read: a handful of values per batch, even
+    when late clicks reach back many days."""
+    return [r.day for r in batch.select("day").distinct().collect()]
+
+
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
@@ -210,7 +217,7 @@ def show_batch(rows: DataFrame, batch_id: int, n: int = 20) -> None:
 
 def screening_stores(root: str) -> tuple[BatchStore, BatchStore]:
     return (BatchStore(f"{root}/screening_counters", USER_AD_SCHEMA,
-                       ("day", "ad_id", "user_id"), "sum"),
+                       ("day", "ad_id", "user_id"), "sum", partition_by=("day",)),
             BatchStore(f"{root}/screening_blacklist", USERS_SCHEMA, mode="set"))
 
 
@@ -232,7 +239,9 @@ def start_screening_stream(raw: DataFrame, store_root: str, checkpoint: str,
         increments = admitted.groupBy(*keys).agg(F.count(F.lit(1)).alias("click_count"))
         increments.persist()
         apply_batch(counters, increments, batch_id)
-        totals = restrict_to(counters.view(spark, before_batch=batch_id + 1), increments, keys)
+        stored = counters.view(spark, before_batch=batch_id + 1,
+                               where=F.col("day").isin(touched_days(increments)))
+        totals = restrict_to(stored, increments, keys)
         apply_batch(listed, totals.where(F.col("click_count") >= threshold)
                     .select("user_id").distinct(), batch_id)
         increments.unpersist()
@@ -272,10 +281,8 @@ def start_top_ads_stream(raw: DataFrame, store_root: str, checkpoint: str, n: in
         spark = batch.sparkSession
         batch.persist()
         apply_batch(totals, batch, batch_id)
-        # The days this batch touched, as a literal filter on the day partitions: a
-        # handful of values even when late clicks reach back many days.
-        days = [r.day for r in batch.select("day").distinct().collect()]
-        stored = totals.view(spark, before_batch=batch_id + 1, where=F.col("day").isin(days))
+        stored = totals.view(spark, before_batch=batch_id + 1,
+                             where=F.col("day").isin(touched_days(batch)))
         current = restrict_to(stored, batch, ["day", "area"])
         per_ad = (current.groupBy("day", "area", "ad_id")
                   .agg(F.sum("click_count").alias("click_count")))

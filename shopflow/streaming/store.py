@@ -46,6 +46,9 @@ class BatchStore:
         self.keys = tuple(keys) or tuple(schema.fieldNames())
         self.mode = mode
         self.partition_by = tuple(partition_by)
+        # Newest applied batch and newest snapshot, read once from the logs and then
+        # kept up to date by this object's own writes (a store has one writer).
+        self._state: tuple[int | None, int | None] | None = None
 
     @property
     def values(self) -> list[str]:
@@ -84,15 +87,27 @@ class BatchStore:
         (df.sparkSession.createDataFrame([(int(batch_id), attempt)], _COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self._path(log)))
 
+    def _logged(self, spark: SparkSession) -> tuple[int | None, int | None]:
+        if self._state is None:
+            applied = self._commits(spark, "commits").agg(F.max("batch_id")).first()[0]
+            snapshot = self._commits(spark, "snapshot_commits").agg(F.max("batch_id")).first()[0]
+            self._state = (applied, snapshot)
+        return self._state
+
     def is_applied(self, spark: SparkSession, batch_id: int) -> bool:
-        return bool(self._commits(spark, "commits").where(F.col("batch_id") == batch_id).take(1))
+        """Whether batch ``batch_id`` is applied. Batches are applied in increasing id
+        order, as a stream runs them, so a replay is of an id at or below the newest."""
+        applied = self._logged(spark)[0]
+        return applied is not None and batch_id <= applied
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Apply ``df`` as batch ``batch_id`` unless that batch is already applied.
         Returns whether it was written."""
-        if self.is_applied(df.sparkSession, batch_id):
+        spark = df.sparkSession
+        if self.is_applied(spark, batch_id):
             return False
         self._append(df, batch_id, "data", "commits")
+        self._state = (batch_id, self._logged(spark)[1])
         return True
 
     def _committed(self, spark: SparkSession, data: str, log: str, low: int | None,
@@ -110,8 +125,11 @@ class BatchStore:
                 .select(*self.schema.fieldNames(), "batch_id"))
 
     def latest_snapshot(self, spark: SparkSession, before_batch: int | None = None) -> int | None:
-        """Batch id of the newest committed snapshot below ``before_batch``; a one-row
-        aggregate over the snapshot log."""
+        """Batch id of the newest committed snapshot below ``before_batch``; known without
+        reading the log unless an older snapshot is asked for."""
+        newest = self._logged(spark)[1]
+        if newest is None or before_batch is None or newest < before_batch:
+            return newest
         commits = self._commits(spark, "snapshot_commits")
         if before_batch is not None:
             commits = commits.where(F.col("batch_id") < before_batch)
@@ -146,6 +164,8 @@ class BatchStore:
         if self.latest_snapshot(spark, upto_batch + 1) == upto_batch:
             return False
         self._append(self.view(spark, upto_batch + 1), upto_batch, "snapshots", "snapshot_commits")
+        applied, newest = self._logged(spark)
+        self._state = (applied, upto_batch if newest is None else max(newest, upto_batch))
         return True
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shopflow.plans import actions, ads, categories, pageflow
+from shopflow.plans import actions, ads, audience, categories, pageflow
 from shopflow.plans.actions import valid_actions
 from shopflow.sources import read_ad_click_log, read_user_visit_action
 from tests.conftest import assert_same_rows
@@ -69,3 +69,16 @@ def test_analyses_of_the_ingested_table_equal_those_of_the_raw_log(spark, data_d
         table, ["kind", "category_ids"], "2025-03-03", "2025-03-20"))
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_approximate_visitors_within_five_percent(spark, data_dir):
+    for dataset in ("sf0.01", "sf0.1", "odd"):
+        root = f"{data_dir}/{dataset}"
+        exact = audience.shop_unique_visitors_job(spark, root)
+        approx = audience.shop_unique_visitors_approx_job(spark, root)
+        joined = exact.join(approx, "shop", "full_outer")
+        assert joined.where(F.col("visitor_count").isNull()
+                            | F.col("approx_visitor_count").isNull()).count() == 0
+        worst = joined.agg(F.max(F.abs(F.col("approx_visitor_count") - F.col("visitor_count"))
+                                 / F.col("visitor_count"))).first()[0]
+        assert worst <= 0.05, (dataset, worst)

@@ -59,8 +59,13 @@ def _run_in_two_sessions(spark, click_files, scratch, start, **kwargs):
 
 
 @pytest.fixture(scope="module")
-def batch_clicks(spark, data_dir):
-    return ads.parse_clicks(read_ad_click_log(spark, f"{data_dir}/odd"))
+def batch_raw(spark, data_dir):
+    return read_ad_click_log(spark, f"{data_dir}/odd")
+
+
+@pytest.fixture(scope="module")
+def batch_clicks(batch_raw):
+    return ads.parse_clicks(batch_raw)
 
 
 def test_daily_totals_stream_equals_batch(spark, click_files, scratch, batch_clicks):
@@ -111,13 +116,15 @@ def test_trend_stream_equals_batch(spark, click_files, scratch, batch_clicks):
                      ads.click_trend(batch_clicks).collect())
 
 
-def test_click_ingest_equals_batch(spark, click_files, scratch, batch_clicks):
+def test_click_ingest_equals_batch(spark, click_files, scratch, batch_clicks, batch_raw):
     store = _run_in_two_sessions(
         spark, click_files, scratch,
         lambda raw, store, ck, trigger: jobs.start_click_ingest(
             raw, f"{store}/clicks", f"{store}/rejects", ck, trigger=trigger))
     written = spark.read.parquet(f"{store}/clicks").select(*ads.CLICK_COLUMNS)
     assert_same_rows(written.collect(), batch_clicks.collect())
+    quarantined = spark.read.parquet(f"{store}/rejects")
+    assert_same_rows(quarantined.collect(), ads.click_line_rejects(batch_raw).collect())
 
 
 def test_watermarked_totals_never_exceed_batch(spark, click_files, scratch, batch_clicks):
