@@ -63,13 +63,16 @@ class BatchStore:
         return T.StructType(rest + parts + list(_COMMIT_SCHEMA.fields))
 
     @staticmethod
-    def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return spark.createDataFrame([], schema)
-            raise
+    def _exists(spark: SparkSession, path: str) -> bool:
+        """Whether ``path`` exists on its file system (one metadata call, no job)."""
+        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+    @classmethod
+    def _read_or_empty(cls, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+        if not cls._exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)
 
     def _commits(self, spark: SparkSession, log: str) -> DataFrame:
         rows = self._read_or_empty(spark, self._path(log), _COMMIT_SCHEMA)
@@ -79,6 +82,9 @@ class BatchStore:
         """Write ``df`` as one attempt of ``batch_id`` under ``data``, then commit it."""
         attempt = uuid.uuid4().hex
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        if self.partition_by:
+            # About one file per partition value per batch, not one per task and value.
+            rows = rows.hint("rebalance", *self.partition_by)
         (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .withColumn("attempt", F.lit(attempt))
          .write.mode("append")
@@ -87,11 +93,14 @@ class BatchStore:
         (df.sparkSession.createDataFrame([(int(batch_id), attempt)], _COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self._path(log)))
 
+    def _newest(self, spark: SparkSession, log: str) -> int | None:
+        if not self._exists(spark, self._path(log)):
+            return None
+        return self._commits(spark, log).agg(F.max("batch_id")).first()[0]
+
     def _logged(self, spark: SparkSession) -> tuple[int | None, int | None]:
         if self._state is None:
-            applied = self._commits(spark, "commits").agg(F.max("batch_id")).first()[0]
-            snapshot = self._commits(spark, "snapshot_commits").agg(F.max("batch_id")).first()[0]
-            self._state = (applied, snapshot)
+            self._state = (self._newest(spark, "commits"), self._newest(spark, "snapshot_commits"))
         return self._state
 
     def is_applied(self, spark: SparkSession, batch_id: int) -> bool:
