@@ -154,8 +154,9 @@ def start_watermarked_daily_totals_stream(raw: DataFrame, store_root: str, check
     clicks = parse_click_stream(raw, dedupe_horizon).withWatermark("ts", lateness)
     counts = (clicks.groupBy(F.window("ts", "1 day").alias("w"), "area", "city", "ad_id")
               .agg(F.count(F.lit(1)).alias("click_count"))
-              .select(F.to_date(F.col("w.start")).alias("day"), "area", "city", "ad_id",
-                      "click_count"))
+              .select(F.date_from_unix_date(F.floor(F.unix_seconds("w.start") / F.lit(86_400))
+                                            .cast("int")).alias("day"),
+                      "area", "city", "ad_id", "click_count"))
     store = watermarked_totals_store(store_root)
     return _start(counts, "ad_click_daily_totals_watermarked", checkpoint,
                   lambda batch, batch_id: apply_batch(store, batch, batch_id), trigger)
