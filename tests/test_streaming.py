@@ -177,3 +177,10 @@ def test_snapshots_do_not_change_any_view(spark, scratch, mode):
         if before is None:
             expected = {"sum": {"a": 4, "b": 4, "c": 5}, "latest": {"a": 1, "b": 3, "c": 5}}[mode]
             assert {r.ad_id: r.click_count for r in compacted.view(spark).collect()} == expected
+
+
+def test_bounded_deduplication_equals_batch(spark, click_files, scratch, batch_clicks):
+    store = _run_in_two_sessions(spark, click_files, scratch, jobs.start_daily_totals_stream,
+                                 dedupe_horizon="1 hour")
+    assert_same_rows(jobs.read_daily_totals(spark, store).collect(),
+                     ads.ad_click_totals(batch_clicks).collect())
