@@ -91,11 +91,24 @@ def category_top10_session_report(raw: DataFrame, task_id: str, start: str, end:
 
 def top_sessions_in_top_categories(raw: DataFrame, n_categories: int = 10,
                                    n_sessions: int = 10) -> DataFrame:
-    """Top categories and their top sessions in one plan over all valid actions. Both
-    branches read the same deduplicated actions, whose shuffle is reused."""
-    actions = _counted_actions(raw, extra=("click_category_id", "session_id"))
+    """Top categories and their top sessions in one plan over all valid actions.
+
+    Both branches start from the same category events (one row per click, order or
+    payment element, with its session). The top categories filter applies to the
+    exploded category and clicks are counted after it, so nothing can be pushed below
+    the explode into the deduplication: both branches share one scan and one
+    deduplicating shuffle."""
+    actions = _counted_actions(raw, extra=("session_id",))
     top = top_categories(category_counts(actions), n_categories)
-    return top_sessions(actions, top, n_sessions)
+    events = (actions.where(F.col("kind") != F.lit("none"))
+              .select("kind", "session_id", F.explode("category_ids").alias("category_id")))
+    clicks = (events.join(F.broadcast(top.select("category_id")), "category_id", "left_semi")
+              .groupBy("category_id", "session_id")
+              .agg(F.count_if(F.col("kind") == F.lit("click")).alias("click_count"))
+              .where(F.col("click_count") > 0))
+    return (top_n_per_group(clicks, ["category_id"],
+                            [F.desc("click_count"), F.asc_nulls_last("session_id")], n_sessions)
+            .select("category_id", "session_id", "click_count", F.col("rank").cast("int")))
 
 
 # Jobs over a data root -------------------------------------------------------------
