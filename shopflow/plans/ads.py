@@ -22,17 +22,20 @@ CLICK_COLUMNS = ["kafka_partition", "kafka_offset", "ts", "area", "city", "user_
 DEFAULT_THRESHOLD = 100
 
 
-def parse_clicks(raw: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Valid clicks, typed: ts (UTC), area, city, user_id, ad_id, the UTC day of ts, and
-    the message's partition, offset and arrival time.
+def parse_clicks(raw: DataFrame, columns: list[str] | tuple[str, ...] = CLICK_COLUMNS,
+                 dedupe: bool = True) -> DataFrame:
+    """Valid clicks with the message key (kafka_partition, kafka_offset) and the requested
+    typed ``columns`` among ts (UTC), area, city, user_id, ad_id, arrival_time and day
+    (the UTC day of ts).
 
     A replay reads the whole message row again, so replayed offsets are dropped by
-    removing repeated parsed rows: a hash aggregate combined map-side, whose shuffle
-    carries typed fields only."""
+    removing repeated rows of the key and the requested columns: one hash aggregate
+    combined map-side, whose shuffle carries only what the job needs."""
+    wanted = list(dict.fromkeys([*MESSAGE_KEY, *columns]))
     parsed = (raw.where(click_reject_reason("value").isNull())
               .select("kafka_partition", "kafka_offset", *parse_click_columns("value"),
                       "arrival_time")
-              .select(*CLICK_COLUMNS))
+              .select(*wanted))
     return parsed.distinct() if dedupe else parsed
 
 
@@ -164,8 +167,8 @@ def click_lines(clicks: DataFrame) -> DataFrame:
 
 # Jobs over a data root -------------------------------------------------------------
 
-def _clicks(spark: SparkSession, root: str) -> DataFrame:
-    return parse_clicks(read_ad_click_log(spark, root))
+def _clicks(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return parse_clicks(read_ad_click_log(spark, root), columns or CLICK_COLUMNS)
 
 
 def click_line_rejects_job(spark: SparkSession, root: str) -> DataFrame:
@@ -177,48 +180,49 @@ def parsed_clicks_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_click_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    return ad_click_totals(_clicks(spark, root))
+    return ad_click_totals(_clicks(spark, root, "day", "area", "city", "ad_id"))
 
 
 def ad_clicks_per_second_job(spark: SparkSession, root: str) -> DataFrame:
-    return ad_clicks_per_second(_clicks(spark, root))
+    return ad_clicks_per_second(_clicks(spark, root, "ts", "area", "city", "ad_id"))
 
 
 def user_ad_daily_clicks_job(spark: SparkSession, root: str) -> DataFrame:
-    return user_ad_daily_clicks(_clicks(spark, root))
+    return user_ad_daily_clicks(_clicks(spark, root, "day", "ad_id", "user_id"))
 
 
 def blacklist_users_job(spark: SparkSession, root: str) -> DataFrame:
-    return blacklist_users(_clicks(spark, root))
+    return blacklist_users(_clicks(spark, root, "day", "ad_id", "user_id"))
 
 
 def admitted_clicks_job(spark: SparkSession, root: str) -> DataFrame:
-    return admitted_clicks(_clicks(spark, root)).select(
+    clicks = _clicks(spark, root, "ts", "area", "city", "user_id", "ad_id", "day")
+    return admitted_clicks(clicks).select(
         "kafka_partition", "kafka_offset", "ts", "area", "city", "user_id", "ad_id")
 
 
 def top_ads_per_area_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_ads_per_area(_clicks(spark, root))
+    return top_ads_per_area(_clicks(spark, root, "day", "area", "ad_id"))
 
 
 def top_ads_per_city_ad_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_ads_per_city_ad(_clicks(spark, root))
+    return top_ads_per_city_ad(_clicks(spark, root, "day", "area", "city", "ad_id"))
 
 
 def top_ads_json_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_ads_json(top_ads_per_area(_clicks(spark, root)))
+    return top_ads_json(top_ads_per_area(_clicks(spark, root, "day", "area", "ad_id")))
 
 
 def click_counts_per_10s_job(spark: SparkSession, root: str) -> DataFrame:
-    return click_counts_per_bucket(_clicks(spark, root), 10)
+    return click_counts_per_bucket(_clicks(spark, root, "ts"), 10)
 
 
 def click_trend_job(spark: SparkSession, root: str) -> DataFrame:
-    return click_trend(_clicks(spark, root))
+    return click_trend(_clicks(spark, root, "ts"))
 
 
 def click_trend_by_arrival_job(spark: SparkSession, root: str) -> DataFrame:
-    return click_trend_by_arrival(_clicks(spark, root))
+    return click_trend_by_arrival(_clicks(spark, root, "ts", "arrival_time"))
 
 
 def publish_click_lines(clicks: DataFrame, folder: str) -> None:
@@ -231,5 +235,5 @@ def publish_click_lines_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the valid clicks under ``root`` to a fresh text folder under the shared
     checkpoint folder; returns the lines as written."""
     folder = f"{new_run_dir(spark, 'click_lines')}/lines"
-    publish_click_lines(_clicks(spark, root), folder)
+    publish_click_lines(_clicks(spark, root, "ts", "area", "city", "user_id", "ad_id"), folder)
     return read_click_lines_text(spark, folder)
