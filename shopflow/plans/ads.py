@@ -53,7 +53,8 @@ def ad_click_totals(clicks: DataFrame) -> DataFrame:
 
 
 def ad_clicks_per_second(clicks: DataFrame) -> DataFrame:
-    """Clicks per (second, area, city, ad): the incremental counter job's keys as written."""
+    """Clicks per (second, area, city, ad): the keys incremental counters get when their
+    day pattern is left out of the time format."""
     return (clicks.groupBy(second_of_millis(F.unix_millis("ts")).alias("second"),
                            "area", "city", "ad_id")
             .agg(F.count(F.lit(1)).alias("click_count")))

@@ -132,8 +132,9 @@ def top_sessions_in_top_categories_job(spark: SparkSession, root: str) -> DataFr
 
 
 def category_top10_as_written_job(spark: SparkSession, root: str) -> DataFrame:
-    """The original job's bounds: its padded start date passes every row, and its
-    date-only end compares as text, excluding the whole end day (2025-03-31)."""
+    """Top ten with no lower date bound and the end day (2025-03-31) excluded: the
+    result of comparing the bounds as text with a space-padded start date, kept so that
+    reports made that way can be reproduced."""
     actions = _counted_actions(read_user_visit_action(spark, root), end="2025-03-30")
     return top_categories(category_counts(actions))
 

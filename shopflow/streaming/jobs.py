@@ -190,8 +190,8 @@ def start_increment_stream(raw: DataFrame, store_root: str, checkpoint: str,
                            dedupe_horizon: str | None = None) -> StreamingQuery:
     """Each batch's clicks per (period, area, city, ad) are added to durable counters;
     the engine keeps no counts, and the counter store applies each batch id once. The
-    period is the UTC day, or with ``grain="second"`` the second, as the original
-    counter job keyed it."""
+    period is the UTC day, or with ``grain="second"`` the second, as counters keyed
+    without a day pattern are."""
     clicks = parse_click_stream(raw, dedupe_horizon)
     store = increments_store(store_root, grain)
     period = (F.col("day") if grain == "day"
