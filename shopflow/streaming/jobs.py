@@ -312,32 +312,87 @@ def trend_rows(buckets: DataFrame, window_seconds: int = 60, slide_seconds: int
     return with_window_end(fanned, window_seconds)
 
 
+SLIDE_BUCKET_SCHEMA = _schema(("slide_start", T.TimestampType()),
+                              ("bucket_start", T.TimestampType()), ("click_count", T.LongType()))
+
+
+def arrival_trend_store(root: str) -> BatchStore:
+    return BatchStore(f"{root}/trend_arrival_slides", SLIDE_BUCKET_SCHEMA,
+                      ("slide_start", "bucket_start"), "latest")
+
+
+def arrival_trend_rows(slides: DataFrame, window_seconds: int = 60,
+                       slide_seconds: int = 10) -> DataFrame:
+    """Counts per (arrival slide, event bucket) summed into every arrival window that
+    contains the slide."""
+    starts = window_starts(F.unix_seconds("slide_start"), window_seconds, slide_seconds,
+                           slide_seconds)
+    fanned = slides.select(F.explode(starts).alias("_ws"), "bucket_start", "click_count")
+    summed = fanned.groupBy("_ws", "bucket_start").agg(F.sum("click_count").alias("click_count"))
+    return with_window_end(summed, window_seconds)
+
+
 def start_trend_stream(raw: DataFrame, store_root: str, checkpoint: str,
                        window_seconds: int = 60, slide_seconds: int = 10,
-                       bucket_seconds: int = 10, trigger: Trigger | None = None,
+                       bucket_seconds: int = 10, window_col: str = "ts",
+                       trigger: Trigger | None = None,
                        emit: Callable[[DataFrame, int], None] | None = None,
                        dedupe_horizon: str | None = None) -> StreamingQuery:
     """Every trigger (10 s by default), the windows of the last minute with their 10 s
-    event-time buckets. The engine keeps one count per bucket, not one per window; each
-    batch upserts the buckets it changed, and ``emit`` receives the changed windows'
-    rows, buckets ascending, for display."""
-    buckets = (parse_click_stream(raw, dedupe_horizon)
-               .groupBy(bucket_start_of_millis(F.unix_millis("ts"), bucket_seconds)
-                        .alias("bucket_start"))
-               .agg(F.count(F.lit(1)).alias("click_count")))
-    store = trend_store(store_root)
+    event-time buckets; ``emit`` receives each batch's changed windows, buckets
+    ascending, for display.
+
+    With ``window_col="ts"`` windows follow event time: the engine keeps one count per
+    bucket, not one per window. With ``window_col="arrival_time"`` windows follow arrival
+    time while buckets still follow event time, the literal reading of the trend: the
+    engine keeps one count per (arrival slide, event bucket), and windows sum their
+    slides."""
+    if window_col not in ("ts", "arrival_time"):
+        raise ValueError("window_col is 'ts' or 'arrival_time'")
+    if window_seconds % slide_seconds:
+        raise ValueError("the window must be a whole number of slides")
+    clicks = parse_click_stream(raw, dedupe_horizon)
+    bucket = bucket_start_of_millis(F.unix_millis("ts"), bucket_seconds).alias("bucket_start")
+    if window_col == "ts":
+        keys, store = [bucket], trend_store(store_root)
+    else:
+        slide = F.timestamp_seconds(
+            F.floor(F.unix_micros("arrival_time") / F.lit(slide_seconds * 1_000_000))
+            * F.lit(slide_seconds)).alias("slide_start")
+        keys, store = [slide, bucket], arrival_trend_store(store_root)
+    counts = clicks.groupBy(*keys).agg(F.count(F.lit(1)).alias("click_count"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_batch(store, batch, batch_id)
-        if emit is not None:
+        if emit is None:
+            return
+        if window_col == "ts":
             rows = trend_rows(batch, window_seconds, slide_seconds, bucket_seconds)
-            emit(rows.orderBy("window_start", "bucket_start"), batch_id)
-
-    return _start(buckets, "ad_click_trend", checkpoint, handle, trigger or TREND_TRIGGER)
+        else:
+            # A changed slide changes the sums of its windows, which also hold slides
+            # this batch did not touch: re-sum those windows from the store.
+            lo, hi = batch.agg(F.min(F.unix_seconds("slide_start")),
+                               F.max(F.unix_seconds("slide_start"))).first()
+            if lo is None:
+                return
+            changed = arrival_trend_rows(batch, window_seconds, slide_seconds) \
+                .select("window_start").distinct()
+            near = F.unix_seconds("slide_start").between(lo - window_seconds, hi + window_seconds)
+            stored = store.view(batch.sparkSession, before_batch=batch_id + 1).where(near)
+            rows = arrival_trend_rows(stored, window_seconds, slide_seconds) \
+                .join(changed, "window_start", "left_semi")
+        emit(rows.orderBy("window_start", "bucket_start"), batch_id)
+
+    return _start(counts, f"ad_click_trend_{window_col}", checkpoint, handle,
+                  trigger or TREND_TRIGGER)
 
 
 def read_trend(spark: SparkSession, store_root: str, window_seconds: int = 60,
-               slide_seconds: int = 10, bucket_seconds: int = 10) -> DataFrame:
+               slide_seconds: int = 10, bucket_seconds: int = 10,
+               window_col: str = "ts") -> DataFrame:
+    if window_col == "arrival_time":
+        return arrival_trend_rows(arrival_trend_store(store_root).view(spark), window_seconds,
+                                  slide_seconds)
     buckets = trend_store(store_root).view(spark)
     return trend_rows(buckets, window_seconds, slide_seconds, bucket_seconds)
 

@@ -184,3 +184,19 @@ def test_bounded_deduplication_equals_batch(spark, click_files, scratch, batch_c
                                  dedupe_horizon="1 hour")
     assert_same_rows(jobs.read_daily_totals(spark, store).collect(),
                      ads.ad_click_totals(batch_clicks).collect())
+
+
+def test_arrival_time_trend_stream_equals_batch(spark, click_files, scratch, batch_clicks):
+    emitted = []
+    store = _run_in_two_sessions(spark, click_files, scratch, jobs.start_trend_stream,
+                                 window_col="arrival_time",
+                                 emit=lambda rows, batch_id: emitted.append(rows.collect()))
+    assert emitted and all(emitted)
+    expected = ads.click_trend_by_arrival(batch_clicks)
+    assert_same_rows(jobs.read_trend(spark, store, window_col="arrival_time").collect(),
+                     expected.collect())
+    # Every emitted row is a window's full sum as of its batch, so the last emission of a
+    # window equals its final value whenever no later batch touched it.
+    final = {(r.window_start, r.bucket_start): r.click_count for r in expected.collect()}
+    last = {(r.window_start, r.bucket_start): r.click_count for batch in emitted for r in batch}
+    assert all(final[k] >= v for k, v in last.items())
