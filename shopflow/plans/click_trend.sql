@@ -14,6 +14,6 @@ clicks AS (
 ),
 buckets AS (SELECT (ms // 10000) * 10 AS b, count(*) AS n FROM clicks GROUP BY 1),
 windows AS (SELECT b - 10 * k AS s, b, n FROM buckets, range(0, 6) r(k))
-SELECT to_timestamp(s)::TIMESTAMP AS window_start, to_timestamp(s + 60)::TIMESTAMP AS window_end,
-       to_timestamp(b)::TIMESTAMP AS bucket_start, CAST(n AS BIGINT) AS click_count
+SELECT make_timestamp((s) * 1000000) AS window_start, make_timestamp((s + 60) * 1000000) AS window_end,
+       make_timestamp((b) * 1000000) AS bucket_start, CAST(n AS BIGINT) AS click_count
 FROM windows
