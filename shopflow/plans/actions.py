@@ -1,9 +1,10 @@
 """The action log: validation, deduplication, typing, classification and ingestion.
 
 A valid action has an action time of exactly 'yyyy-MM-dd HH:mm:ss' naming a real UTC
-time. Rows sharing ``seq`` are copies loaded twice; one is kept. Every other analysis of
-the action log starts from :func:`valid_actions`, which selects only the columns it is
-asked for, so the deduplicating shuffle carries nothing else.
+time. Rows sharing ``seq`` are copies loaded twice; one is kept. Every analysis of the
+action log starts from :func:`select_actions`, which selects only the columns it is asked
+for (so a deduplicating shuffle carries nothing else) and accepts either the raw log or
+the ingested actions table.
 """
 
 from __future__ import annotations
@@ -15,9 +16,6 @@ from shopflow.operators import in_date_range, string_time_range
 from shopflow.session import new_run_dir
 from shopflow.sources import overwrite_table, read_user_visit_action
 
-KINDS = ("click", "order", "pay", "none")
-
-
 def _kind() -> Column:
     """One kind per action: a click wins over an order list, an order over a payment."""
     return (F.when(F.col("click_category_id") != F.lit(-1), F.lit("click"))
@@ -65,8 +63,8 @@ def valid_action_rows(raw: DataFrame, columns: list[str] | tuple[str, ...] = ACT
                       start: str | None = None, end: str | None = None) -> DataFrame:
     """Rows with a valid action time and the requested typed ``columns`` (``seq`` is
     always included), copies not yet removed. ``start``/``end`` keep UTC days in
-    [start, end]; the bound is also applied to the raw text so that it prunes Parquet row
-    groups."""
+    [start, end], compared on the raw text: exact for valid times, and unlike a parsed
+    value it reaches the Parquet scan and prunes row groups."""
     typed = _typed_columns()
     wanted = ["seq"] + [c for c in columns if c != "seq"]
     rows = raw
