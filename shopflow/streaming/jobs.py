@@ -3,8 +3,9 @@
 Every job reads raw messages with the declared schema, parses them with the same column
 expressions as the batch jobs, drops replayed offsets, and writes through
 ``foreachBatch`` into a :class:`~shopflow.streaming.store.BatchStore`, whose per-batch
-commit makes a replayed batch a no-op. Each query has its own checkpoint, so a restart
-resumes both the source offsets and the engine's running state.
+commit makes a replayed batch a no-op (ingestion instead uses the engine's exactly-once
+file sink). Each query has its own checkpoint, so a restart resumes both the source
+offsets and the engine's running state.
 
 Replayed offsets are dropped with the engine's deduplication, exact by default. Its
 state holds one key per message; pass ``dedupe_horizon`` (for example "2 hours") to keep
