@@ -4,9 +4,11 @@ its checkpoint. Every store's final content must equal the batch job's result.""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -200,3 +202,30 @@ def test_arrival_time_trend_stream_equals_batch(spark, click_files, scratch, bat
     final = {(r.window_start, r.bucket_start): r.click_count for r in expected.collect()}
     last = {(r.window_start, r.bucket_start): r.click_count for batch in emitted for r in batch}
     assert all(final[k] >= v for k, v in last.items())
+
+
+@pytest.mark.parametrize("start, read, kwargs", [
+    (jobs.start_top_ads_stream, jobs.read_top_ads, {}),
+    (jobs.start_screening_stream, jobs.read_screening, {"threshold": 2}),
+    (jobs.start_trend_stream, jobs.read_trend, {"window_col": "arrival_time"}),
+])
+def test_batches_without_valid_clicks(spark, scratch, start, read, kwargs):
+    # Made-up messages for the test: the first file holds only malformed lines.
+    arrival = dt.datetime(2024, 3, 1, 1, tzinfo=dt.timezone.utc)
+    live = f"{scratch}/in"
+    os.makedirs(live)
+    schema = pa.schema([("value", pa.string()), ("kafka_partition", pa.int32()),
+                        ("kafka_offset", pa.int64()), ("arrival_time", pa.timestamp("us", "UTC"))])
+    files = [[("", 0, 0), ("x north n1 u1 a", 0, 1), (None, 0, 2)],
+             [("1709251201000 north n1 u1 a", 0, 3), ("1709251202000 north n1 u1 a", 0, 4)]]
+    for i, rows in enumerate(files):
+        pq.write_table(pa.table({"value": [r[0] for r in rows],
+                                 "kafka_partition": [r[1] for r in rows],
+                                 "kafka_offset": [r[2] for r in rows],
+                                 "arrival_time": [arrival] * len(rows)}, schema=schema),
+                       f"{live}/part-{i}.parquet")
+    raw = stream_ad_click_log(spark, live, max_files_per_trigger=1)
+    start(raw, f"{scratch}/store", f"{scratch}/checkpoint", trigger=AVAILABLE_NOW,
+          **kwargs).awaitTermination()
+    assert read(spark, f"{scratch}/store", **({"window_col": "arrival_time"}
+                                              if "window_col" in kwargs else {})).count() > 0
