@@ -10,8 +10,8 @@ kinds AS (
                 WHEN order_category_ids IS NOT NULL THEN 'order'
                 WHEN pay_category_ids IS NOT NULL THEN 'pay' ELSE 'none' END AS kind,
            CASE WHEN click_category_id <> -1 THEN [click_category_id]
-                WHEN order_category_ids IS NOT NULL THEN list_transform(list_filter(list_transform(string_split(order_category_ids, ','), lambda x: trim(x)), lambda x: regexp_full_match(x, '[0-9]+')), lambda x: x::BIGINT)
-                WHEN pay_category_ids IS NOT NULL THEN list_transform(list_filter(list_transform(string_split(pay_category_ids, ','), lambda x: trim(x)), lambda x: regexp_full_match(x, '[0-9]+')), lambda x: x::BIGINT) END AS category_ids
+                WHEN order_category_ids IS NOT NULL THEN list_transform(list_filter(list_transform(string_split(order_category_ids, ','), lambda x: trim(x)), lambda x: TRY_CAST(x AS BIGINT) IS NOT NULL AND regexp_full_match(x, '[+-]?[0-9]+')), lambda x: x::BIGINT)
+                WHEN pay_category_ids IS NOT NULL THEN list_transform(list_filter(list_transform(string_split(pay_category_ids, ','), lambda x: trim(x)), lambda x: TRY_CAST(x AS BIGINT) IS NOT NULL AND regexp_full_match(x, '[+-]?[0-9]+')), lambda x: x::BIGINT) END AS category_ids
     FROM valid
 )
 SELECT seq, CAST(p.i AS INTEGER) AS pos, kind, category_ids[p.i] AS category_id, session_id, user_id, action_time

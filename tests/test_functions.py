@@ -44,7 +44,7 @@ def test_strict_date(spark):
 def test_id_lists(spark):
     cases = {"7,8,8": [7, 8, 8], "5,7,": [5, 7], "55, 29, 44": [55, 29, 44],
              "35,x,41": [35, 41], "": [], ",,": [], None: None, "9": [9], " 3 ,4": [3, 4],
-             "1.5,2": [2], "-3,4": [4], "99999999999999999999,1": [1]}
+             "1.5,2": [2], "-3,+4,5": [-3, 4, 5], "- 3,4": [4], "99999999999999999999,1": [1]}
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r.s: r.ids for r in df.select("s", parse_id_list("s").alias("ids")).collect()}
     assert got == cases
