@@ -12,6 +12,8 @@ Layout:
     operators   reusable DataFrame operators (top-n per group, session transitions, ...)
     plans       end-to-end batch analyses
     streaming   Structured Streaming jobs and their idempotent stores
+
+Run any job from the command line with ``python -m shopflow JOB DATA_ROOT``.
 """
 
 __version__ = "0.1.0"
