@@ -24,21 +24,26 @@ def stream_ad_click_log(spark: SparkSession, folder: str, glob: str | None = Non
     return reader.parquet(folder)
 
 
-def stream_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
-                       starting_offsets: str = "latest") -> DataFrame:
-    """Subscribe to a Kafka topic of text messages, in the raw message shape."""
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", bootstrap_servers)
-           .option("subscribe", topic)
-           .option("startingOffsets", starting_offsets)
-           .load())
-    return raw.select(
+def kafka_messages(records: DataFrame) -> DataFrame:
+    """Kafka source records (value, partition, offset, timestamp, ...) in the raw click
+    message shape: value as text, kafka_partition, kafka_offset, arrival_time."""
+    return records.select(
         F.col("value").cast("string").alias("value"),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("arrival_time"))
 
 
+def stream_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
+                       starting_offsets: str = "latest") -> DataFrame:
+    """Subscribe to a Kafka topic of text messages, in the raw message shape."""
+    return kafka_messages(spark.readStream.format("kafka")
+                          .option("kafka.bootstrap.servers", bootstrap_servers)
+                          .option("subscribe", topic)
+                          .option("startingOffsets", starting_offsets)
+                          .load())
+
+
 def write_kafka_topic(lines: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Publish a ``value`` column of text messages to a Kafka topic, from every partition
     in parallel (batch write)."""

@@ -6,6 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from shopflow.plans.ads import parse_clicks
+from shopflow.schemas import AD_CLICK_LOG
+from shopflow.sources import kafka_messages
+
 from shopflow.functions import (
     bucket_start_of_millis, click_reject_reason, format_click_line, parse_click_columns,
     parse_id_list, ranked_pairs_json, strict_date, strict_utc_timestamp, utc_day_of_millis)
@@ -93,3 +97,15 @@ def test_ranked_pairs_json_keeps_repeated_keys(spark):
                                "r int, k string, n bigint")
     assert df.agg(ranked_pairs_json("r", "k", "n").alias("j")).first().j == \
         '[{"b":3},{"a":2},{"a":2},{"q\\"":1}]'
+
+
+def test_kafka_records_take_the_raw_message_shape(spark):
+    records = spark.createDataFrame(
+        [(b"k", bytearray(b"1709251201000 north n1 u1 a"), "clicks", 3, 42,
+          dt.datetime(2024, 3, 1, 0, 0, 2), 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, "
+        "timestamp timestamp, timestampType int")
+    messages = kafka_messages(records)
+    assert messages.schema == AD_CLICK_LOG
+    click = parse_clicks(messages).first()
+    assert (click.kafka_partition, click.kafka_offset, click.ad_id) == (3, 42, "a")
