@@ -26,13 +26,25 @@ def key_profile(df: DataFrame, key: str) -> DataFrame:
                   F.count_distinct(key).alias("distinct_keys"))
 
 
+def check_keys(sources: dict[str, tuple[DataFrame, str]]) -> None:
+    """Raise :class:`DimensionKeyError` if any table's key column is null or repeats.
+    ``sources`` maps a name to (table, key column); all are profiled in one job."""
+    profiles = [key_profile(df, key).select(F.lit(name).alias("name"), F.lit(key).alias("key"), "*")
+                for name, (df, key) in sources.items()]
+    combined = profiles[0]
+    for other in profiles[1:]:
+        combined = combined.unionByName(other)
+    bad = [p for p in combined.collect()
+           if p["null_keys"] or p["distinct_keys"] != p["row_count"]]
+    if bad:
+        raise DimensionKeyError("; ".join(
+            f"{p['name']}: {p['row_count']} rows, {p['null_keys']} null keys, "
+            f"{p['distinct_keys']} distinct keys in {p['key']}" for p in bad))
+
+
 def check_key(df: DataFrame, key: str, name: str) -> None:
     """Raise :class:`DimensionKeyError` if ``key`` is null or repeats in ``df``."""
-    profile = key_profile(df, key).first()
-    if profile["null_keys"] or profile["distinct_keys"] != profile["row_count"]:
-        raise DimensionKeyError(
-            f"{name}: {profile['row_count']} rows, {profile['null_keys']} null keys, "
-            f"{profile['distinct_keys']} distinct keys in {key}")
+    check_keys({name: (df, key)})
 
 
 def load_dimension_tables(spark: SparkSession, root: str, database: str | None = None,
@@ -43,8 +55,7 @@ def load_dimension_tables(spark: SparkSession, root: str, database: str | None =
     tables."""
     sources = {name: read_table(spark, root, name, schema) for name, schema in DIMENSIONS.items()}
     # Every key is checked before any table is replaced, so a bad source changes nothing.
-    for name, source in sources.items():
-        check_key(source, DIMENSION_KEYS[name], name)
+    check_keys({name: (source, DIMENSION_KEYS[name]) for name, source in sources.items()})
     written = []
     for name, source in sources.items():
         table = f"{database}.{name}" if database else name
