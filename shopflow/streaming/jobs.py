@@ -408,9 +408,15 @@ def start_click_ingest(raw: DataFrame, clicks_path: str, rejects_path: str, chec
     a restart resumes from the checkpoint without loss or duplicates, and readers see
     only committed files."""
     clicks = parse_click_stream(raw, dedupe_horizon)
-    rejects = (raw.select(*MESSAGE_KEY, "value", click_reject_reason("value").alias("reason"))
+    rejects = (raw.select(*MESSAGE_KEY, "value", click_reject_reason("value").alias("reason"),
+                          "arrival_time")
                .where(F.col("reason").isNotNull()))
-    rejects = rejects.dropDuplicates(MESSAGE_KEY)
+    if dedupe_horizon:
+        rejects = (rejects.withWatermark("arrival_time", dedupe_horizon)
+                   .dropDuplicatesWithinWatermark(MESSAGE_KEY))
+    else:
+        rejects = rejects.dropDuplicates(MESSAGE_KEY)
+    rejects = rejects.select(*MESSAGE_KEY, "value", "reason")
     queries = [
         clicks.writeStream.queryName("click_ingest").format("parquet")
         .option("path", clicks_path).option("checkpointLocation", f"{checkpoint}/clicks")

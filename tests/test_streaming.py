@@ -229,3 +229,16 @@ def test_batches_without_valid_clicks(spark, scratch, start, read, kwargs):
           **kwargs).awaitTermination()
     assert read(spark, f"{scratch}/store", **({"window_col": "arrival_time"}
                                               if "window_col" in kwargs else {})).count() > 0
+
+
+def test_click_ingest_with_bounded_deduplication(spark, click_files, scratch, batch_clicks,
+                                                 batch_raw):
+    store = _run_in_two_sessions(
+        spark, click_files, scratch,
+        lambda raw, store, ck, trigger: jobs.start_click_ingest(
+            raw, f"{store}/clicks", f"{store}/rejects", ck, trigger=trigger,
+            dedupe_horizon="1 hour"))
+    written = spark.read.parquet(f"{store}/clicks").select(*ads.CLICK_COLUMNS)
+    assert_same_rows(written.collect(), batch_clicks.collect())
+    assert_same_rows(spark.read.parquet(f"{store}/rejects").collect(),
+                     ads.click_line_rejects(batch_raw).collect())
