@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import mixing, packing, token_index
+from shopflow.llm import jaccard, mixing, packing, token_index
 from shopflow.session import new_run_dir
 
 #: Weights 1, 2 and 3 over a run: the first source type fades, the second stays, the third grows.
@@ -37,3 +37,8 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     token_index.write_token_index(table(spark, root, "documents"), path,
                                   os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
     return token_index.read_token_index(spark, path)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's class of near copies, by the similarity of its word 5-grams."""
+    return jaccard.similar_documents(table(spark, root, "documents")).drop("place")

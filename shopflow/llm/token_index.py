@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -137,7 +138,7 @@ def encode(texts: pa.Array, tokenizer_file: str, end_id: int) -> Iterator[tuple[
     ids are those of its words in order: each distinct word is encoded once.
     """
     tokenizer, known = _tokenizer(tokenizer_file)
-    for i, j, words in sliced_words(texts, slice_bytes=1 << 23):
+    for i, j, words in sliced_words(texts, slice_bytes=1 << 22):
         hashes, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
         hashes = hashes.tolist()
         if len(known) > _KNOWN_WORDS:
@@ -148,7 +149,7 @@ def encode(texts: pa.Array, tokenizer_file: str, end_id: int) -> Iterator[tuple[
         encoded = tokenizer.encode_batch_fast([data[a:b].decode("utf-8", "replace") for a, b in spans],
                                               add_special_tokens=False)
         for n, e in zip(new, encoded):
-            known[hashes[n]] = np.array(e.ids, dtype=np.uint32).tobytes()
+            known[hashes[n]] = array("I", e.ids).tobytes()
         parts = [known[h] for h in hashes]
         flat = np.frombuffer(b"".join(parts), dtype=np.uint32)
         size = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // 4

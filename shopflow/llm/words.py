@@ -51,7 +51,7 @@ class Words:
         end[:-1] |= inside[:-1] & ~inside[1:]
         self.start, self.end = np.flatnonzero(start), np.flatnonzero(end) + 1
         self.offset = np.searchsorted(self.start, bounds)
-        size = max(SLICE_BYTES, 1 << int(len(data)).bit_length())
+        size = max(SLICE_BYTES, 1 << max(len(data) - 1, 0).bit_length())
         power, inverse = _powers(size)
         coded = (data if fold is None else fold[data]).astype(np.uint64) + np.uint64(1)
         total = np.zeros(len(data) + 1, dtype=np.uint64)
