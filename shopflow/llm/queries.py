@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import jaccard, mixing, packing, token_index
+from shopflow.llm import jaccard, mixing, packing, repeats, token_index
 from shopflow.session import new_run_dir
 
 #: Weights 1, 2 and 3 over a run: the first source type fades, the second stays, the third grows.
@@ -42,3 +42,9 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's class of near copies, by the similarity of its word 5-grams."""
     return jaccard.similar_documents(table(spark, root, "documents")).drop("place")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 35 words or more that occur again."""
+    kept = repeats.remove_repeats(table(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("document.doc_id", "kept.n_words", "kept.n_removed", F.sha2("kept.text", 256).alias("kept_sha256"))
