@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import jaccard, mixing, packing, repeats, token_index
+from shopflow.llm import jaccard, mixing, packing, repeats, token_index, toxicity
 from shopflow.session import new_run_dir
 
 #: Weights 1, 2 and 3 over a run: the first source type fades, the second stays, the third grows.
@@ -48,3 +48,12 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 35 words or more that occur again."""
     kept = repeats.remove_repeats(table(spark, root, "documents").select("doc_id", "text"))
     return kept.select("document.doc_id", "kept.n_words", "kept.n_removed", F.sha2("kept.text", 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity, learned from four fifths of the labels; the rest is held out."""
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model, F.col("text"))["score"].alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
