@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.components import components
+from shopflow.llm.linking import candidate_groups, classes, links_in_blocks, with_parts
 from shopflow.llm.tables import stored
 from shopflow.llm.words import mix, sliced_words
 
 _SIGNED = "doc_id long, place long, key binary, size long, bands array<long>"
-_MEMBER = "component long, node long, copies long, size long, part int, parts int, grams binary"
 
 
 def banding(similarity: float, recall: float, budget: int = 160) -> tuple[int, int]:
@@ -75,17 +74,6 @@ def _signatures(n: int, bands: int, rows: int):
     return signed
 
 
-def linked_groups(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric link matrix, the first row that links reach from it."""
-    group = np.full(len(linked), -1)
-    for i in range(len(linked)):
-        front = np.array([i]) if group[i] < 0 else []
-        while len(front):
-            group[front] = i
-            front = np.flatnonzero(linked[front].any(axis=0) & (group < 0))
-    return group
-
-
 def common_grams(sets: list[np.ndarray]) -> np.ndarray:
     """How many grams each two sets share, from slices of their sets-by-grams matrix."""
     member = np.repeat(np.arange(len(sets)), [len(g) for g in sets])
@@ -104,61 +92,27 @@ def common_grams(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def _verified(similarity: float):
-    """Compares the sets of each block; a partition holds whole blocks, one after the other."""
-    def links(rows: list[tuple]) -> pa.RecordBatch:
-        node, copies, size, side = (np.array([r[i] for r in rows], dtype=np.int64) for i in range(4))
-        common = common_grams([np.frombuffer(r[4], dtype=np.uint64) for r in rows])
-        linked = common / (size[:, None] + size[None, :] - common.astype(np.float64)) >= similarity
-        linked &= side[:, None] != side[None, :] if side.any() else ~np.eye(len(node), dtype=bool)
-        some = np.flatnonzero(linked.any(axis=1))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(node[some]), pa.array((linked @ copies)[some]), pa.array(node[linked_groups(linked)[some]])],
-            ["node", "links", "other"])
-
-    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, held = None, []
-        for batch in batches:
-            for *name, node, copies, size, side, grams in zip(*(c.to_pylist() for c in batch.columns)):
-                if name != block and held:
-                    yield links(held)
-                    held = []
-                block = name
-                held.append((node, copies, size, side, grams))
-        if held:
-            yield links(held)
-    return verified
-
-
 def _links(docs: DataFrame, sets: DataFrame, n: int, similarity: float, block_sets: int, block_grams: int) -> DataFrame:
-    """Rows (node, links, other): a set, the documents of other sets linked to it, and one set
-    that it hangs together with."""
-    # Candidate groups: each set hangs on the smallest one with which it shares a band.
-    banded = sets.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    groups = stored(components(banded.join(shared, "band").select(F.col("node").alias("a"), F.col("least").alias("b"))),
-                    "jaccard-groups").join(sets.drop("bands", "key"), "node")
-    parts = groups.groupBy("component").agg(F.ceil(F.greatest(
-        F.count("*") / block_sets, F.sum("size") / block_grams)).cast("int").alias("parts"))
-    members = (groups.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-               .select("first.*", "component", "node", "copies", "size", "part", "parts"))
+    groups = candidate_groups(sets.select("node", F.explode("bands").alias("key")))
+    members = (with_parts(groups.join(sets.drop("bands", "key"), "node"),
+                          F.greatest(F.count("*") / block_sets, F.sum("size") / block_grams))
+               .select("first.*", "component", "node", "copies", "part", "parts"))
 
     def with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = pa.array([g.tobytes() for g in gram_sets(batch.column(6), n)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:6], grams], names=[*batch.schema.names[:6], "grams"])
+            grams = pa.array([g.tobytes() for g in gram_sets(batch.column(5), n)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], grams], names=[*batch.schema.names[:5], "item"])
+
+    def similar(items: list[bytes]) -> np.ndarray:
+        grams = [np.frombuffer(i, dtype=np.uint64) for i in items]
+        size, common = np.array([len(g) for g in grams]), common_grams(grams).astype(np.float64)
+        return common / (size[:, None] + size[None, :] - common) >= similarity
 
     # One document of each set brings its text; equal rows bring it once.
     texts = (docs.join(members, docs["doc_id"].eqNullSafe(members["doc_id"]) & (docs["place"] == members["place"]))
-             .select("component", "node", "copies", "size", "part", "parts", "text")
-             .dropDuplicates(["node"]).mapInArrow(with_grams, _MEMBER))
-    # Each part of a group meets itself and every other part in a block.
-    return (texts.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
-            .select("component", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "node", "copies",
-                    "size", F.when(F.col("part") < F.col("with"), 1).when(F.col("part") > F.col("with"), 2).otherwise(0)
-                    .alias("side"), "grams")
-            .repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")
-            .mapInArrow(_verified(similarity), "node long, links long, other long"))
+             .select("component", "node", "copies", "part", "parts", "text").dropDuplicates(["node"])
+             .mapInArrow(with_grams, "component long, node long, copies long, part int, parts int, item binary"))
+    return links_in_blocks(texts, similar)
 
 
 def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.9995,
@@ -179,12 +133,7 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.8, reca
         F.first("size").alias("size"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id()), "jaccard-sets")
     links = stored(_links(docs, sets, n, similarity, block_sets, block_grams), "jaccard-links")
-    classes = components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
-    named = (sets.select("key", "node", "copies", "least_id").join(classes, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
-    per_set = (named.join(named.groupBy("component").agg(F.min("least_id").alias("class_id")), "component")
-               .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-               .select("key", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
+    per_set = classes(sets.select("key", "node", "copies", "least_id"), links).select("key", "class_id", "n_links")
     return (signed.select("doc_id", "place", "key", "size").join(per_set, "key", "left")
             .select("doc_id", F.when(F.col("size") > 0, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links"), "place"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import jaccard, mixing, packing, repeats, token_index, toxicity
+from shopflow.llm import jaccard, lattice, mixing, packing, repeats, token_index, topk, toxicity
 from shopflow.session import new_run_dir
 
 #: Weights 1, 2 and 3 over a run: the first source type fades, the second stays, the third grows.
@@ -57,3 +57,16 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model, F.col("text"))["score"].alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every hundredth vector, the ten others of highest inner product, in 1/1024 steps."""
+    vectors = table(spark, root, "embeddings").where(
+        F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
+    codes = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(1024 * x.cast("double"))).alias("codes"))
+    return topk.top_k(codes.where("vec_id % 100 = 0"), codes)
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's near duplicates of its label, and which one of them to keep."""
+    return lattice.near_duplicates(table(spark, root, "embeddings"))

@@ -154,7 +154,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_segments: int = 20_0
     """Take from every text each word covered by a run of ``window`` words that also starts
     anywhere else, in the same text or another; every occurrence goes.
 
-    ``docs`` has doc_id and text; its columns come back in the struct ``document``, so no name
+    ``docs`` has doc_id (returned as a long) and text; its columns come back in the struct ``document``, so no name
     can clash, beside the struct ``kept``: n_words, n_removed and text, the kept words joined by
     one space. Windows are judged on the input. Null and short texts lose nothing (a null text
     has no words), equal rows repeat each other, ids may be null or equal, and no documents give
@@ -169,7 +169,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_segments: int = 20_0
                     [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(first, pa.int32()), pa.array(size, pa.int32()),
                      pa.array(key.view(np.int64)), pa.array(segment.view(np.int64))], ["doc_id", "place", "first", "n", "key", "segment"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("place"), "text")
+    others = [F.struct(*rest).alias("rest")] if (rest := [c for c in docs.columns if c not in ("doc_id", "text")]) else []
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("place"), "text", *others)
+    texts = rows.select("doc_id", "place", "text")
     found = stored(texts.mapInArrow(runs, _RUN), "repeats-runs")
     again = found.groupBy("key").count().where("count > 1").select("key")
     found = stored(found.join(again, "key"), "repeats-shared")
@@ -190,6 +192,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_segments: int = 20_0
               .select("key", "segment", F.when(F.col("copies") > 1, -1).otherwise(F.col("mask")).alias("mask")).where("mask is not null"))
     repeats = (found.join(marked, ["key", "segment"])
                .groupBy("doc_id", "place").agg(F.collect_set(F.struct("first", "n", "mask")).alias("repeats")))
-    rows = docs.select(F.struct("*").alias("document"), F.xxhash64("text").alias("place"))
-    return (rows.join(repeats, F.col("document.doc_id").cast("long").eqNullSafe(repeats["doc_id"]) & (rows["place"] == repeats["place"]), "left")
-            .select("document", _without(window)("document.text", "repeats").alias("kept")))
+    document = F.struct(*(rows[c] if c in ("doc_id", "text") else F.col("rest")[c].alias(c) for c in docs.columns))
+    # Without other columns, this join and the first one share one shuffle of the texts.
+    return (rows.join(repeats, rows["doc_id"].eqNullSafe(repeats["doc_id"]) & (rows["place"] == repeats["place"]), "left")
+            .select(document.alias("document"), _without(window)(rows["text"], "repeats").alias("kept")))
