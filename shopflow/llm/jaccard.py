@@ -118,7 +118,8 @@ def _links(docs: DataFrame, sets: DataFrame, n: int, similarity: float, block_se
 def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.9995,
                       block_sets: int = 1000, block_grams: int = 1 << 20) -> DataFrame:
     """One row per document of ``docs`` (doc_id, text): doc_id, class_id (smallest doc_id that
-    links reach from it), n_links (documents linked to it directly) and place (a hash of the text).
+    links reach from it), n_links (documents linked to it directly), place (a hash of the text) and
+    kept (whether it is the one of its class to keep).
 
     Two documents link if their sets of word ``n``-grams have a Jaccard similarity of at least
     ``similarity``. A text of fewer words counts as one gram; a text without words, or null,
@@ -133,7 +134,9 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.8, reca
         F.first("size").alias("size"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id()), "jaccard-sets")
     links = stored(_links(docs, sets, n, similarity, block_sets, block_grams), "jaccard-links")
-    per_set = classes(sets.select("key", "node", "copies", "least_id"), links).select("key", "class_id", "n_links")
-    return (signed.select("doc_id", "place", "key", "size").join(per_set, "key", "left")
+    per_set = classes(sets.select("key", "node", "copies", "least_id", "first"), links, class_id="least_id", stays="first")
+    row = F.struct("doc_id", "place")
+    return (signed.select("doc_id", "place", "key", "size").join(per_set.select("key", "class_id", "stays", "n_links"), "key", "left")
             .select("doc_id", F.when(F.col("size") > 0, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links"), "place"))
+                    F.coalesce("n_links", F.lit(0)).alias("n_links"), "place",
+                    ((F.col("size") == 0) | row.eqNullSafe(F.col("stays"))).alias("kept")))

@@ -114,7 +114,7 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.98, tables: int =
     members = with_parts(groups.join(points, "node"), F.count("*") / block)
     links = stored(links_in_blocks(members.select("component", "node", "copies", "part", "parts", "embedding").mapInArrow(
         packed, "component long, node long, copies long, part int, parts int, item binary"), similar), "lattice-links")
-    found = classes(points, links).select("label", "embedding", "class_id", "n_links")
+    found = classes(points, links, class_id="least_id").select("label", "embedding", "class_id", "n_links")
     return (narrow.join(found, ["label", "embedding"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("class_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

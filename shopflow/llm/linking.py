@@ -77,11 +77,12 @@ def links_in_blocks(members: DataFrame, similar: Callable[[list[bytes]], np.ndar
             .mapInArrow(verified, LINKS))
 
 
-def classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to nodes (node, copies, least_id, ...) their class_id, the least id that links reach,
-    and n_links: the other copies of the node and those of the nodes linked to it."""
+def classes(nodes: DataFrame, links: DataFrame, **least: str) -> DataFrame:
+    """Add to nodes (node, copies, ...) n_links, the other copies of the node and those of the nodes
+    linked to it, and for each ``name=column`` the column's least value among all nodes that links
+    reach."""
     reached = components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
     named = nodes.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    return (named.join(named.groupBy("component").agg(F.min("least_id").alias("class_id")), "component")
+    return (named.join(named.groupBy("component").agg(*(F.min(c).alias(name) for name, c in least.items())), "component")
             .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0))).drop("component", "links"))

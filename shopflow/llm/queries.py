@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import jaccard, lattice, mixing, packing, repeats, token_index, topk, toxicity
+from shopflow.llm.url_templates import Rule, judge_urls
 from shopflow.session import new_run_dir
 
 #: Weights 1, 2 and 3 over a run: the first source type fades, the second stays, the third grows.
 SCHEDULES = [[(0, 1.5), (1, 0.5)], [(0, 2), (1, 2)], [(0, 2), (1, 4)]]
 
+URL_RULES = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"),
+             Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow")]
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -41,7 +45,7 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's class of near copies, by the similarity of its word 5-grams."""
-    return jaccard.similar_documents(table(spark, root, "documents")).drop("place")
+    return jaccard.similar_documents(table(spark, root, "documents")).drop("place", "kept")
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -70,3 +74,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every vector's near duplicates of its label, and which one of them to keep."""
     return lattice.near_duplicates(table(spark, root, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's URL with the rule or path template that allows or blocks it."""
+    return judge_urls(table(spark, root, "pages"), URL_RULES)
