@@ -11,7 +11,7 @@ from pyspark.sql import Column, functions as F
 from shopflow.functions.times import utc_day_of_millis
 
 FIELD_NAMES = ("ts", "area", "city", "user_id", "ad_id")
-_MILLIS_TOKEN = r"^[0-9]{1,15}$"
+_MILLIS_TOKEN = r"^[0-9]{1,15}\z"
 
 
 def _fields(value: Column) -> Column:

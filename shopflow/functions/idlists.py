@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-_INTEGER_TOKEN = r"^[+-]?[0-9]+$"
+_INTEGER_TOKEN = r"^[+-]?[0-9]+\z"
 
 
 def parse_id_list(text: Column | str) -> Column:

@@ -138,14 +138,14 @@ def action_rejects(raw: DataFrame) -> DataFrame:
 
 def classify_actions(raw: DataFrame) -> DataFrame:
     """Each valid action's kind and the category ids it concerns (null for 'none')."""
-    return valid_actions(raw, ["seq", "kind", "category_ids"])
+    return select_actions(raw, ["seq", "kind", "category_ids"])
 
 
 def category_action_events(raw: DataFrame, extra: tuple[str, ...] = (
         "session_id", "user_id", "action_time")) -> DataFrame:
     """One row per category event: each click, and each element of an order or payment
     category list (repeats give repeated rows), with its 1-based position."""
-    actions = valid_actions(raw, ["seq", "kind", "category_ids", *extra])
+    actions = select_actions(raw, ["seq", "kind", "category_ids", *extra])
     return (actions.where(F.col("kind") != F.lit("none"))
             .select("seq", F.posexplode("category_ids").alias("_pos", "category_id"), "kind", *extra)
             .select("seq", (F.col("_pos") + 1).cast("int").alias("pos"), "kind", "category_id", *extra))

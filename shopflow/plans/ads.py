@@ -115,10 +115,11 @@ def click_counts_per_bucket(clicks: DataFrame, bucket_seconds: int = 10) -> Data
 
 def window_starts(t_seconds, window_seconds: int, slide_seconds: int, width_seconds: int):
     """Array of the starts s (multiples of the slide, in epoch seconds) of every window
-    [s, s + window) that contains the span [t, t + width)."""
+    [s, s + window) that contains the span [t, t + width); empty if none does."""
     first = F.ceil((t_seconds + F.lit(width_seconds - window_seconds)) / F.lit(slide_seconds))
     last = F.floor(t_seconds / F.lit(slide_seconds))
-    return F.sequence(first * slide_seconds, last * slide_seconds, F.lit(slide_seconds))
+    starts = F.sequence(first * slide_seconds, last * slide_seconds, F.lit(slide_seconds))
+    return F.when(first <= last, starts).otherwise(F.array().cast("array<bigint>"))
 
 
 def with_window_end(df: DataFrame, window_seconds: int) -> DataFrame:

@@ -7,6 +7,7 @@ folder the cluster names in ``spark.checkpoint.dir``. That folder must be shared
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,12 +39,14 @@ def build_session(app_name: str = "shopflow", master: str | None = None,
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``); jobs keep outputs
-    and stream state beneath it. Without one, the catalog's warehouse folder, which is
-    shared table storage as well."""
+    and stream state beneath it. Without one, a local session uses the catalog's
+    warehouse folder; on a cluster that may be one machine's disk, so it is an error."""
     configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         configured = spark.conf.get("spark.sql.warehouse.dir")
     return configured.rstrip("/")
 

@@ -23,10 +23,11 @@ def read_activity_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_click_lines_text(spark: SparkSession, path: str) -> DataFrame:
-    """Click lines from text files, one message per line, as a ``value`` column."""
-    return spark.read.text(path)
+    """Click lines from text files, one message per line, as a ``value`` column. Only a line
+    feed ends a line, so a carriage return within a field survives."""
+    return spark.read.text(path, lineSep="\n")
 
 
 def write_click_lines_text(lines: DataFrame, path: str) -> None:
     """Write a ``value`` column of click lines as text files, adding new files only."""
-    lines.select(F.col("value")).write.mode("append").text(path)
+    lines.select(F.col("value")).write.mode("append").text(path, lineSep="\n")

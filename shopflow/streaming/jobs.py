@@ -7,10 +7,9 @@ commit makes a replayed batch a no-op (ingestion instead uses the engine's exact
 file sink). Each query has its own checkpoint, so a restart resumes both the source
 offsets and the engine's running state.
 
-Replayed offsets are dropped with the engine's deduplication, exact by default. Its
-state holds one key per message; pass ``dedupe_horizon`` (for example "2 hours") to keep
-only the keys of messages that arrived within that horizon, bounding the state, which is
-exact as long as a replay arrives within the horizon of the original.
+Replayed offsets count once. Streams that count in ``foreachBatch`` keep the offset ranges
+they have seen per topic partition, a few rows in all, and no engine state. Streams with
+engine-held counts use the engine's exact deduplication, one key per message.
 
 The final content of every store is independent of batch boundaries, restarts and
 replays, and equals the batch job of the same name over the same messages.
@@ -20,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,7 +29,7 @@ from shopflow.plans.ads import (
     CLICK_COLUMNS, DEFAULT_THRESHOLD, MESSAGE_KEY, rank_ads, top_ads_json, window_starts,
     with_window_end)
 from shopflow.session import new_run_dir
-from shopflow.sources import stream_ad_click_log
+from shopflow.sources import read_ad_click_log, stream_ad_click_log
 from shopflow.streaming.store import BatchStore, restrict_to
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
@@ -39,16 +38,16 @@ TREND_TRIGGER = {"processingTime": "10 seconds"}
 Trigger = dict[str, object]
 
 
-def parse_click_stream(raw: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
+def valid_clicks(raw: DataFrame) -> DataFrame:
+    """The typed clicks of raw messages, replays included."""
+    return (raw.where(click_reject_reason("value").isNull())
+            .select("kafka_partition", "kafka_offset", *parse_click_columns("value"), "arrival_time")
+            .select(*CLICK_COLUMNS))
+
+
+def parse_click_stream(raw: DataFrame) -> DataFrame:
     """Valid clicks of a raw message stream, each (partition, offset) once."""
-    parsed = (raw.where(click_reject_reason("value").isNull())
-              .select("kafka_partition", "kafka_offset", *parse_click_columns("value"),
-                      "arrival_time")
-              .select(*CLICK_COLUMNS))
-    if dedupe_horizon:
-        return (parsed.withWatermark("arrival_time", dedupe_horizon)
-                .dropDuplicatesWithinWatermark(MESSAGE_KEY))
-    return parsed.dropDuplicates(MESSAGE_KEY)
+    return valid_clicks(raw).dropDuplicates(MESSAGE_KEY)
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, handler: Callable[[DataFrame, int], None],
@@ -66,18 +65,61 @@ COMPACT_EVERY = 50
 
 def apply_batch(store: BatchStore, df: DataFrame, batch_id: int,
                 compact_every: int = COMPACT_EVERY) -> None:
-    """Apply one batch to ``store`` (a no-op on replay) and snapshot the store every
-    ``compact_every`` batches."""
-    store.write(df, batch_id)
+    """Apply one batch to ``store`` and snapshot the store every ``compact_every`` batches.
+
+    A replayed batch is already in the store, but still runs: the engine commits its own
+    state only for batches that were read to the end."""
+    query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not store.write(df, batch_id, query):
+        df.write.format("noop").mode("overwrite").save()
     if (batch_id + 1) % compact_every == 0:
         store.compact(df.sparkSession, batch_id)
 
 
-def touched_days(batch: DataFrame) -> list:
-    """The distinct days of a micro-batch, to filter a day-partitioned store by literal
-    values so that only those partitions are read: a handful of values per batch, even
-    when late clicks reach back many days."""
-    return [r.day for r in batch.select("day").distinct().collect()]
+def touched_days(batch: DataFrame, most: int = 400) -> Column | None:
+    """A filter on the days of a micro-batch, so that only those partitions of a store are
+    read; none if broken clocks spread the batch over more than ``most`` days."""
+    days = [r.day for r in batch.select("day").distinct().limit(most + 1).collect()]
+    return F.col("day").isin(days) if len(days) <= most else None
+
+
+# Offsets seen --------------------------------------------------------------------------
+
+OFFSETS_SCHEMA = T.StructType([
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("ranges", T.ArrayType(T.StructType([
+        T.StructField("first", T.LongType()), T.StructField("last", T.LongType())])))])
+
+
+def offsets_store(root: str, name: str) -> BatchStore:
+    return BatchStore(f"{root}/{name}_offsets", OFFSETS_SCHEMA, ("kafka_partition",), "latest")
+
+
+def _seen_ranges(store: BatchStore, spark: SparkSession, batch_id: int) -> DataFrame:
+    return (store.view(spark, before_batch=batch_id).select("kafka_partition", F.explode("ranges").alias("seen"))
+            .select("kafka_partition", "seen.first", "seen.last"))
+
+
+def unseen_messages(batch: DataFrame, store: BatchStore, batch_id: int) -> DataFrame:
+    """The messages of a batch that no earlier batch held, each once, however late."""
+    seen = _seen_ranges(store, batch.sparkSession, batch_id).withColumnRenamed("kafka_partition", "seen_partition")
+    return (batch.dropDuplicates(MESSAGE_KEY)
+            .join(seen, (F.col("kafka_partition") == F.col("seen_partition"))
+                  & F.col("kafka_offset").between(F.col("first"), F.col("last")), "left_anti"))
+
+
+def ranges_with(batch: DataFrame, store: BatchStore, batch_id: int) -> DataFrame:
+    """All offset ranges seen after a batch, joined where they touch. Malformed messages
+    count too, so that a partition read without gaps is one range."""
+    offset = F.col("kafka_offset")
+    ranges = (batch.select("kafka_partition", offset.alias("first"), offset.alias("last")).distinct()
+              .union(_seen_ranges(store, batch.sparkSession, batch_id)))
+    by_first = Window.partitionBy("kafka_partition").orderBy("first", "last")
+    reached = F.max("last").over(by_first.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.coalesce((F.col("first") > reached + 1).cast("int"), F.lit(1))
+    return (ranges.withColumn("gap", gap).withColumn("run", F.sum("gap").over(by_first))
+            .groupBy("kafka_partition", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .groupBy("kafka_partition").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("ranges")))
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -101,11 +143,10 @@ def blacklist_store(root: str) -> BatchStore:
 
 
 def start_blacklist_stream(raw: DataFrame, store_root: str, checkpoint: str,
-                           threshold: int = DEFAULT_THRESHOLD, trigger: Trigger | None = None,
-                           dedupe_horizon: str | None = None) -> StreamingQuery:
+                           threshold: int = DEFAULT_THRESHOLD, trigger: Trigger | None = None) -> StreamingQuery:
     """Running click counts per (UTC day, ad, user), never expired; every user whose count
     reaches ``threshold`` is added to the blacklist set, where they stay."""
-    counts = (parse_click_stream(raw, dedupe_horizon)
+    counts = (parse_click_stream(raw)
               .groupBy("day", "ad_id", "user_id").agg(F.count(F.lit(1)).alias("click_count")))
     store = blacklist_store(store_root)
 
@@ -130,11 +171,10 @@ def daily_totals_store(root: str) -> BatchStore:
 
 
 def start_daily_totals_stream(raw: DataFrame, store_root: str, checkpoint: str,
-                              trigger: Trigger | None = None,
-                              dedupe_horizon: str | None = None) -> StreamingQuery:
+                              trigger: Trigger | None = None) -> StreamingQuery:
     """Running totals per (UTC day, area, city, ad), no watermark: late clicks always add
     to their own day. Each batch upserts the totals it changed into the serving store."""
-    counts = (parse_click_stream(raw, dedupe_horizon)
+    counts = (parse_click_stream(raw)
               .groupBy("day", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("click_count")))
     store = daily_totals_store(store_root)
     return _start(counts, "ad_click_daily_totals", checkpoint,
@@ -147,12 +187,12 @@ def read_daily_totals(spark: SparkSession, store_root: str) -> DataFrame:
 
 def start_watermarked_daily_totals_stream(raw: DataFrame, store_root: str, checkpoint: str,
                                           lateness: str = "2 hours",
-                                          trigger: Trigger | None = None,
-                                          dedupe_horizon: str | None = None) -> StreamingQuery:
+                                          trigger: Trigger | None = None) -> StreamingQuery:
     """Daily totals whose state is bounded by an event-time watermark: a day's counts are
     dropped from state once the watermark passes the day's end, and clicks later than
     ``lateness`` behind the latest event time are dropped rather than counted."""
-    clicks = parse_click_stream(raw, dedupe_horizon).withWatermark("ts", lateness)
+    # One watermark on the click's time bounds both the offsets and the counts kept.
+    clicks = valid_clicks(raw).withWatermark("ts", lateness).dropDuplicates([*MESSAGE_KEY, "ts"])
     counts = (clicks.groupBy(F.window("ts", "1 day").alias("w"), "area", "city", "ad_id")
               .agg(F.count(F.lit(1)).alias("click_count"))
               .select(F.date_from_unix_date(F.floor(F.unix_seconds("w.start") / F.lit(86_400))
@@ -187,22 +227,22 @@ def increments_store(root: str, grain: str = "day") -> BatchStore:
 
 
 def start_increment_stream(raw: DataFrame, store_root: str, checkpoint: str,
-                           grain: str = "day", trigger: Trigger | None = None,
-                           dedupe_horizon: str | None = None) -> StreamingQuery:
+                           grain: str = "day", trigger: Trigger | None = None) -> StreamingQuery:
     """Each batch's clicks per (period, area, city, ad) are added to durable counters;
-    the engine keeps no counts, and the counter store applies each batch id once. The
+    the engine keeps no state, and the counter store applies each batch id once. The
     period is the UTC day, or with ``grain="second"`` the second, as counters keyed
     without a day pattern are."""
-    clicks = parse_click_stream(raw, dedupe_horizon)
-    store = increments_store(store_root, grain)
+    store, offsets = increments_store(store_root, grain), offsets_store(store_root, f"increments_{grain}")
     period = (F.col("day") if grain == "day"
               else second_of_millis(F.unix_millis("ts")).alias("second"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(store, batch.groupBy(period, "area", "city", "ad_id")
+        clicks = valid_clicks(unseen_messages(batch, offsets, batch_id))
+        apply_batch(store, clicks.groupBy(period, "area", "city", "ad_id")
                     .agg(F.count(F.lit(1)).alias("click_count")), batch_id)
+        apply_batch(offsets, ranges_with(batch, offsets, batch_id), batch_id)
 
-    return _start(clicks, f"ad_click_increments_{grain}", checkpoint, handle, trigger, "append")
+    return _start(raw, f"ad_click_increments_{grain}", checkpoint, handle, trigger, "append")
 
 
 def read_increment_totals(spark: SparkSession, store_root: str, grain: str = "day") -> DataFrame:
@@ -224,31 +264,44 @@ def screening_stores(root: str) -> tuple[BatchStore, BatchStore]:
 
 
 def start_screening_stream(raw: DataFrame, store_root: str, checkpoint: str,
-                           threshold: int = DEFAULT_THRESHOLD, trigger: Trigger | None = None,
-                           dedupe_horizon: str | None = None) -> StreamingQuery:
-    """Per batch: drop clicks of users listed by earlier batches, add the admitted clicks
-    to durable (day, ad, user) counters, and list users whose counter reaches
+                           threshold: int = DEFAULT_THRESHOLD, trigger: Trigger | None = None) -> StreamingQuery:
+    """Per batch: drop clicks of users listed by earlier batches, store the admitted clicks,
+    add them to durable (day, ad, user) counters, and list users whose counter reaches
     ``threshold``. A user is screened from the batch after the one that lists them, so
     counters depend on batch boundaries while the list itself does not."""
-    clicks = parse_click_stream(raw, dedupe_horizon)
     counters, listed = screening_stores(store_root)
+    offsets, kept = offsets_store(store_root, "screening"), admitted_store(store_root)
     keys = ["day", "ad_id", "user_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         blocked = listed.view(spark, before_batch=batch_id)
-        admitted = batch.join(blocked, "user_id", "left_anti")
+        admitted = valid_clicks(unseen_messages(batch, offsets, batch_id)).join(blocked, "user_id", "left_anti")
+        apply_batch(kept, admitted, batch_id)
         increments = admitted.groupBy(*keys).agg(F.count(F.lit(1)).alias("click_count"))
         increments.persist()
         apply_batch(counters, increments, batch_id)
         stored = counters.view(spark, before_batch=batch_id + 1,
-                               where=F.col("day").isin(touched_days(increments)))
+                               where=touched_days(increments))
         totals = restrict_to(stored, increments, keys)
         apply_batch(listed, totals.where(F.col("click_count") >= threshold)
                     .select("user_id").distinct(), batch_id)
+        apply_batch(offsets, ranges_with(batch, offsets, batch_id), batch_id)
         increments.unpersist()
 
-    return _start(clicks, "ad_click_screening", checkpoint, handle, trigger, "append")
+    return _start(raw, "ad_click_screening", checkpoint, handle, trigger, "append")
+
+
+def admitted_store(root: str) -> BatchStore:
+    fields = {"kafka_partition": T.IntegerType(), "kafka_offset": T.LongType(), "ts": T.TimestampType(),
+              "day": T.DateType(), "arrival_time": T.TimestampType()}
+    return BatchStore(f"{root}/screening_admitted", _schema(*((c, fields.get(c, T.StringType())) for c in CLICK_COLUMNS)),
+                      mode="set")
+
+
+def read_admitted_clicks(spark: SparkSession, store_root: str) -> DataFrame:
+    """The clicks that screening let through."""
+    return admitted_store(store_root).rows(spark).drop("batch_id")
 
 
 def read_screening(spark: SparkSession, store_root: str) -> DataFrame:
@@ -270,12 +323,11 @@ def top_ads_stores(root: str) -> tuple[BatchStore, BatchStore]:
 
 
 def start_top_ads_stream(raw: DataFrame, store_root: str, checkpoint: str, n: int = 3,
-                         trigger: Trigger | None = None,
-                         dedupe_horizon: str | None = None) -> StreamingQuery:
+                         trigger: Trigger | None = None) -> StreamingQuery:
     """Running totals per (day, area, city, ad) upserted each batch; every (day, area)
     the batch touched is re-ranked over its full stored totals and its JSON list
     replaced. A batch holds only changed keys, so ranking the batch alone would be wrong."""
-    counts = (parse_click_stream(raw, dedupe_horizon)
+    counts = (parse_click_stream(raw)
               .groupBy("day", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("click_count")))
     totals, served = top_ads_stores(store_root)
 
@@ -284,7 +336,7 @@ def start_top_ads_stream(raw: DataFrame, store_root: str, checkpoint: str, n: in
         batch.persist()
         apply_batch(totals, batch, batch_id)
         stored = totals.view(spark, before_batch=batch_id + 1,
-                             where=F.col("day").isin(touched_days(batch)))
+                             where=touched_days(batch))
         current = restrict_to(stored, batch, ["day", "area"])
         per_ad = (current.groupBy("day", "area", "ad_id")
                   .agg(F.sum("click_count").alias("click_count")))
@@ -337,11 +389,10 @@ def start_trend_stream(raw: DataFrame, store_root: str, checkpoint: str,
                        window_seconds: int = 60, slide_seconds: int = 10,
                        bucket_seconds: int = 10, window_col: str = "ts",
                        trigger: Trigger | None = None,
-                       emit: Callable[[DataFrame, int], None] | None = None,
-                       dedupe_horizon: str | None = None) -> StreamingQuery:
+                       emit: Callable[[DataFrame, int], None] = show_batch) -> StreamingQuery:
     """Every trigger (10 s by default), the windows of the last minute with their 10 s
     event-time buckets; ``emit`` receives each batch's changed windows, buckets
-    ascending, for display.
+    ascending, and prints them by default.
 
     With ``window_col="ts"`` windows follow event time: the engine keeps one count per
     bucket, not one per window. With ``window_col="arrival_time"`` windows follow arrival
@@ -352,7 +403,7 @@ def start_trend_stream(raw: DataFrame, store_root: str, checkpoint: str,
         raise ValueError("window_col is 'ts' or 'arrival_time'")
     if window_seconds % slide_seconds:
         raise ValueError("the window must be a whole number of slides")
-    clicks = parse_click_stream(raw, dedupe_horizon)
+    clicks = parse_click_stream(raw)
     bucket = bucket_start_of_millis(F.unix_millis("ts"), bucket_seconds).alias("bucket_start")
     if window_col == "ts":
         keys, store = [bucket], trend_store(store_root)
@@ -365,8 +416,6 @@ def start_trend_stream(raw: DataFrame, store_root: str, checkpoint: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_batch(store, batch, batch_id)
-        if emit is None:
-            return
         if window_col == "ts":
             rows = trend_rows(batch, window_seconds, slide_seconds, bucket_seconds)
         else:
@@ -401,22 +450,16 @@ def read_trend(spark: SparkSession, store_root: str, window_seconds: int = 60,
 # Ingestion of the click topic into a day-partitioned table -----------------------------
 
 def start_click_ingest(raw: DataFrame, clicks_path: str, rejects_path: str, checkpoint: str,
-                       trigger: Trigger | None = None,
-                       dedupe_horizon: str | None = None) -> list[StreamingQuery]:
+                       trigger: Trigger | None = None) -> list[StreamingQuery]:
     """Typed clicks to ``clicks_path`` partitioned by UTC day, and malformed messages with
     their reason to ``rejects_path``, both through the engine's exactly-once file sink:
     a restart resumes from the checkpoint without loss or duplicates, and readers see
     only committed files."""
-    clicks = parse_click_stream(raw, dedupe_horizon)
+    clicks = parse_click_stream(raw)
     rejects = (raw.select(*MESSAGE_KEY, "value", click_reject_reason("value").alias("reason"),
                           "arrival_time")
                .where(F.col("reason").isNotNull()))
-    if dedupe_horizon:
-        rejects = (rejects.withWatermark("arrival_time", dedupe_horizon)
-                   .dropDuplicatesWithinWatermark(MESSAGE_KEY))
-    else:
-        rejects = rejects.dropDuplicates(MESSAGE_KEY)
-    rejects = rejects.select(*MESSAGE_KEY, "value", "reason")
+    rejects = rejects.dropDuplicates(MESSAGE_KEY).select(*MESSAGE_KEY, "value", "reason")
     queries = [
         clicks.writeStream.queryName("click_ingest").format("parquet")
         .option("path", clicks_path).option("checkpointLocation", f"{checkpoint}/clicks")
@@ -444,6 +487,21 @@ def _run(spark: SparkSession, root: str, job: str,
     return run
 
 
+def _replay(spark: SparkSession, root: str, job: str, start: Callable[[DataFrame, str, str], StreamingQuery],
+            slices: int = 3) -> str:
+    """As ``_run``, but the log comes in as slices of arrival time, and the stream restarts
+    from its checkpoint for each: for streams whose batches build on earlier ones."""
+    run = new_run_dir(spark, job)
+    log = read_ad_click_log(spark, root)
+    arrived = F.unix_micros("arrival_time")
+    low, high = log.agg(F.min(arrived), F.max(arrived)).first()
+    part = F.floor((arrived - F.lit(low or 0)) * slices / F.lit((high or 0) - (low or 0) + 1))
+    for i in range(slices):
+        log.where(part == i).write.mode("append").parquet(f"{run}/in")
+        start(stream_ad_click_log(spark, f"{run}/in"), f"{run}/store", f"{run}/checkpoint").awaitTermination()
+    return run
+
+
 def ad_blacklist_stream_job(spark: SparkSession, root: str) -> DataFrame:
     run = _run(spark, root, "ad_blacklist_stream",
                lambda raw, store, ck: start_blacklist_stream(raw, store, ck, trigger=_AVAILABLE_NOW))
@@ -457,7 +515,7 @@ def ad_click_daily_totals_stream_job(spark: SparkSession, root: str) -> DataFram
 
 
 def ad_click_daily_totals_watermarked_job(spark: SparkSession, root: str) -> DataFrame:
-    run = _run(spark, root, "ad_click_daily_totals_watermarked",
+    run = _replay(spark, root, "ad_click_daily_totals_watermarked",
                lambda raw, store, ck: start_watermarked_daily_totals_stream(
                    raw, store, ck, trigger=_AVAILABLE_NOW))
     return read_watermarked_daily_totals(spark, f"{run}/store")
@@ -470,7 +528,7 @@ def ad_click_increment_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_click_screening_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    run = _run(spark, root, "ad_click_screening_stream",
+    run = _replay(spark, root, "ad_click_screening_stream",
                lambda raw, store, ck: start_screening_stream(raw, store, ck, trigger=_AVAILABLE_NOW))
     return read_screening(spark, f"{run}/store")
 
@@ -487,6 +545,22 @@ def ad_click_trend_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return read_trend(spark, f"{run}/store")
 
 
+def ad_click_trend_by_arrival_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    run = _run(spark, root, "ad_click_trend_by_arrival_stream",
+               lambda raw, store, ck: start_trend_stream(raw, store, ck, window_col="arrival_time",
+                                                         trigger=_AVAILABLE_NOW))
+    return read_trend(spark, f"{run}/store", window_col="arrival_time")
+
+
+def ingest_ad_click_log_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the click log under ``root``; returns the quarantined messages as written."""
+    run = _run(spark, root, "ingest_ad_click_log_rejects",
+               lambda raw, store, ck: start_click_ingest(raw, f"{store}/clicks", f"{store}/rejects", ck,
+                                                         trigger=_AVAILABLE_NOW))
+    return spark.read.schema("kafka_partition int, kafka_offset long, value string, reason string").parquet(
+        f"{run}/store/rejects")
+
+
 def ingest_ad_click_log_job(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the click log under ``root``; returns the typed clicks table as written."""
     run = _run(spark, root, "ingest_ad_click_log",

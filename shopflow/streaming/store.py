@@ -30,6 +30,8 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("attempt", T.StringType()),
 ])
+# The log also names the query that wrote a batch: batch ids are counted per query.
+_LOG_SCHEMA = T.StructType([*_COMMIT_SCHEMA.fields, T.StructField("writer", T.StringType())])
 MODES = ("latest", "sum", "set")
 
 
@@ -49,6 +51,7 @@ class BatchStore:
         # Newest applied batch and newest snapshot, read once from the logs and then
         # kept up to date by this object's own writes (a store has one writer).
         self._state: tuple[int | None, int | None] | None = None
+        self._writer: str | None = None
 
     @property
     def values(self) -> list[str]:
@@ -75,10 +78,11 @@ class BatchStore:
         return spark.read.schema(schema).parquet(path)
 
     def _commits(self, spark: SparkSession, log: str) -> DataFrame:
-        rows = self._read_or_empty(spark, self._path(log), _COMMIT_SCHEMA)
+        rows = self._read_or_empty(spark, self._path(log), _LOG_SCHEMA)
         return rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
-    def _append(self, df: DataFrame, batch_id: int, data: str, log: str) -> None:
+    def _append(self, df: DataFrame, batch_id: int, data: str, log: str,
+                writer: str | None = None) -> None:
         """Write ``df`` as one attempt of ``batch_id`` under ``data``, then commit it."""
         attempt = uuid.uuid4().hex
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
@@ -90,7 +94,7 @@ class BatchStore:
          .write.mode("append")
          .partitionBy(*self.partition_by, "batch_id", "attempt")
          .parquet(self._path(data)))
-        (df.sparkSession.createDataFrame([(int(batch_id), attempt)], _COMMIT_SCHEMA)
+        (df.sparkSession.createDataFrame([(int(batch_id), attempt, writer)], _LOG_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self._path(log)))
 
     def _newest(self, spark: SparkSession, log: str) -> int | None:
@@ -109,13 +113,25 @@ class BatchStore:
         applied = self._logged(spark)[0]
         return applied is not None and batch_id <= applied
 
-    def write(self, df: DataFrame, batch_id: int) -> bool:
-        """Apply ``df`` as batch ``batch_id`` unless that batch is already applied.
-        Returns whether it was written."""
+    def _check_writer(self, spark: SparkSession, writer: str | None) -> None:
+        """Refuse a second query: its batch ids start again, so its batches would pass for
+        replays and be lost."""
+        if self._writer is None and self._exists(spark, self._path("commits")):
+            log = self._read_or_empty(spark, self._path("commits"), _LOG_SCHEMA)
+            self._writer = log.agg(F.max("writer")).first()[0]
+        if writer and self._writer and writer != self._writer:
+            raise ValueError(f"{self.root} belongs to another query; restart that one from its "
+                             "checkpoint, or give this one a store of its own")
+        self._writer = self._writer or writer
+
+    def write(self, df: DataFrame, batch_id: int, writer: str | None = None) -> bool:
+        """Apply ``df`` as batch ``batch_id`` of the query ``writer`` unless that batch is
+        already applied. Returns whether it was written."""
         spark = df.sparkSession
+        self._check_writer(spark, writer)
         if self.is_applied(spark, batch_id):
             return False
-        self._append(df, batch_id, "data", "commits")
+        self._append(df, batch_id, "data", "commits", writer)
         self._state = (batch_id, self._logged(spark)[1])
         return True
 

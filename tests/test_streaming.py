@@ -181,13 +181,6 @@ def test_snapshots_do_not_change_any_view(spark, scratch, mode):
             assert {r.ad_id: r.click_count for r in compacted.view(spark).collect()} == expected
 
 
-def test_bounded_deduplication_equals_batch(spark, click_files, scratch, batch_clicks):
-    store = _run_in_two_sessions(spark, click_files, scratch, jobs.start_daily_totals_stream,
-                                 dedupe_horizon="1 hour")
-    assert_same_rows(jobs.read_daily_totals(spark, store).collect(),
-                     ads.ad_click_totals(batch_clicks).collect())
-
-
 def test_arrival_time_trend_stream_equals_batch(spark, click_files, scratch, batch_clicks):
     emitted = []
     store = _run_in_two_sessions(spark, click_files, scratch, jobs.start_trend_stream,
@@ -231,14 +224,86 @@ def test_batches_without_valid_clicks(spark, scratch, start, read, kwargs):
                                               if "window_col" in kwargs else {})).count() > 0
 
 
-def test_click_ingest_with_bounded_deduplication(spark, click_files, scratch, batch_clicks,
-                                                 batch_raw):
-    store = _run_in_two_sessions(
-        spark, click_files, scratch,
-        lambda raw, store, ck, trigger: jobs.start_click_ingest(
-            raw, f"{store}/clicks", f"{store}/rejects", ck, trigger=trigger,
-            dedupe_horizon="1 hour"))
-    written = spark.read.parquet(f"{store}/clicks").select(*ads.CLICK_COLUMNS)
-    assert_same_rows(written.collect(), batch_clicks.collect())
-    assert_same_rows(spark.read.parquet(f"{store}/rejects").collect(),
-                     ads.click_line_rejects(batch_raw).collect())
+def _write_messages(folder: str, name: str, rows: list[tuple]) -> None:
+    """Write made-up messages (epoch seconds, user, offset), all of one ad and partition."""
+    os.makedirs(folder, exist_ok=True)
+    schema = pa.schema([("value", pa.string()), ("kafka_partition", pa.int32()),
+                        ("kafka_offset", pa.int64()), ("arrival_time", pa.timestamp("us", "UTC"))])
+    pq.write_table(pa.table({
+        "value": [f"{1000 * second} north n1 {user} a" for second, user, _ in rows],
+        "kafka_partition": [0] * len(rows), "kafka_offset": [r[2] for r in rows],
+        "arrival_time": [dt.datetime.fromtimestamp(r[0], dt.timezone.utc) for r in rows]}, schema=schema),
+        f"{folder}/{name}.parquet")
+
+
+@pytest.mark.parametrize("start, read, expected", [
+    (jobs.start_daily_totals_stream, jobs.read_daily_totals, ads.ad_click_totals),
+    (jobs.start_increment_stream, jobs.read_increment_totals, ads.ad_click_totals),
+    (jobs.start_top_ads_stream, jobs.read_top_ads, lambda c: ads.top_ads_json(ads.top_ads_per_area(c))),
+    (jobs.start_trend_stream, jobs.read_trend, ads.click_trend),
+])
+def test_restart_after_a_crash_between_store_and_checkpoint(
+        spark, click_files, scratch, batch_clicks, start, read, expected):
+    """Without its last commit the checkpoint is as after such a crash: the batch runs again."""
+    store = _run_in_two_sessions(spark, click_files, scratch, start)
+    commits = f"{scratch}/checkpoint/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(f"{commits}/{name}")
+    start(stream_ad_click_log(spark, f"{scratch}/in", max_files_per_trigger=1), store, f"{scratch}/checkpoint",
+          trigger=AVAILABLE_NOW).awaitTermination()
+    assert os.path.exists(f"{commits}/{last}")
+    assert_same_rows(read(spark, store).collect(), expected(batch_clicks).collect())
+
+
+def test_store_refuses_a_second_checkpoint(spark, scratch):
+    _write_messages(f"{scratch}/in", "a", [(1740960000, "u1", 0)])
+    raw = stream_ad_click_log(spark, f"{scratch}/in")
+    jobs.start_increment_stream(raw, f"{scratch}/store", f"{scratch}/one", trigger=AVAILABLE_NOW).awaitTermination()
+    with pytest.raises(Exception, match="belongs to another query"):
+        jobs.start_increment_stream(raw, f"{scratch}/store", f"{scratch}/two", trigger=AVAILABLE_NOW).awaitTermination()
+
+
+def _in_two_batches(spark, scratch, start, first, second, **kwargs):
+    for name, rows in (("a", first), ("b", second)):
+        _write_messages(f"{scratch}/in", name, rows)
+        query = start(stream_ad_click_log(spark, f"{scratch}/in"), f"{scratch}/store", f"{scratch}/checkpoint",
+                      trigger=AVAILABLE_NOW, **kwargs)
+        query.awaitTermination()
+    return query
+
+
+def test_screening_drops_later_clicks_of_listed_users(spark, scratch):
+    t = 1740960000
+    _in_two_batches(spark, scratch, jobs.start_screening_stream, [(t, "u1", 0), (t, "u1", 1), (t, "u2", 2)],
+                    [(t, "u1", 3), (t, "u2", 4), (t, "u2", 2)], threshold=2)
+    found = {r.user_id: (r.click_count, r.listed) for r in jobs.read_screening(spark, f"{scratch}/store").collect()}
+    assert found == {"u1": (2, True), "u2": (2, True)}
+    assert sorted(r.kafka_offset for r in jobs.read_admitted_clicks(spark, f"{scratch}/store").collect()) == [0, 1, 2, 4]
+
+
+def test_offsets_out_of_order_count_once_without_engine_state(spark, scratch):
+    t = 1740960000
+    query = _in_two_batches(spark, scratch, jobs.start_increment_stream, [(t, "u", 5), (t, "u", 9), (t, "u", 6)],
+                            [(t, "u", 1), (t, "u", 9), (t, "u", 7), (t, "u", 5)])
+    assert jobs.read_increment_totals(spark, f"{scratch}/store").first().click_count == 5
+    assert not query.lastProgress or not query.lastProgress["stateOperators"]
+    ranges = jobs.offsets_store(f"{scratch}/store", "increments_day").view(spark).first().ranges
+    assert [tuple(r) for r in ranges] == [(1, 1), (5, 7), (9, 9)]
+
+
+def test_watermark_drops_clicks_that_come_too_late(spark, scratch):
+    day, t = 86_400, 1740960000
+    _in_two_batches(spark, scratch, jobs.start_watermarked_daily_totals_stream, [(t, "u", 0), (t + 5 * day, "u", 1)],
+                    [(t, "u", 2), (t + 5 * day, "u", 3)])
+    found = jobs.read_watermarked_daily_totals(spark, f"{scratch}/store").collect()
+    assert sorted(r.click_count for r in found) == [1, 2]
+
+
+def test_trend_emits_changed_windows_in_order(spark, scratch):
+    t, emitted = 1740960000, []
+    _in_two_batches(spark, scratch, jobs.start_trend_stream, [(t + 11, "u", 0), (t, "u", 1)], [(t + 100, "u", 2)],
+                    emit=lambda rows, batch_id: emitted.append(rows.collect()))
+    keys = [[(r.window_start.timestamp() - t, r.bucket_start.timestamp() - t) for r in rows] for rows in emitted if rows]
+    assert keys[0] == sorted([(s, b) for b in (0, 10) for s in range(b - 50, b + 1, 10)])
+    assert keys[1] == [(s, 100) for s in range(50, 101, 10)]
