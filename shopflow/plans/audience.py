@@ -86,6 +86,21 @@ def consecutive_active_days(activity: DataFrame) -> DataFrame:
             .select("user_id", "day", "next_day"))
 
 
+def user_retention_cohorts(activity: DataFrame) -> DataFrame:
+    """For each first day of activity and number of days later, how many of the users who
+    began on that day are active again, and their share of all who began. One shuffle by
+    user; the rest works on counts."""
+    first = F.min("day").over(Window.partitionBy("user_id"))
+    counts = (distinct_user_days(activity).withColumn("cohort_day", first)
+              .groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_later"))
+              .agg(F.count("*").alias("active_users")))
+    # Everyone is active on their first day.
+    size = F.max(F.when(F.col("days_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_day"))
+    return (counts.withColumn("cohort_size", size)
+            .select("cohort_day", "days_later", "cohort_size", "active_users",
+                    (F.col("active_users") / F.col("cohort_size")).alias("retention")))
+
+
 def consecutive_days_as_written(activity: DataFrame) -> DataFrame:
     """As written: a user's successive active days pair up when the day of month rises
     by exactly one, whatever the months."""
@@ -159,3 +174,7 @@ def consecutive_days_as_written_job(spark: SparkSession, root: str) -> DataFrame
 
 def active_user_age_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return active_user_age_summary(read_user_activity(spark, root))
+
+
+def user_retention_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
+    return user_retention_cohorts(read_user_activity(spark, root))
