@@ -4,12 +4,13 @@ Every job reads raw messages with the declared schema, parses them with the same
 expressions as the batch jobs, drops replayed offsets, and writes through
 ``foreachBatch`` into a :class:`~shopflow.streaming.store.BatchStore`, whose per-batch
 commit makes a replayed batch a no-op (ingestion instead uses the engine's exactly-once
-file sink). Each query has its own checkpoint, so a restart resumes both the source
-offsets and the engine's running state.
+file sink). Each query has its own checkpoint, so a restart resumes from its offsets.
 
-Replayed offsets count once. Streams that count in ``foreachBatch`` keep the offset ranges
-they have seen per topic partition, a few rows in all, and no engine state. Streams with
-engine-held counts use the engine's exact deduplication, one key per message.
+Counts live in the stores: each batch adds its increments, and totals are read back for the
+keys that it touched. Replayed offsets count once, by the offset ranges seen per topic
+partition, a few rows in all. So these streams hold no engine state, however long they run.
+Two differ: the watermarked totals are counted by the engine, whose watermark bounds their
+state, and ingestion keeps the engine's deduplication, one key per message.
 
 The final content of every store is independent of batch boundaries, restarts and
 replays, and equals the batch job of the same name over the same messages.
@@ -59,21 +60,12 @@ def _start(df: DataFrame, name: str, checkpoint: str, handler: Callable[[DataFra
             .start())
 
 
-# Batches between snapshots of a store: bounds what each read of the store scans.
-COMPACT_EVERY = 50
-
-
-def apply_batch(store: BatchStore, df: DataFrame, batch_id: int,
-                compact_every: int = COMPACT_EVERY) -> None:
-    """Apply one batch to ``store`` and snapshot the store every ``compact_every`` batches.
-
-    A replayed batch is already in the store, but still runs: the engine commits its own
+def apply_batch(store: BatchStore, df: DataFrame, batch_id: int) -> None:
+    """Apply one batch to ``store``. A replayed batch is already in the store, but still runs: the engine commits its own
     state only for batches that were read to the end."""
     query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     if not store.write(df, batch_id, query):
         df.write.format("noop").mode("overwrite").save()
-    if (batch_id + 1) % compact_every == 0:
-        store.compact(df.sparkSession, batch_id)
 
 
 def touched_days(batch: DataFrame, most: int = 400) -> Column | None:
@@ -136,7 +128,58 @@ ADS_JSON_SCHEMA = _schema(("day", T.DateType()), ("area", T.StringType()), ("ads
 BUCKET_SCHEMA = _schema(("bucket_start", T.TimestampType()), ("click_count", T.LongType()))
 
 
-# Blacklist with engine-held counters ----------------------------------------------------
+# Counting ------------------------------------------------------------------------------
+
+def _start_counting(raw: DataFrame, name: str, store_root: str, checkpoint: str, counters: BatchStore,
+                    keys: list[Column | str], trigger: Trigger | None,
+                    then: Callable[[DataFrame, int], None] | None = None,
+                    admit: Callable[[DataFrame, int], DataFrame] | None = None) -> StreamingQuery:
+    """Add each batch's clicks per ``keys`` to ``counters``, then pass these increments on to
+    ``then``. ``admit`` may take clicks out before they count."""
+    offsets = offsets_store(store_root, name)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        clicks = valid_clicks(unseen_messages(batch, offsets, batch_id))
+        if admit:
+            clicks = admit(clicks, batch_id)
+        increments = clicks.groupBy(*keys).agg(F.count(F.lit(1)).alias("click_count")).persist()
+        apply_batch(counters, increments, batch_id)
+        if then:
+            then(increments, batch_id)
+        # Last, so that a batch that failed halfway sees the same messages again.
+        apply_batch(offsets, ranges_with(batch, offsets, batch_id), batch_id)
+        increments.unpersist()
+
+    return _start(raw, name, checkpoint, handle, trigger, "append")
+
+
+def touched_totals(counters: BatchStore, increments: DataFrame, batch_id: int, keys: list[str]) -> DataFrame:
+    """Totals after a batch, for the ``keys`` that it touched; they include the day."""
+    stored = counters.view(increments.sparkSession, batch_id + 1, touched_days(increments))
+    return restrict_to(stored, increments, keys)
+
+
+USER_AD_KEYS = ("day", "ad_id", "user_id")
+PLACE_KEYS = ("day", "area", "city", "ad_id")
+
+
+def _user_counters(root: str, name: str) -> BatchStore:
+    return BatchStore(f"{root}/{name}", USER_AD_SCHEMA, USER_AD_KEYS, "sum", ("day",))
+
+
+def _place_counters(root: str, name: str) -> BatchStore:
+    return BatchStore(f"{root}/{name}", TOTALS_SCHEMA, PLACE_KEYS, "sum", ("day",))
+
+
+def _lister(counters: BatchStore, listed: BatchStore, threshold: int) -> Callable[[DataFrame, int], None]:
+    """Adds the users to ``listed`` whose count a batch brought to ``threshold``."""
+    def add(increments: DataFrame, batch_id: int) -> None:
+        totals = touched_totals(counters, increments, batch_id, [*USER_AD_KEYS])
+        apply_batch(listed, totals.where(F.col("click_count") >= threshold).select("user_id").distinct(), batch_id)
+    return add
+
+
+# Blacklist -----------------------------------------------------------------------------
 
 def blacklist_store(root: str) -> BatchStore:
     return BatchStore(f"{root}/blacklist", USERS_SCHEMA, mode="set")
@@ -146,15 +189,9 @@ def start_blacklist_stream(raw: DataFrame, store_root: str, checkpoint: str,
                            threshold: int = DEFAULT_THRESHOLD, trigger: Trigger | None = None) -> StreamingQuery:
     """Running click counts per (UTC day, ad, user), never expired; every user whose count
     reaches ``threshold`` is added to the blacklist set, where they stay."""
-    counts = (parse_click_stream(raw)
-              .groupBy("day", "ad_id", "user_id").agg(F.count(F.lit(1)).alias("click_count")))
-    store = blacklist_store(store_root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(store, batch.where(F.col("click_count") >= threshold)
-                    .select("user_id").distinct(), batch_id)
-
-    return _start(counts, "ad_blacklist", checkpoint, handle, trigger)
+    counters = _user_counters(store_root, "blacklist_counters")
+    return _start_counting(raw, "ad_blacklist", store_root, checkpoint, counters, [*USER_AD_KEYS], trigger,
+                           then=_lister(counters, blacklist_store(store_root), threshold))
 
 
 def read_blacklist(spark: SparkSession, store_root: str) -> DataFrame:
@@ -163,22 +200,20 @@ def read_blacklist(spark: SparkSession, store_root: str) -> DataFrame:
 
 # Running daily totals per place and ad ---------------------------------------------------
 
-PLACE_KEYS = ("day", "area", "city", "ad_id")
-
-
 def daily_totals_store(root: str) -> BatchStore:
-    return BatchStore(f"{root}/daily_totals", TOTALS_SCHEMA, PLACE_KEYS, "latest")
+    return BatchStore(f"{root}/daily_totals", TOTALS_SCHEMA, PLACE_KEYS, "latest", ("day",))
 
 
 def start_daily_totals_stream(raw: DataFrame, store_root: str, checkpoint: str,
                               trigger: Trigger | None = None) -> StreamingQuery:
     """Running totals per (UTC day, area, city, ad), no watermark: late clicks always add
     to their own day. Each batch upserts the totals it changed into the serving store."""
-    counts = (parse_click_stream(raw)
-              .groupBy("day", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("click_count")))
-    store = daily_totals_store(store_root)
-    return _start(counts, "ad_click_daily_totals", checkpoint,
-                  lambda batch, batch_id: apply_batch(store, batch, batch_id), trigger)
+    counters, served = _place_counters(store_root, "daily_counters"), daily_totals_store(store_root)
+
+    def serve(increments: DataFrame, batch_id: int) -> None:
+        apply_batch(served, touched_totals(counters, increments, batch_id, [*PLACE_KEYS]), batch_id)
+
+    return _start_counting(raw, "ad_click_daily_totals", store_root, checkpoint, counters, [*PLACE_KEYS], trigger, then=serve)
 
 
 def read_daily_totals(spark: SparkSession, store_root: str) -> DataFrame:
@@ -204,14 +239,14 @@ def start_watermarked_daily_totals_stream(raw: DataFrame, store_root: str, check
 
 
 def watermarked_totals_store(root: str) -> BatchStore:
-    return BatchStore(f"{root}/daily_totals_watermarked", TOTALS_SCHEMA, PLACE_KEYS, "latest")
+    return BatchStore(f"{root}/daily_totals_watermarked", TOTALS_SCHEMA, PLACE_KEYS, "latest", ("day",))
 
 
 def read_watermarked_daily_totals(spark: SparkSession, store_root: str) -> DataFrame:
     return watermarked_totals_store(store_root).view(spark)
 
 
-# Increments without engine-held counters ------------------------------------------------
+# Increments ----------------------------------------------------------------------------
 
 SECOND_TOTALS_SCHEMA = _schema(("second", T.TimestampType()), *DAY_KEY[1:],
                                ("click_count", T.LongType()))
@@ -219,7 +254,7 @@ SECOND_TOTALS_SCHEMA = _schema(("second", T.TimestampType()), *DAY_KEY[1:],
 
 def increments_store(root: str, grain: str = "day") -> BatchStore:
     if grain == "day":
-        return BatchStore(f"{root}/increments", TOTALS_SCHEMA, PLACE_KEYS, "sum")
+        return _place_counters(root, "increments")
     if grain == "second":
         return BatchStore(f"{root}/increments_per_second", SECOND_TOTALS_SCHEMA,
                           ("second",) + PLACE_KEYS[1:], "sum")
@@ -228,21 +263,12 @@ def increments_store(root: str, grain: str = "day") -> BatchStore:
 
 def start_increment_stream(raw: DataFrame, store_root: str, checkpoint: str,
                            grain: str = "day", trigger: Trigger | None = None) -> StreamingQuery:
-    """Each batch's clicks per (period, area, city, ad) are added to durable counters;
-    the engine keeps no state, and the counter store applies each batch id once. The
-    period is the UTC day, or with ``grain="second"`` the second, as counters keyed
-    without a day pattern are."""
-    store, offsets = increments_store(store_root, grain), offsets_store(store_root, f"increments_{grain}")
-    period = (F.col("day") if grain == "day"
-              else second_of_millis(F.unix_millis("ts")).alias("second"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        clicks = valid_clicks(unseen_messages(batch, offsets, batch_id))
-        apply_batch(store, clicks.groupBy(period, "area", "city", "ad_id")
-                    .agg(F.count(F.lit(1)).alias("click_count")), batch_id)
-        apply_batch(offsets, ranges_with(batch, offsets, batch_id), batch_id)
-
-    return _start(raw, f"ad_click_increments_{grain}", checkpoint, handle, trigger, "append")
+    """Each batch's clicks per (period, area, city, ad) are added to durable counters. The
+    period is the UTC day, or with ``grain="second"`` the second, as counters keyed without
+    a day pattern are."""
+    period = "day" if grain == "day" else second_of_millis(F.unix_millis("ts")).alias("second")
+    return _start_counting(raw, f"ad_click_increments_{grain}", store_root, checkpoint, increments_store(store_root, grain),
+                           [period, *PLACE_KEYS[1:]], trigger)
 
 
 def read_increment_totals(spark: SparkSession, store_root: str, grain: str = "day") -> DataFrame:
@@ -258,9 +284,7 @@ def show_batch(rows: DataFrame, batch_id: int, n: int = 20) -> None:
 # Screening against the blacklist with durable counters --------------------------------
 
 def screening_stores(root: str) -> tuple[BatchStore, BatchStore]:
-    return (BatchStore(f"{root}/screening_counters", USER_AD_SCHEMA,
-                       ("day", "ad_id", "user_id"), "sum", partition_by=("day",)),
-            BatchStore(f"{root}/screening_blacklist", USERS_SCHEMA, mode="set"))
+    return (_user_counters(root, "screening_counters"), BatchStore(f"{root}/screening_blacklist", USERS_SCHEMA, mode="set"))
 
 
 def start_screening_stream(raw: DataFrame, store_root: str, checkpoint: str,
@@ -270,38 +294,27 @@ def start_screening_stream(raw: DataFrame, store_root: str, checkpoint: str,
     ``threshold``. A user is screened from the batch after the one that lists them, so
     counters depend on batch boundaries while the list itself does not."""
     counters, listed = screening_stores(store_root)
-    offsets, kept = offsets_store(store_root, "screening"), admitted_store(store_root)
-    keys = ["day", "ad_id", "user_id"]
+    kept = admitted_store(store_root)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        blocked = listed.view(spark, before_batch=batch_id)
-        admitted = valid_clicks(unseen_messages(batch, offsets, batch_id)).join(blocked, "user_id", "left_anti")
+    def admit(clicks: DataFrame, batch_id: int) -> DataFrame:
+        admitted = clicks.join(listed.view(clicks.sparkSession, batch_id), "user_id", "left_anti")
         apply_batch(kept, admitted, batch_id)
-        increments = admitted.groupBy(*keys).agg(F.count(F.lit(1)).alias("click_count"))
-        increments.persist()
-        apply_batch(counters, increments, batch_id)
-        stored = counters.view(spark, before_batch=batch_id + 1,
-                               where=touched_days(increments))
-        totals = restrict_to(stored, increments, keys)
-        apply_batch(listed, totals.where(F.col("click_count") >= threshold)
-                    .select("user_id").distinct(), batch_id)
-        apply_batch(offsets, ranges_with(batch, offsets, batch_id), batch_id)
-        increments.unpersist()
+        return admitted
 
-    return _start(raw, "ad_click_screening", checkpoint, handle, trigger, "append")
+    return _start_counting(raw, "ad_click_screening", store_root, checkpoint, counters, [*USER_AD_KEYS], trigger,
+                           then=_lister(counters, listed, threshold), admit=admit)
 
 
 def admitted_store(root: str) -> BatchStore:
     fields = {"kafka_partition": T.IntegerType(), "kafka_offset": T.LongType(), "ts": T.TimestampType(),
               "day": T.DateType(), "arrival_time": T.TimestampType()}
     return BatchStore(f"{root}/screening_admitted", _schema(*((c, fields.get(c, T.StringType())) for c in CLICK_COLUMNS)),
-                      mode="set")
+                      mode="set", partition_by=("day",))
 
 
 def read_admitted_clicks(spark: SparkSession, store_root: str) -> DataFrame:
     """The clicks that screening let through."""
-    return admitted_store(store_root).rows(spark).drop("batch_id")
+    return admitted_store(store_root).view(spark)
 
 
 def read_screening(spark: SparkSession, store_root: str) -> DataFrame:
@@ -317,33 +330,23 @@ def read_screening(spark: SparkSession, store_root: str) -> DataFrame:
 # Top ads per area, served as JSON ------------------------------------------------------
 
 def top_ads_stores(root: str) -> tuple[BatchStore, BatchStore]:
-    return (BatchStore(f"{root}/top_ads_totals", TOTALS_SCHEMA, PLACE_KEYS, "latest",
-                       partition_by=("day",)),
-            BatchStore(f"{root}/top_ads_served", ADS_JSON_SCHEMA, ("day", "area"), "latest"))
+    return (_place_counters(root, "top_ads_counters"),
+            BatchStore(f"{root}/top_ads_served", ADS_JSON_SCHEMA, ("day", "area"), "latest", ("day",)))
 
 
 def start_top_ads_stream(raw: DataFrame, store_root: str, checkpoint: str, n: int = 3,
                          trigger: Trigger | None = None) -> StreamingQuery:
-    """Running totals per (day, area, city, ad) upserted each batch; every (day, area)
-    the batch touched is re-ranked over its full stored totals and its JSON list
-    replaced. A batch holds only changed keys, so ranking the batch alone would be wrong."""
-    counts = (parse_click_stream(raw)
-              .groupBy("day", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("click_count")))
-    totals, served = top_ads_stores(store_root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        apply_batch(totals, batch, batch_id)
-        stored = totals.view(spark, before_batch=batch_id + 1,
-                             where=touched_days(batch))
-        current = restrict_to(stored, batch, ["day", "area"])
-        per_ad = (current.groupBy("day", "area", "ad_id")
-                  .agg(F.sum("click_count").alias("click_count")))
+    """Running totals per (day, area, city, ad); every (day, area) that a batch touched is
+    re-ranked over its full stored totals and its JSON list replaced. A batch holds only
+    changed keys, so ranking the batch alone would be wrong."""
+    counters, served = top_ads_stores(store_root)
+
+    def rank(increments: DataFrame, batch_id: int) -> None:
+        per_ad = (touched_totals(counters, increments, batch_id, ["day", "area"])
+                  .groupBy("day", "area", "ad_id").agg(F.sum("click_count").alias("click_count")))
         apply_batch(served, top_ads_json(rank_ads(per_ad, n)), batch_id)
-        batch.unpersist()
 
-    return _start(counts, "top3_ads_per_area", checkpoint, handle, trigger)
+    return _start_counting(raw, "top3_ads_per_area", store_root, checkpoint, counters, [*PLACE_KEYS], trigger, then=rank)
 
 
 def read_top_ads(spark: SparkSession, store_root: str) -> DataFrame:
@@ -353,7 +356,7 @@ def read_top_ads(spark: SparkSession, store_root: str) -> DataFrame:
 # Sliding click trend -------------------------------------------------------------------
 
 def trend_store(root: str) -> BatchStore:
-    return BatchStore(f"{root}/trend_buckets", BUCKET_SCHEMA, ("bucket_start",), "latest")
+    return BatchStore(f"{root}/trend_buckets", BUCKET_SCHEMA, ("bucket_start",), "sum")
 
 
 def trend_rows(buckets: DataFrame, window_seconds: int = 60, slide_seconds: int = 10,
@@ -371,7 +374,7 @@ SLIDE_BUCKET_SCHEMA = _schema(("slide_start", T.TimestampType()),
 
 def arrival_trend_store(root: str) -> BatchStore:
     return BatchStore(f"{root}/trend_arrival_slides", SLIDE_BUCKET_SCHEMA,
-                      ("slide_start", "bucket_start"), "latest")
+                      ("slide_start", "bucket_start"), "sum")
 
 
 def arrival_trend_rows(slides: DataFrame, window_seconds: int = 60,
@@ -394,16 +397,15 @@ def start_trend_stream(raw: DataFrame, store_root: str, checkpoint: str,
     event-time buckets; ``emit`` receives each batch's changed windows, buckets
     ascending, and prints them by default.
 
-    With ``window_col="ts"`` windows follow event time: the engine keeps one count per
+    With ``window_col="ts"`` windows follow event time: the store keeps one count per
     bucket, not one per window. With ``window_col="arrival_time"`` windows follow arrival
     time while buckets still follow event time, the literal reading of the trend: the
-    engine keeps one count per (arrival slide, event bucket), and windows sum their
+    store keeps one count per (arrival slide, event bucket), and windows sum their
     slides."""
     if window_col not in ("ts", "arrival_time"):
         raise ValueError("window_col is 'ts' or 'arrival_time'")
     if window_seconds % slide_seconds:
         raise ValueError("the window must be a whole number of slides")
-    clicks = parse_click_stream(raw)
     bucket = bucket_start_of_millis(F.unix_millis("ts"), bucket_seconds).alias("bucket_start")
     if window_col == "ts":
         keys, store = [bucket], trend_store(store_root)
@@ -412,29 +414,26 @@ def start_trend_stream(raw: DataFrame, store_root: str, checkpoint: str,
             F.floor(F.unix_micros("arrival_time") / F.lit(slide_seconds * 1_000_000))
             * F.lit(slide_seconds)).alias("slide_start")
         keys, store = [slide, bucket], arrival_trend_store(store_root)
-    counts = clicks.groupBy(*keys).agg(F.count(F.lit(1)).alias("click_count"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(store, batch, batch_id)
+    def report(increments: DataFrame, batch_id: int) -> None:
+        spark, at = increments.sparkSession, "bucket_start" if window_col == "ts" else "slide_start"
+        seconds = F.unix_seconds(at)
+        low, high = increments.agg(F.min(seconds), F.max(seconds)).first()
+        if low is None:
+            return
+        near = F.col(at).between(F.timestamp_seconds(F.lit(low - window_seconds)), F.timestamp_seconds(F.lit(high + window_seconds)))
+        stored = store.view(spark, batch_id + 1, near)
         if window_col == "ts":
-            rows = trend_rows(batch, window_seconds, slide_seconds, bucket_seconds)
+            rows = trend_rows(restrict_to(stored, increments, ["bucket_start"]), window_seconds, slide_seconds, bucket_seconds)
         else:
-            # A changed slide changes the sums of its windows, which also hold slides
-            # this batch did not touch: re-sum those windows from the store.
-            lo, hi = batch.agg(F.min(F.unix_seconds("slide_start")),
-                               F.max(F.unix_seconds("slide_start"))).first()
-            if lo is None:
-                return
-            changed = arrival_trend_rows(batch, window_seconds, slide_seconds) \
-                .select("window_start").distinct()
-            near = F.unix_seconds("slide_start").between(lo - window_seconds, hi + window_seconds)
-            stored = store.view(batch.sparkSession, before_batch=batch_id + 1).where(near)
-            rows = arrival_trend_rows(stored, window_seconds, slide_seconds) \
-                .join(changed, "window_start", "left_semi")
+            # A changed slide changes the sums of its windows, which also hold slides that
+            # this batch did not touch.
+            changed = arrival_trend_rows(increments, window_seconds, slide_seconds)
+            rows = restrict_to(arrival_trend_rows(stored, window_seconds, slide_seconds), changed, ["window_start"])
         emit(rows.orderBy("window_start", "bucket_start"), batch_id)
 
-    return _start(counts, f"ad_click_trend_{window_col}", checkpoint, handle,
-                  trigger or TREND_TRIGGER)
+    return _start_counting(raw, f"ad_click_trend_{window_col}", store_root, checkpoint, store, keys,
+                           trigger or TREND_TRIGGER, then=report)
 
 
 def read_trend(spark: SparkSession, store_root: str, window_seconds: int = 60,

@@ -1,197 +1,188 @@
 """Durable stores written from ``foreachBatch``, applied exactly once per batch id.
 
 A micro-batch can run twice with the same id: after a failure between writing its output
-and committing its offsets, the engine replays it on restart. Each store therefore
-records, per batch id, the one attempt whose output counts:
-
-* ``data/``: rows of every attempt, partitioned by any ``partition_by`` columns, then
-  ``batch_id`` and ``attempt``; files are only ever added;
-* ``commits/``: one (batch_id, attempt) row per applied batch, appended after its data.
-
-A batch id already in ``commits`` is skipped, so a replay changes nothing; rows of an
-attempt that never committed are ignored by readers.
+and committing its offsets, the engine replays it on restart. So each attempt writes to a
+folder of its own, and a small marker file, written last, names the attempt that counts. A
+marked batch is skipped when it is replayed; readers never open an attempt without a marker.
 
 A store has a meaning that resolves its rows into a view: ``latest`` (the last value per
 key, an upsert), ``sum`` (counters: the sum of increments per key) or ``set`` (distinct
-members). :meth:`BatchStore.compact` writes the view as of a batch as a snapshot, with its
-own commit log; readers start from the latest committed snapshot and add only later
-batches, so reads stay bounded however long a stream runs. Nothing is deleted or
-rewritten, and all reads and writes are Spark jobs on shared storage.
+members).
+
+Batches are merged as digits carry: every ``fanout`` batches into one folder, every
+``fanout`` of those into a larger one, and so on. So each row is rewritten about as often as
+the number of batches has digits, and a reader opens fewer than ``fanout`` folders per digit,
+found by name: it never lists the others, however long a stream runs. Nothing is deleted;
+the storage's expiry rules may remove folders that a larger one covers.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("attempt", T.StringType()),
-])
-# The log also names the query that wrote a batch: batch ids are counted per query.
-_LOG_SCHEMA = T.StructType([*_COMMIT_SCHEMA.fields, T.StructField("writer", T.StringType())])
+_FOLDER_SCHEMA = T.StructType([T.StructField("size", T.LongType()), T.StructField("first", T.LongType()),
+                               T.StructField("attempt", T.StringType())])
+#: Markers in one folder, so that finding the newest lists few names.
+_MARKERS = 4096
 MODES = ("latest", "sum", "set")
 
 
 class BatchStore:
-    """An append-only, batch-keyed table at ``root`` holding rows of ``schema``, resolved
-    by ``mode`` over ``keys`` (the other columns are values)."""
+    """A batch-keyed table at ``root`` holding rows of ``schema``, resolved by ``mode`` over
+    ``keys`` (the other columns are values). It has one writer at a time."""
 
     def __init__(self, root: str, schema: T.StructType, keys: tuple[str, ...] = (),
-                 mode: str = "latest", partition_by: tuple[str, ...] = ()):
+                 mode: str = "latest", partition_by: tuple[str, ...] = (), fanout: int = 16):
         if mode not in MODES:
             raise ValueError(f"mode is one of {MODES}")
+        if fanout < 2:
+            raise ValueError("fanout is 2 or more")
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = tuple(keys) or tuple(schema.fieldNames())
         self.mode = mode
         self.partition_by = tuple(partition_by)
-        # Newest applied batch and newest snapshot, read once from the logs and then
-        # kept up to date by this object's own writes (a store has one writer).
-        self._state: tuple[int | None, int | None] | None = None
-        self._writer: str | None = None
+        self.fanout = fanout
+        self._markers: dict[tuple[int, int], dict] = {}  # those read; they never change
+        self._owner: str | None = None
 
     @property
     def values(self) -> list[str]:
         return [c for c in self.schema.fieldNames() if c not in self.keys]
 
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _stored_schema(self) -> T.StructType:
-        rest = [f for f in self.schema.fields if f.name not in self.partition_by]
-        parts = [self.schema[name] for name in self.partition_by]
-        return T.StructType(rest + parts + list(_COMMIT_SCHEMA.fields))
+    # Markers ---------------------------------------------------------------------------
 
     @staticmethod
-    def _exists(spark: SparkSession, path: str) -> bool:
-        """Whether ``path`` exists on its file system (one metadata call, no job)."""
-        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-    @classmethod
-    def _read_or_empty(cls, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-        if not cls._exists(spark, path):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(path)
-
-    def _commits(self, spark: SparkSession, log: str) -> DataFrame:
-        rows = self._read_or_empty(spark, self._path(log), _LOG_SCHEMA)
-        return rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-
-    def _append(self, df: DataFrame, batch_id: int, data: str, log: str,
-                writer: str | None = None) -> None:
-        """Write ``df`` as one attempt of ``batch_id`` under ``data``, then commit it."""
+    def _file(spark: SparkSession, path: str):
+        """The file system of ``path``, and the path on it."""
+        path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+    def _marker_path(self, first: int, size: int) -> str:
+        return f"{self.root}/commits/{size}/{first // (size * _MARKERS)}/{first}"
+
+    def _marker(self, spark: SparkSession, first: int, size: int = 1) -> dict | None:
+        """Who wrote the ``size`` batches from ``first`` on as one folder; None if nobody did."""
+        if (first, size) not in self._markers:
+            files, path = self._file(spark, self._marker_path(first, size))
+            if not files.exists(path):
+                return None
+            stream = files.open(path)
+            self._markers[first, size] = json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            stream.close()
+        return self._markers[first, size]
+
+    def _mark(self, spark: SparkSession, first: int, size: int, marker: dict) -> None:
+        files, path = self._file(spark, self._marker_path(first, size))
+        _, draft = self._file(spark, f"{self.root}/drafts/{marker['attempt']}")
+        stream = files.create(draft, False)
+        stream.write(json.dumps(marker).encode())
+        stream.close()
+        files.mkdirs(path.getParent())
+        if not files.rename(draft, path):  # a marker appears whole or not at all
+            raise RuntimeError(f"cannot write {path}")
+        covered = [(f, n) for f, n in self._markers if first <= f and f + n <= first + size]
+        for key in covered:
+            del self._markers[key]
+        self._markers[first, size] = marker
+
+    def newest(self, spark: SparkSession) -> int | None:
+        """The newest applied batch."""
+        found, folder = None, f"{self.root}/commits/1"
+        for _ in range(2):
+            files, path = self._file(spark, folder)
+            names = [s.getPath().getName() for s in files.listStatus(path)] if files.exists(path) else []
+            found = max((int(n) for n in names if n.isdigit()), default=None)
+            folder = f"{folder}/{found}"
+        return found
+
+    # Writing ---------------------------------------------------------------------------
+
+    def _append(self, df: DataFrame, first: int, size: int, writer: str | None) -> None:
         attempt = uuid.uuid4().hex
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         if self.partition_by:
             # About one file per partition value per batch, not one per task and value.
             rows = rows.hint("rebalance", *self.partition_by)
-        (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .withColumn("attempt", F.lit(attempt))
-         .write.mode("append")
-         .partitionBy(*self.partition_by, "batch_id", "attempt")
-         .parquet(self._path(data)))
-        (df.sparkSession.createDataFrame([(int(batch_id), attempt, writer)], _LOG_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self._path(log)))
-
-    def _newest(self, spark: SparkSession, log: str) -> int | None:
-        if not self._exists(spark, self._path(log)):
-            return None
-        return self._commits(spark, log).agg(F.max("batch_id")).first()[0]
-
-    def _logged(self, spark: SparkSession) -> tuple[int | None, int | None]:
-        if self._state is None:
-            self._state = (self._newest(spark, "commits"), self._newest(spark, "snapshot_commits"))
-        return self._state
-
-    def is_applied(self, spark: SparkSession, batch_id: int) -> bool:
-        """Whether batch ``batch_id`` is applied. Batches are applied in increasing id
-        order, as a stream runs them, so a replay is of an id at or below the newest."""
-        applied = self._logged(spark)[0]
-        return applied is not None and batch_id <= applied
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.root}/data/size={size}/first={first}/attempt={attempt}")
+        self._mark(df.sparkSession, first, size, {"attempt": attempt, "writer": writer})
 
     def _check_writer(self, spark: SparkSession, writer: str | None) -> None:
         """Refuse a second query: its batch ids start again, so its batches would pass for
         replays and be lost."""
-        if self._writer is None and self._exists(spark, self._path("commits")):
-            log = self._read_or_empty(spark, self._path("commits"), _LOG_SCHEMA)
-            self._writer = log.agg(F.max("writer")).first()[0]
-        if writer and self._writer and writer != self._writer:
+        if self._owner is None and (last := self.newest(spark)) is not None:
+            self._owner = self._marker(spark, last)["writer"]
+        self._owner = self._owner or writer
+        if writer and writer != self._owner:
             raise ValueError(f"{self.root} belongs to another query; restart that one from its "
                              "checkpoint, or give this one a store of its own")
-        self._writer = self._writer or writer
 
     def write(self, df: DataFrame, batch_id: int, writer: str | None = None) -> bool:
         """Apply ``df`` as batch ``batch_id`` of the query ``writer`` unless that batch is
-        already applied. Returns whether it was written."""
+        already applied, and merge the batches that it completes. Returns whether it was
+        written."""
         spark = df.sparkSession
         self._check_writer(spark, writer)
-        if self.is_applied(spark, batch_id):
-            return False
-        self._append(df, batch_id, "data", "commits", writer)
-        self._state = (batch_id, self._logged(spark)[1])
-        return True
-
-    def _committed(self, spark: SparkSession, data: str, log: str, low: int | None,
-                   high: int | None, where: Column | None) -> DataFrame:
-        """Committed rows of ``data`` with low < batch_id < high. The commit log is one
-        row per batch and small; the batch bounds and ``where`` prune partitions."""
-        rows = self._read_or_empty(spark, self._path(data), self._stored_schema())
-        commits = self._commits(spark, log)
-        for bound in ([F.col("batch_id") > low] if low is not None else []) + \
-                     ([F.col("batch_id") < high] if high is not None else []):
-            rows, commits = rows.where(bound), commits.where(bound)
-        if where is not None:
-            rows = rows.where(where)
-        return (rows.join(commits, ["batch_id", "attempt"], "left_semi")
-                .select(*self.schema.fieldNames(), "batch_id"))
-
-    def latest_snapshot(self, spark: SparkSession, before_batch: int | None = None) -> int | None:
-        """Batch id of the newest committed snapshot below ``before_batch``; known without
-        reading the log unless an older snapshot is asked for."""
-        newest = self._logged(spark)[1]
-        if newest is None or before_batch is None or newest < before_batch:
-            return newest
-        commits = self._commits(spark, "snapshot_commits")
-        if before_batch is not None:
-            commits = commits.where(F.col("batch_id") < before_batch)
-        return commits.agg(F.max("batch_id")).first()[0]
-
-    def rows(self, spark: SparkSession, before_batch: int | None = None,
-             where: Column | None = None) -> DataFrame:
-        """The rows the view resolves: the newest usable snapshot (its rows carry the
-        snapshot's batch id) and committed batches after it, below ``before_batch``."""
-        snap = self.latest_snapshot(spark, before_batch)
-        newer = self._committed(spark, "data", "commits", snap, before_batch, where)
-        if snap is None:
-            return newer
-        base = self._committed(spark, "snapshots", "snapshot_commits", snap - 1, snap + 1, where)
-        return base.unionByName(newer)
+        new = self._marker(spark, batch_id) is None
+        if new:
+            self._append(df, batch_id, 1, writer)
+        size = self.fanout
+        while (batch_id + 1) % size == 0:
+            first = batch_id + 1 - size
+            if self._marker(spark, first, size) is None:
+                self._append(self._resolved(self._read(spark, self._folders(spark, first, size, batch_id + 1))), first, size, writer)
+            size *= self.fanout
+        return new
+
+    # Reading ---------------------------------------------------------------------------
+
+    def _folders(self, spark: SparkSession, first: int, size: int, end: int) -> list[str]:
+        """The fewest folders that hold the applied ones of ``size`` batches from ``first`` on,
+        below ``end``."""
+        if first >= end:
+            return []
+        if first + size <= end and (marker := self._marker(spark, first, size)):
+            return [f"{self.root}/data/size={size}/first={first}/attempt={marker['attempt']}"]
+        step = size // self.fanout
+        return [f for at in range(first, first + size, step) for f in self._folders(spark, at, step, end)] if step else []
+
+    def _read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        parts = [self.schema[name] for name in self.partition_by]
+        rest = [f for f in self.schema.fields if f.name not in self.partition_by]
+        schema = T.StructType(rest + _FOLDER_SCHEMA.fields + parts)
+        if not folders:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(*folders)
 
-    def view(self, spark: SparkSession, before_batch: int | None = None,
-             where: Column | None = None) -> DataFrame:
-        """The store's content as of the batches below ``before_batch`` (all if None)."""
-        rows = self.rows(spark, before_batch, where)
+    def _resolved(self, rows: DataFrame) -> DataFrame:
         if self.mode == "set":
             return rows.select(*self.schema.fieldNames()).distinct()
         if self.mode == "sum":
             return rows.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
-        last = F.max_by(F.struct(*self.values), F.col("batch_id")).alias("_last")
+        last = F.max_by(F.struct(*self.values), F.col("first")).alias("_last")
         return (rows.groupBy(*self.keys).agg(last)
                 .select(*self.keys, *[F.col(f"_last.{v}").alias(v) for v in self.values]))
 
-    def compact(self, spark: SparkSession, upto_batch: int) -> bool:
-        """Write the view as of ``upto_batch`` (inclusive) as a snapshot, unless one
-        exists. Readers then skip every batch up to it. Returns whether it was written."""
-        if self.latest_snapshot(spark, upto_batch + 1) == upto_batch:
-            return False
-        self._append(self.view(spark, upto_batch + 1), upto_batch, "snapshots", "snapshot_commits")
-        applied, newest = self._logged(spark)
-        self._state = (applied, upto_batch if newest is None else max(newest, upto_batch))
-        return True
+    def folders(self, spark: SparkSession, before_batch: int | None = None) -> list[str]:
+        """The folders that a view as of the batches below ``before_batch`` reads."""
+        if before_batch is None:
+            newest = self.newest(spark)
+            before_batch = 0 if newest is None else newest + 1
+        size = 1
+        while size < before_batch:
+            size *= self.fanout
+        return self._folders(spark, 0, size, before_batch)
+
+    def view(self, spark: SparkSession, before_batch: int | None = None,
+             where: Column | None = None) -> DataFrame:
+        """The store's content as of the batches below ``before_batch`` (all if None), of the
+        rows that ``where`` keeps, a condition on keys."""
+        rows = self._read(spark, self.folders(spark, before_batch))
+        return self._resolved(rows if where is None else rows.where(where))
 
 
 def restrict_to(df: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:

@@ -158,27 +158,39 @@ def test_replayed_batch_changes_nothing(spark, scratch):
 
 def test_uncommitted_attempt_is_ignored(spark, scratch):
     store = BatchStore(f"{scratch}/latest", jobs.USERS_SCHEMA, mode="set")
-    spark.createDataFrame([("ghost", 0, "dead")], "user_id string, batch_id bigint, attempt string") \
-        .write.partitionBy("batch_id", "attempt").parquet(f"{store.root}/data")
+    spark.createDataFrame([("ghost",)], "user_id string").write.parquet(f"{store.root}/data/size=1/first=0/attempt=dead")
+    assert store.view(spark).count() == 0
     store.write(spark.createDataFrame([("u1",)], "user_id string"), 0)
     assert [r.user_id for r in store.view(spark).collect()] == ["u1"]
 
 
 @pytest.mark.parametrize("mode", ["sum", "latest"])
-def test_snapshots_do_not_change_any_view(spark, scratch, mode):
-    plain = BatchStore(f"{scratch}/plain", jobs.TOTALS_SCHEMA, jobs.PLACE_KEYS, mode)
-    compacted = BatchStore(f"{scratch}/compacted", jobs.TOTALS_SCHEMA, jobs.PLACE_KEYS, mode)
-    batches = [[("a", 1)], [("a", 2), ("b", 1)], [("c", 5)], [("a", 1)], [("b", 3)]]
+@pytest.mark.parametrize("days", [(), ("day",)])
+def test_merging_batches_changes_no_view(spark, scratch, mode, days):
+    batches = [[("a", 1)], [("a", 2), ("b", 1)], [("c", 5)], [("a", 1)], [], [("b", 3)], [("a", 7)]]
+    store = BatchStore(f"{scratch}/store", jobs.TOTALS_SCHEMA, jobs.PLACE_KEYS, mode, days, fanout=2)
+    expected = [{}]
     for batch_id, counts in enumerate(batches):
-        plain.write(_counter_rows(spark, counts), batch_id)
-        jobs.apply_batch(compacted, _counter_rows(spark, counts), batch_id, compact_every=2)
-    assert compacted.latest_snapshot(spark) == 3 and plain.latest_snapshot(spark) is None
-    assert not compacted.compact(spark, 3)
-    for before in (None, 1, 2, 3, 4, 5):
-        assert_same_rows(compacted.view(spark, before).collect(), plain.view(spark, before).collect())
-        if before is None:
-            expected = {"sum": {"a": 4, "b": 4, "c": 5}, "latest": {"a": 1, "b": 3, "c": 5}}[mode]
-            assert {r.ad_id: r.click_count for r in compacted.view(spark).collect()} == expected
+        rows = spark.createDataFrame([], jobs.TOTALS_SCHEMA) if not counts else _counter_rows(spark, counts)
+        store.write(rows, batch_id)
+        now = dict(expected[-1])
+        for ad, n in counts:
+            now[ad] = n + (now.get(ad, 0) if mode == "sum" else 0)
+        expected.append(now)
+    reader = BatchStore(f"{scratch}/store", jobs.TOTALS_SCHEMA, jobs.PLACE_KEYS, mode, days, fanout=2)
+    for before, content in [*enumerate(expected), (None, expected[-1])]:
+        assert {r.ad_id: r.click_count for r in reader.view(spark, before).collect()} == content
+    sizes = [int(f.split("size=")[1].split("/")[0]) for f in reader.folders(spark)]
+    assert sizes == [4, 2, 1]
+
+
+def test_reads_stay_bounded_over_many_batches(spark, scratch):
+    store = BatchStore(f"{scratch}/store", jobs.USERS_SCHEMA, mode="set", fanout=8)
+    user = spark.createDataFrame([("u",)], "user_id string").coalesce(1)
+    for batch_id in range(150):
+        store.write(user, batch_id)
+    assert len(store.folders(spark)) == 2 + 2 + 6  # 150 = 2 * 64 + 2 * 8 + 6
+    assert store.newest(spark) == 149 and store.view(spark).count() == 1
 
 
 def test_arrival_time_trend_stream_equals_batch(spark, click_files, scratch, batch_clicks):
@@ -288,7 +300,7 @@ def test_offsets_out_of_order_count_once_without_engine_state(spark, scratch):
                             [(t, "u", 1), (t, "u", 9), (t, "u", 7), (t, "u", 5)])
     assert jobs.read_increment_totals(spark, f"{scratch}/store").first().click_count == 5
     assert not query.lastProgress or not query.lastProgress["stateOperators"]
-    ranges = jobs.offsets_store(f"{scratch}/store", "increments_day").view(spark).first().ranges
+    ranges = jobs.offsets_store(f"{scratch}/store", "ad_click_increments_day").view(spark).first().ranges
     assert [tuple(r) for r in ranges] == [(1, 1), (5, 7), (9, 9)]
 
 
