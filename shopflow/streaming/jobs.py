@@ -3,14 +3,12 @@
 Every job reads raw messages with the declared schema, parses them with the same column
 expressions as the batch jobs, drops replayed offsets, and writes through
 ``foreachBatch`` into a :class:`~shopflow.streaming.store.BatchStore`, whose per-batch
-commit makes a replayed batch a no-op (ingestion instead uses the engine's exactly-once
-file sink). Each query has its own checkpoint, so a restart resumes from its offsets.
+commit makes a replayed batch a no-op. Each query has its own checkpoint, so a restart resumes from its offsets.
 
 Counts live in the stores: each batch adds its increments, and totals are read back for the
 keys that it touched. Replayed offsets count once, by the offset ranges seen per topic
 partition, a few rows in all. So these streams hold no engine state, however long they run.
-Two differ: the watermarked totals are counted by the engine, whose watermark bounds their
-state, and ingestion keeps the engine's deduplication, one key per message.
+Only the watermarked totals are counted by the engine, whose watermark bounds their state.
 
 The final content of every store is independent of batch boundaries, restarts and
 replays, and equals the batch job of the same name over the same messages.
@@ -46,11 +44,6 @@ def valid_clicks(raw: DataFrame) -> DataFrame:
             .select(*CLICK_COLUMNS))
 
 
-def parse_click_stream(raw: DataFrame) -> DataFrame:
-    """Valid clicks of a raw message stream, each (partition, offset) once."""
-    return valid_clicks(raw).dropDuplicates(MESSAGE_KEY)
-
-
 def _start(df: DataFrame, name: str, checkpoint: str, handler: Callable[[DataFrame, int], None],
            trigger: Trigger | None, output_mode: str = "update") -> StreamingQuery:
     return (df.writeStream.queryName(name).outputMode(output_mode)
@@ -125,6 +118,11 @@ USER_AD_SCHEMA = _schema(("day", T.DateType()), ("ad_id", T.StringType()),
                          ("user_id", T.StringType()), ("click_count", T.LongType()))
 USERS_SCHEMA = _schema(("user_id", T.StringType()))
 ADS_JSON_SCHEMA = _schema(("day", T.DateType()), ("area", T.StringType()), ("ads", T.StringType()))
+_CLICK_TYPES = {"kafka_partition": T.IntegerType(), "kafka_offset": T.LongType(), "ts": T.TimestampType(),
+                "day": T.DateType(), "arrival_time": T.TimestampType()}
+CLICKS_SCHEMA = _schema(*((c, _CLICK_TYPES.get(c, T.StringType())) for c in CLICK_COLUMNS))
+REJECTS_SCHEMA = _schema(("kafka_partition", T.IntegerType()), ("kafka_offset", T.LongType()),
+                         ("value", T.StringType()), ("reason", T.StringType()))
 BUCKET_SCHEMA = _schema(("bucket_start", T.TimestampType()), ("click_count", T.LongType()))
 
 
@@ -306,10 +304,7 @@ def start_screening_stream(raw: DataFrame, store_root: str, checkpoint: str,
 
 
 def admitted_store(root: str) -> BatchStore:
-    fields = {"kafka_partition": T.IntegerType(), "kafka_offset": T.LongType(), "ts": T.TimestampType(),
-              "day": T.DateType(), "arrival_time": T.TimestampType()}
-    return BatchStore(f"{root}/screening_admitted", _schema(*((c, fields.get(c, T.StringType())) for c in CLICK_COLUMNS)),
-                      mode="set", partition_by=("day",))
+    return BatchStore(f"{root}/screening_admitted", CLICKS_SCHEMA, mode="log", partition_by=("day",))
 
 
 def read_admitted_clicks(spark: SparkSession, store_root: str) -> DataFrame:
@@ -448,26 +443,34 @@ def read_trend(spark: SparkSession, store_root: str, window_seconds: int = 60,
 
 # Ingestion of the click topic into a day-partitioned table -----------------------------
 
-def start_click_ingest(raw: DataFrame, clicks_path: str, rejects_path: str, checkpoint: str,
-                       trigger: Trigger | None = None) -> list[StreamingQuery]:
-    """Typed clicks to ``clicks_path`` partitioned by UTC day, and malformed messages with
-    their reason to ``rejects_path``, both through the engine's exactly-once file sink:
-    a restart resumes from the checkpoint without loss or duplicates, and readers see
-    only committed files."""
-    clicks = parse_click_stream(raw)
-    rejects = (raw.select(*MESSAGE_KEY, "value", click_reject_reason("value").alias("reason"),
-                          "arrival_time")
-               .where(F.col("reason").isNotNull()))
-    rejects = rejects.dropDuplicates(MESSAGE_KEY).select(*MESSAGE_KEY, "value", "reason")
-    queries = [
-        clicks.writeStream.queryName("click_ingest").format("parquet")
-        .option("path", clicks_path).option("checkpointLocation", f"{checkpoint}/clicks")
-        .partitionBy("day").trigger(**(trigger or DEFAULT_TRIGGER)).start(),
-        rejects.writeStream.queryName("click_rejects").format("parquet")
-        .option("path", rejects_path).option("checkpointLocation", f"{checkpoint}/rejects")
-        .trigger(**(trigger or DEFAULT_TRIGGER)).start(),
-    ]
-    return queries
+def ingest_stores(root: str) -> tuple[BatchStore, BatchStore]:
+    return (BatchStore(f"{root}/clicks", CLICKS_SCHEMA, mode="log", partition_by=("day",)),
+            BatchStore(f"{root}/click_rejects", REJECTS_SCHEMA, mode="log"))
+
+
+def start_click_ingest(raw: DataFrame, store_root: str, checkpoint: str,
+                       trigger: Trigger | None = None) -> StreamingQuery:
+    """Typed clicks into a table partitioned by UTC day, and malformed messages with their
+    reason into a quarantine. A batch writes about one file per day, and merging batches
+    joins these into larger ones; a restart neither loses nor repeats messages."""
+    (clicks, rejects), offsets = ingest_stores(store_root), offsets_store(store_root, "click_ingest")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = unseen_messages(batch, offsets, batch_id).persist()
+        apply_batch(clicks, valid_clicks(new), batch_id)
+        apply_batch(rejects, new.withColumn("reason", click_reject_reason("value")).where("reason is not null"), batch_id)
+        apply_batch(offsets, ranges_with(batch, offsets, batch_id), batch_id)
+        new.unpersist()
+
+    return _start(raw, "click_ingest", checkpoint, handle, trigger, "append")
+
+
+def read_ingested_clicks(spark: SparkSession, store_root: str) -> DataFrame:
+    return ingest_stores(store_root)[0].view(spark)
+
+
+def read_ingest_rejects(spark: SparkSession, store_root: str) -> DataFrame:
+    return ingest_stores(store_root)[1].view(spark)
 
 
 # Jobs over a data root: each runs its stream over the click log in the root until no
@@ -477,12 +480,10 @@ _AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 
 def _run(spark: SparkSession, root: str, job: str,
-         start: Callable[[DataFrame, str, str], StreamingQuery | list[StreamingQuery]]) -> str:
+         start: Callable[[DataFrame, str, str], StreamingQuery]) -> str:
     run = new_run_dir(spark, job)
     raw = stream_ad_click_log(spark, root, glob="ad_click_log.parquet")
-    started = start(raw, f"{run}/store", f"{run}/checkpoint")
-    for query in started if isinstance(started, list) else [started]:
-        query.awaitTermination()
+    start(raw, f"{run}/store", f"{run}/checkpoint").awaitTermination()
     return run
 
 
@@ -554,16 +555,12 @@ def ad_click_trend_by_arrival_stream_job(spark: SparkSession, root: str) -> Data
 def ingest_ad_click_log_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the click log under ``root``; returns the quarantined messages as written."""
     run = _run(spark, root, "ingest_ad_click_log_rejects",
-               lambda raw, store, ck: start_click_ingest(raw, f"{store}/clicks", f"{store}/rejects", ck,
-                                                         trigger=_AVAILABLE_NOW))
-    return spark.read.schema("kafka_partition int, kafka_offset long, value string, reason string").parquet(
-        f"{run}/store/rejects")
+               lambda raw, store, ck: start_click_ingest(raw, store, ck, trigger=_AVAILABLE_NOW))
+    return read_ingest_rejects(spark, f"{run}/store")
 
 
 def ingest_ad_click_log_job(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the click log under ``root``; returns the typed clicks table as written."""
     run = _run(spark, root, "ingest_ad_click_log",
-               lambda raw, store, ck: start_click_ingest(raw, f"{store}/clicks",
-                                                         f"{store}/rejects", ck,
-                                                         trigger=_AVAILABLE_NOW))
-    return spark.read.parquet(f"{run}/store/clicks").select(*CLICK_COLUMNS)
+               lambda raw, store, ck: start_click_ingest(raw, store, ck, trigger=_AVAILABLE_NOW))
+    return read_ingested_clicks(spark, f"{run}/store")

@@ -6,8 +6,8 @@ folder of its own, and a small marker file, written last, names the attempt that
 marked batch is skipped when it is replayed; readers never open an attempt without a marker.
 
 A store has a meaning that resolves its rows into a view: ``latest`` (the last value per
-key, an upsert), ``sum`` (counters: the sum of increments per key) or ``set`` (distinct
-members).
+key, an upsert), ``sum`` (counters: the sum of increments per key), ``set`` (distinct
+members) or ``log`` (all rows as they came).
 
 Batches are merged as digits carry: every ``fanout`` batches into one folder, every
 ``fanout`` of those into a larger one, and so on. So each row is rewritten about as often as
@@ -28,7 +28,7 @@ _FOLDER_SCHEMA = T.StructType([T.StructField("size", T.LongType()), T.StructFiel
                                T.StructField("attempt", T.StringType())])
 #: Markers in one folder, so that finding the newest lists few names.
 _MARKERS = 4096
-MODES = ("latest", "sum", "set")
+MODES = ("latest", "sum", "set", "log")
 
 
 class BatchStore:
@@ -159,8 +159,9 @@ class BatchStore:
         return spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(*folders)
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
-        if self.mode == "set":
-            return rows.select(*self.schema.fieldNames()).distinct()
+        if self.mode in ("set", "log"):
+            members = rows.select(*self.schema.fieldNames())
+            return members.distinct() if self.mode == "set" else members
         if self.mode == "sum":
             return rows.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
         last = F.max_by(F.struct(*self.values), F.col("first")).alias("_last")

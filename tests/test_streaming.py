@@ -51,9 +51,7 @@ def _run_in_two_sessions(spark, click_files, scratch, start, **kwargs):
     store, checkpoint = f"{scratch}/store", f"{scratch}/checkpoint"
     for step in range(2):
         raw = stream_ad_click_log(spark, live, max_files_per_trigger=1)
-        started = start(raw, store, checkpoint, trigger=AVAILABLE_NOW, **kwargs)
-        for query in started if isinstance(started, list) else [started]:
-            query.awaitTermination()
+        start(raw, store, checkpoint, trigger=AVAILABLE_NOW, **kwargs).awaitTermination()
         if step == 0:
             for p in paths[2:]:
                 shutil.copy(p, live)
@@ -119,14 +117,12 @@ def test_trend_stream_equals_batch(spark, click_files, scratch, batch_clicks):
 
 
 def test_click_ingest_equals_batch(spark, click_files, scratch, batch_clicks, batch_raw):
-    store = _run_in_two_sessions(
-        spark, click_files, scratch,
-        lambda raw, store, ck, trigger: jobs.start_click_ingest(
-            raw, f"{store}/clicks", f"{store}/rejects", ck, trigger=trigger))
-    written = spark.read.parquet(f"{store}/clicks").select(*ads.CLICK_COLUMNS)
-    assert_same_rows(written.collect(), batch_clicks.collect())
-    quarantined = spark.read.parquet(f"{store}/rejects")
-    assert_same_rows(quarantined.collect(), ads.click_line_rejects(batch_raw).collect())
+    store = _run_in_two_sessions(spark, click_files, scratch, jobs.start_click_ingest)
+    written = jobs.read_ingested_clicks(spark, store)
+    assert_same_rows(written.select(*ads.CLICK_COLUMNS).collect(), batch_clicks.collect())
+    assert_same_rows(jobs.read_ingest_rejects(spark, store).collect(), ads.click_line_rejects(batch_raw).collect())
+    files = [f for f in written.inputFiles() if "day=" in f]
+    assert len(files) == len({os.path.dirname(f) for f in files})  # one per batch and day
 
 
 def test_watermarked_totals_never_exceed_batch(spark, click_files, scratch, batch_clicks):
