@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import jaccard, mixing, packing, repeats, toxicity
-from shopflow.llm.queries import SCHEDULES
+from shopflow.llm import jaccard, mixing, packing, repeats, token_index, toxicity
+from shopflow.llm.queries import SCHEDULES, tokenizer_file
 from shopflow.llm.tables import stored
 
 
@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack_batches(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Assign every piece of every document to a batch of its length bucket."""
-    return packing.pack(docs, F.regexp_count("text", F.lit(mixing.WORD)) + 1)
+    return packing.pack(docs, token_index.token_count(F.col("text"), tokenizer_file()))
 
 
 STAGES = [

@@ -22,6 +22,10 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def curriculum_mix(spark: SparkSession, root: str) -> DataFrame:
     """What a curriculum mix takes of every document, in the order in which it is first read."""
     plan = mixing.plan_mix(table(spark, root, "documents"), SCHEDULES)
@@ -30,16 +34,15 @@ def curriculum_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def length_buckets(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's pieces with their bucket and batch, counting words and an end token."""
+    """Every document's pieces with their bucket and batch, counting tokens and an end token."""
     docs = table(spark, root, "documents")
-    return packing.pack(docs, F.regexp_count("text", F.lit(mixing.WORD)) + 1)
+    return packing.pack(docs, token_index.token_count(F.col("text"), tokenizer_file()))
 
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:
     """Write the corpus as token shards and report each document as read back from them."""
     path = f"{new_run_dir(spark, 'token-index')}/shards"
-    token_index.write_token_index(table(spark, root, "documents"), path,
-                                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    token_index.write_token_index(table(spark, root, "documents"), path, tokenizer_file(), end_id=2)
     return token_index.read_token_index(spark, path)
 
 

@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.words import sliced_words
@@ -165,6 +165,14 @@ def encode(texts: pa.Array, tokenizer_file: str, end_id: int) -> Iterator[tuple[
         yield i, j, ids, lengths
 
 
+def token_count(text: Column, tokenizer_file: str) -> Column:
+    """How many ids a text has, with its end id. A null text is as an empty one: 1."""
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.empty(0, dtype=np.int64), *(n for *_, n in encode(texts, tokenizer_file, end_id=0))]))
+    return count(text)
+
+
 def write_token_index(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
                       shard_tokens: int = 1 << 22) -> None:
     """Encode every text of ``docs`` (doc_id, text) and write the shards to a new ``path``, in

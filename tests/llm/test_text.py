@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopflow.llm import jaccard, mixing, packing, repeats, token_index, toxicity
+from shopflow.llm import jaccard, mixing, packing, queries, repeats, token_index, toxicity
 
 SCHEMA = "doc_id long, text string, source string, place int, size string, key string"
 
@@ -144,6 +144,17 @@ def test_pack_keeps_every_token(docs, rows, nothing):
     assert packing.pack(nothing, length).count() == 0
 
 
+def test_length_buckets_count_tokens(spark, docs, rows, scratch):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file())
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = Counter()
+    for piece in queries.length_buckets(spark, scratch).collect():
+        assert piece.start == 0
+        found[piece.doc_id, piece.length] += 1
+    assert found == Counter((r[0], len(tokenizer.encode(r[1] or "", add_special_tokens=False).ids) + 1) for r in rows)
+
+
 def test_token_index_round_trip(spark, docs, rows, nothing, scratch):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
