@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm import jaccard, mixing, packing, repeats, token_index, toxicity
 from shopflow.llm.queries import SCHEDULES, tokenizer_file
-from shopflow.llm.tables import stored
+from shopflow.llm.tables import sorted_place, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Assign every piece of every document to a batch of its length bucket."""
-    return packing.pack(docs, token_index.token_count(F.col("text"), tokenizer_file()))
+    """Assign every piece of every document to a batch of its length bucket, in training order."""
+    return packing.pack(docs, token_index.token_count(F.col("text"), tokenizer_file()), order=sorted_place(docs))
 
 
 STAGES = [

@@ -47,7 +47,7 @@ def bucket_lengths(counts: dict[int, int], buckets: int) -> list[int]:
 
 
 def pack(docs: DataFrame, length: Column, max_length: int = 2048, buckets: int = 16,
-         batch_tokens: int = 65_536) -> DataFrame:
+         batch_tokens: int = 65_536, order: Column | None = None) -> DataFrame:
     """One row per piece: doc_id, start and length (tokens of the document), bucket_length (the
     piece's padded length) and batch (a number within its bucket).
 
@@ -55,27 +55,42 @@ def pack(docs: DataFrame, length: Column, max_length: int = 2048, buckets: int =
     also an empty document has. Every row is packed, equal rows and null ids included; other
     columns are ignored. All batches of a bucket but the last are full. No documents give no
     rows.
+
+    With ``order``, a bucket's batches follow it, and a column more, place, rises with it over all
+    pieces: read in the order of their least places, batches of all buckets keep to it. Without
+    it, every batch draws from all documents.
     """
     tokens = F.greatest(F.coalesce(length, F.lit(1)), F.lit(1)).cast("long")
-    pieces = (docs.select("doc_id", tokens.alias("tokens"))
-              .select("doc_id", "tokens",
+    placed = [] if order is None else ["order"]
+    pieces = (docs.select("doc_id", tokens.alias("tokens"), *(order.alias(c) for c in placed))
+              .select("doc_id", "tokens", *placed,
                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(max_length).cast("long"))).alias("start"))
-              .select("doc_id", "start", F.least(F.lit(max_length), F.col("tokens") - F.col("start")).cast("int").alias("length")))
+              .select("doc_id", "start", F.least(F.lit(max_length), F.col("tokens") - F.col("start")).cast("int").alias("length"), *placed))
     pieces = stored(pieces, "packing-pieces")
     # At most max_length rows.
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     bounds = F.array(*map(F.lit, bucket_lengths(counts, buckets))).cast("array<int>")
     # Numbers within a bucket: a window numbers each of many small shards, and the shards'
     # sizes say where each begins. Rows get their shard by number, so equal rows spread.
-    dealt = (pieces.withColumn("row", F.monotonically_increasing_id())
-             .withColumn("bucket_length", F.array_min(F.filter(bounds, lambda b: b >= F.col("length"))))
-             .withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(_SHARDS)).cast("int")))
+    row = F.monotonically_increasing_id()
+    if order is None:
+        dealt, shard = pieces.withColumn("row", row), F.pmod(F.xxhash64("row"), F.lit(_SHARDS))
+    else:
+        # Shards are the sorted partitions, which the upper bits of a row's number name. They are
+        # stored, since each sort may draw their bounds elsewhere.
+        key = ["order", "start", "row"]
+        dealt = stored(pieces.withColumn("row", row).repartitionByRange(*key).sortWithinPartitions(*key)
+                       .select("doc_id", "start", "length", row.alias("row")), "packing-order")
+        shard = F.shiftright("row", 33)
+    dealt = (dealt.withColumn("bucket_length", F.array_min(F.filter(bounds, lambda b: b >= F.col("length"))))
+             .withColumn("shard", shard.cast("int")))
     before = Window.partitionBy("bucket_length").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     begins = (dealt.groupBy("bucket_length", "shard").count()
               .select("bucket_length", "shard", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("begins")))
     within = F.row_number().over(Window.partitionBy("bucket_length", "shard").orderBy("row")) - 1
-    # begins has at most buckets x _SHARDS rows.
+    # begins has at most buckets x shards rows.
     return (dealt.withColumn("within", within).join(F.broadcast(begins), ["bucket_length", "shard"])
             .withColumn("per_batch", F.greatest(F.lit(batch_tokens) / F.col("bucket_length"), F.lit(1)).cast("long"))
             .select("doc_id", "start", "length", "bucket_length",
-                    F.floor((F.col("begins") + F.col("within")) / F.col("per_batch")).alias("batch")))
+                    F.floor((F.col("begins") + F.col("within")) / F.col("per_batch")).alias("batch"),
+                    *([] if order is None else [F.col("row").alias("place")])))

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow.llm import jaccard, mixing, packing, queries, repeats, token_index, toxicity
+from shopflow.llm.tables import sorted_place
 
 SCHEMA = "doc_id long, text string, source string, place int, size string, key string"
 
@@ -144,6 +145,19 @@ def test_pack_keeps_every_token(docs, rows, nothing):
     assert packing.pack(nothing, length).count() == 0
 
 
+def test_pack_keeps_the_order(spark, scratch):
+    """Later files are larger, so that they are read first."""
+    (spark.range(600).repartitionByRange(5, F.sqrt("id")).sortWithinPartitions("id")
+     .selectExpr("id as doc_id", "repeat('x', int(id)) as text").write.parquet(f"{scratch}/sorted"))
+    docs = spark.read.parquet(f"{scratch}/sorted")
+    pieces = packing.pack(docs, F.col("doc_id") % 7 * 9, max_length=40, buckets=3, batch_tokens=200, order=sorted_place(docs)).collect()
+    pieces.sort(key=lambda p: p.place)
+    assert [(p.doc_id, p.start) for p in pieces] == [(i, s) for i in range(600) for s in range(0, max(i % 7 * 9, 1), 40)]
+    for bucket in {p.bucket_length for p in pieces}:
+        batches = [p.batch for p in pieces if p.bucket_length == bucket]
+        assert batches == [i // (200 // bucket) for i in range(len(batches))]
+
+
 def test_length_buckets_count_tokens(spark, docs, rows, scratch):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(queries.tokenizer_file())
