@@ -126,9 +126,7 @@ class WaveletMatrix:
 def _tokenizer(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+    return Tokenizer.from_file(path), {}
 
 
 def encode(texts: pa.Array, tokenizer_file: str, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

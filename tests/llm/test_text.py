@@ -173,6 +173,9 @@ def test_token_index_round_trip(spark, docs, rows, nothing, scratch):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
+    # Made-up texts that hold markers of the vocabulary.
+    marked = [(910, "a <|endoftext|> b", "s1", 1, "", ""), (911, "a<|endoftext|><|startoftext|>B <|END|>", "s1", 1, "", "")]
+    rows, docs = rows + marked, docs.union(spark.createDataFrame(marked, SCHEMA))
     token_index.write_token_index(docs, f"{scratch}/index", file, end_id=2, shard_tokens=500)
     found = token_index.read_token_index(spark, f"{scratch}/index").orderBy("start").collect()
     expected = Counter()
