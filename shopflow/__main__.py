@@ -18,11 +18,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.plans import actions, ads, audience, categories, dimensions, pageflow, products
+from shopflow.plans import actions, ads, attribution, audience, categories, dimensions, pageflow, products, searches
 from shopflow.session import build_session
 from shopflow.streaming import jobs as stream_jobs
 
-JOB_MODULES = (actions, categories, pageflow, ads, audience, dimensions, products, stream_jobs)
+JOB_MODULES = (actions, categories, pageflow, searches, ads, attribution, audience, dimensions, products, stream_jobs)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shopflow.operators import session_transitions
-from shopflow.operators.sessions import DEFAULT_ROWS_PER_CHUNK
+from shopflow.operators.chunks import DEFAULT_ROWS_PER_CHUNK
 from shopflow.plans.actions import select_actions
 from shopflow.sources import read_user_visit_action
 

@@ -23,5 +23,45 @@ def area_top_products(actions: DataFrame, cities: DataFrame, products: DataFrame
             .select("area", "product_id", "product_name", "click_count", F.col("rank").cast("int")))
 
 
+def product_pair_counts(actions: DataFrame, block: int = 256) -> DataFrame:
+    """(a, b, session_count) for every two products a < b clicked in one session: the number of
+    sessions that hold both. Actions without a session id are left out.
+
+    A session's distinct products are gathered, at most the catalogue. A session with more than
+    ``block`` products, such as a crawler's, is cut into blocks, and every two blocks meet in a row
+    of their own, so its pairs are spread over all tasks. Pairs are counted within a task before
+    they are shuffled.
+    """
+    clicks = (select_actions(actions, ["session_id", "click_product_id"], distinct=False)
+              .where(F.col("click_product_id").isNotNull() & (F.col("click_product_id") != -1) & F.col("session_id").isNotNull()))
+    sessions = (clicks.groupBy("session_id").agg(F.array_sort(F.collect_set("click_product_id")).alias("products"))
+                .select("session_id", "products", F.size("products").alias("n")))
+    small = sessions.where(F.col("n").between(2, block)).select(F.col("products").alias("left"), F.col("products").alias("right"))
+    cut = F.transform(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / block).cast("int")),
+                      lambda i: F.slice("products", i * block + 1, F.lit(block)))
+    large = (sessions.where(F.col("n") > block).select("session_id", cut.alias("blocks"))
+             .select("session_id", "blocks", F.posexplode("blocks").alias("i", "left"))
+             .select("session_id", "i", "left", F.posexplode(F.slice("blocks", F.col("i") + 1, F.size("blocks"))).alias("j", "right"))
+             .repartition("session_id", "i", "j").select("left", "right"))
+    return (small.union(large).select(F.explode("left").alias("a"), "right")
+            .select("a", F.explode("right").alias("b")).where("a < b")
+            .groupBy("a", "b").agg(F.count("*").alias("session_count")))
+
+
+def related_products(actions: DataFrame, n: int = 10) -> DataFrame:
+    """For each product, the ``n`` others that share most sessions with it, ties by product id.
+    A product never clicked alongside another gives no row."""
+    pairs = product_pair_counts(actions)
+    both = F.explode(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("related_product_id")),
+                             F.struct(F.col("b").alias("product_id"), F.col("a").alias("related_product_id"))))
+    ranked = top_n_per_group(pairs.select(both.alias("pair"), "session_count").select("pair.*", "session_count"),
+                             ["product_id"], [F.desc("session_count"), F.asc("related_product_id")], n)
+    return ranked.select("product_id", "related_product_id", "session_count", F.col("rank").cast("int"))
+
+
+def related_products_job(spark: SparkSession, root: str) -> DataFrame:
+    return related_products(read_user_visit_action(spark, root))
+
+
 def area_top_products_job(spark: SparkSession, root: str) -> DataFrame:
     return area_top_products(read_user_visit_action(spark, root), read_city_info(spark, root), read_product_info(spark, root))
