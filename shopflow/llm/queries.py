@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import jaccard, lattice, mixing, packing, repeats, token_index, topk, toxicity
+from shopflow.llm import fitting, jaccard, lattice, mixing, packing, repeats, search, token_index, topk, toxicity
 from shopflow.llm.url_templates import Rule, judge_urls
 from shopflow.session import new_run_dir
 
@@ -82,3 +82,14 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Every page's URL with the rule or path template that allows or blocks it."""
     return judge_urls(table(spark, root, "pages"), URL_RULES)
+
+
+def lexical_search(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their terms."""
+    return search.search(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in sequences of 1,024 tokens, as few as possible."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return fitting.pack_sequences(table(spark, root, "documents"), file, end_id=2)

@@ -10,23 +10,18 @@ commits the files, on any storage, also when tasks are repeated.
 
 from __future__ import annotations
 
-import os
 import zlib
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.words import sliced_words
+from shopflow.llm.encoding import text_encoder
 
 #: Bits between two running counts of ones.
 _STEP = 512
-#: Encoded words that a worker keeps for later texts.
-_KNOWN_WORDS = 1_000_000
 
 _SHARD = "shard long, doc_ids array<long>, lengths array<long>, index binary"
 _DOCUMENT = "shard long, doc_id long, within long, n_tokens long, ids_crc32 long"
@@ -122,45 +117,10 @@ class WaveletMatrix:
         return ids
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-    return Tokenizer.from_file(path), {}
-
-
 def encode(texts: pa.Array, tokenizer_file: str, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Slices of the texts as (first, last + 1, ids, ids per text), each text with its end id.
-
-    For tokenizers that never join text across ASCII white space and drop it, so that a text's
-    ids are those of its words in order: each distinct word is encoded once.
-    """
-    tokenizer, known = _tokenizer(tokenizer_file)
-    for i, j, words in sliced_words(texts, slice_bytes=1 << 22):
-        hashes, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
-        hashes = hashes.tolist()
-        if len(known) > _KNOWN_WORDS:
-            known.clear()
-        new = [n for n, h in enumerate(hashes) if h not in known]
-        data, at = words.data.tobytes(), first[new]
-        spans = zip(words.start[at].tolist(), words.end[at].tolist())
-        encoded = tokenizer.encode_batch_fast([data[a:b].decode("utf-8", "replace") for a, b in spans],
-                                              add_special_tokens=False)
-        for n, e in zip(new, encoded):
-            known[hashes[n]] = array("I", e.ids).tobytes()
-        parts = [known[h] for h in hashes]
-        flat = np.frombuffer(b"".join(parts), dtype=np.uint32)
-        size = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // 4
-        begin = np.cumsum(size) - size
-        length = size[inverse]
-        upto = np.concatenate([[0], np.cumsum(length)])
-        lengths = np.diff(upto[words.offset]) + 1
-        ends = np.cumsum(lengths) - 1
-        ids = np.full(int(lengths.sum()), end_id, dtype=np.uint32)
-        inner = np.ones(len(ids), dtype=bool)
-        inner[ends] = False
-        ids[inner] = flat[np.repeat(begin[inverse] - upto[:-1], length) + np.arange(upto[-1])]
-        yield i, j, ids, lengths
+    """Runs of the texts as (first, last + 1, ids, ids per text), each text with its end id, for
+    tokenizers that drop white space and lower-case letters."""
+    return text_encoder(tokenizer_file, spaces=False).encode(texts, end_id)
 
 
 def token_count(text: Column, tokenizer_file: str) -> Column:
