@@ -26,7 +26,7 @@ _KIND = np.array([_SPACE if c in " \t\n\v\f\r" else _OTHER if b > 126 or b < 33
                   _LETTER if c.isalpha() else _DIGIT if c.isdigit() else _MARK for b, c in enumerate(map(chr, range(256)))], dtype=np.uint8)
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 #: Entries of the table of known pieces, and ids that they may have in all.
-_BITS, _MOST_IDS = 20, 1 << 23
+_BITS, _MOST_IDS = 21, 1 << 23
 #: Bytes of text at a time: few enough to stay in a processor's cache.
 _SLICE_BYTES = 1 << 18
 

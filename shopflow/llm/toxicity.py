@@ -20,12 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.words import sliced_words
+from shopflow.llm.words import TERMS, Words, text_slices
 
-#: Words here are runs of ASCII letters and digits and of all other characters beyond ASCII.
-_BREAKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-_FOLD = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
-_TOKENS = {"breaks": _BREAKS, "fold": _FOLD}
 #: Evidence is kept within these bounds; the lower one is that of a text without segments.
 _LEAST, _MOST = -20.0, 60.0
 
@@ -44,17 +40,20 @@ def maximal_segments(before: list[float], after: list[float]) -> list[tuple[int,
     """All maximal-scoring segments as (first item, last item, score), for positive items with
     the running total before and after each; negative scores lie between items."""
     found: list[tuple[int, int, float, float]] = []
+    # Segments that later ones may still take in. Each begins lower than the next: one that begins
+    # no lower than a later one can't be the nearest that begins lower than anything after it.
+    open_: list[int] = []
     for k, (low, high) in enumerate(zip(before, after)):
         first = k
         while True:
-            j = len(found) - 1
-            # Segments that begin no lower can't take this one in.
-            while j >= 0 and found[j][2] >= low:
-                j -= 1
-            if j < 0 or found[j][3] >= high:
+            while open_ and found[open_[-1]][2] >= low:
+                open_.pop()
+            if not open_ or found[open_[-1]][3] >= high:
                 break
+            j = open_.pop()
             first, low = found[j][0], found[j][2]
             del found[j:]
+        open_.append(len(found))
         found.append((first, k, low, high))
     return [(a, b, high - low) for a, b, low, high in found]
 
@@ -64,21 +63,30 @@ def _evidence(texts: pa.Array, model: ToxicityModel) -> Iterator[tuple[float, li
     if not len(model.words):
         yield from ((_LEAST, []) for _ in range(len(texts)))
         return
-    for _, _, words in sliced_words(texts, **_TOKENS):
+    held, length = [], 0  # of a long text that comes in several slices
+    for i, j, done, data, bounds in text_slices(texts, breaks=TERMS["breaks"]):
+        words = Words(data, bounds, **TERMS)
         at = np.minimum(np.searchsorted(model.words, words.hash), len(model.words) - 1)
-        telling = np.flatnonzero(model.words[at] == words.hash)
+        telling, offset = np.flatnonzero(model.words[at] == words.hash), words.offset
         score = model.scores[at[telling]]
+        if j == i + 1:
+            held.append((length + telling, score))
+            length += len(words)
+            if not done:
+                continue
+            telling, score = (np.concatenate(part) for part in zip(*held))
+            offset, held, length = np.array([0, length]), [], 0
         total = np.cumsum(score) + model.background * (telling - np.arange(len(telling)))
-        bounds = np.searchsorted(telling, words.offset)
+        bounds = np.searchsorted(telling, offset)
         for text, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
             if a == b:
                 yield _LEAST, []
                 continue
-            n = int(words.offset[text + 1] - words.offset[text])
+            n = int(offset[text + 1] - offset[text])
             segments = maximal_segments((total[a:b] - score[a:b]).tolist(), total[a:b].tolist())
             most = max(s for _, _, s in segments)
             value = model.rate * most + math.log(sum(math.exp(model.rate * (s - most)) for _, _, s in segments)) - math.log(n)
-            start = int(words.offset[text])
+            start = int(offset[text])
             yield min(max(value, _LEAST), _MOST), [
                 {"first": int(telling[a + i]) - start, "last": int(telling[a + j]) - start, "score": s}
                 for i, j, s in segments if model.chance * n * math.exp(-model.rate * s) < 0.05]
@@ -88,10 +96,18 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
     """In how many toxic and clean texts each word occurs; a text counts a word once."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, j, words in sliced_words(batch.column(0), slice_bytes=1 << 22, **_TOKENS):
-                text = np.repeat(np.arange(j - i), np.diff(words.offset))
-                order = np.lexsort((text, words.hash))
-                word, text = words.hash[order], text[order]
+            held = []  # of a long text that comes in several slices
+            for i, j, done, data, bounds in text_slices(batch.column(0), breaks=TERMS["breaks"]):
+                words = Words(data, bounds, **TERMS)
+                word, text = words.hash, np.repeat(np.arange(j - i), np.diff(words.offset))
+                if j == i + 1:
+                    held.append(np.unique(word))
+                    if not done:
+                        continue
+                    word, held = np.concatenate(held), []
+                    text = np.zeros(len(word), dtype=np.int64)
+                order = np.lexsort((text, word))
+                word, text = word[order], text[order]
                 new = np.ones(len(word), dtype=bool)
                 new[1:] = (word[1:] != word[:-1]) | (text[1:] != text[:-1])
                 toxic = batch.column(1).slice(i, j - i).to_numpy(zero_copy_only=False)[text[new]]
@@ -129,13 +145,13 @@ def _logistic(x: np.ndarray, ones: np.ndarray, zeros: np.ndarray) -> tuple[float
     return float(weights[0]), max(float(weights[1]), 0.0)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000, max_words: int = 20_000,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000,
                  least_z: float = 4.5) -> ToxicityModel:
     """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) marks.
 
-    Of the labels, the ``max_labelled`` with the least hashes of doc_id are used; of the words
-    that toxic texts hold more often by at least ``least_z`` standard errors, the ``max_words`` clearest.
-    Both bounds keep what is broadcast small. Null ids and labels are left out. Without labels of
+    Of the labels, the ``max_labelled`` with the least hashes of doc_id are used; their
+    number bounds the words that toxic texts hold more often by at least ``least_z`` standard errors,
+    which are sent to every task. Null ids and labels are left out. Without labels of
     both kinds the model finds nothing and scores every text alike.
     """
     sample = (labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -157,7 +173,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000,
         F.col("clean") / (both - prior))).otherwise(0.0))
     rows = (counts.where((F.col("toxic") > 1) & (F.col("toxic") > prior))
             .select("word", "toxic", "clean", odds.alias("odds"), F.sqrt(F.greatest(2 * ratio, F.lit(0.0))).alias("z"))
-            .where(F.col("z") >= least_z).orderBy(F.desc("z"), "word").limit(max_words).collect())
+            .where(F.col("z") >= least_z).collect())
     counts.unpersist()
     rows.sort(key=lambda r: r.word % (1 << 64))
     words = np.array([r.word % (1 << 64) for r in rows], dtype=np.uint64)
