@@ -18,11 +18,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.plans import actions, ads, attribution, audience, categories, dimensions, pageflow, products, searches
+from shopflow.plans import (
+    actions, ads, attribution, audience, categories, click_times, conversion, dimensions, pageflow, products, searches, spans, visits)
 from shopflow.session import build_session
-from shopflow.streaming import jobs as stream_jobs
+from shopflow.streaming import followups, jobs as stream_jobs
 
-JOB_MODULES = (actions, categories, pageflow, searches, ads, attribution, audience, dimensions, products, stream_jobs)
+JOB_MODULES = (actions, categories, pageflow, conversion, searches, visits, ads, attribution, click_times, audience, spans, dimensions,
+               products, stream_jobs, followups)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -86,6 +86,16 @@ def consecutive_active_days(activity: DataFrame) -> DataFrame:
             .select("user_id", "day", "next_day"))
 
 
+def longest_active_streaks(activity: DataFrame) -> DataFrame:
+    """Each user's longest run of consecutive active days, the earliest of equally long ones."""
+    # Within a run, days and their numbers rise together.
+    run = F.date_sub("day", F.row_number().over(Window.partitionBy("user_id").orderBy("day")))
+    runs = (distinct_user_days(activity).withColumn("run", run).groupBy("user_id", "run")
+            .agg(F.count("*").cast("int").alias("streak_days"), F.min("day").alias("first_day"), F.max("day").alias("last_day")))
+    ranked = top_n_per_group(runs, ["user_id"], [F.desc("streak_days"), F.asc("first_day")], 1)
+    return ranked.select("user_id", "streak_days", "first_day", "last_day")
+
+
 def user_retention_cohorts(activity: DataFrame) -> DataFrame:
     """For each first day of activity and number of days later, how many of the users who
     began on that day are active again, and their share of all who began. One shuffle by
@@ -178,3 +188,7 @@ def active_user_age_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def user_retention_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
     return user_retention_cohorts(read_user_activity(spark, root))
+
+
+def longest_active_streaks_job(spark: SparkSession, root: str) -> DataFrame:
+    return longest_active_streaks(read_user_activity(spark, root))

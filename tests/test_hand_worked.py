@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shopflow import schemas
-from shopflow.plans import attribution, products, searches
+from shopflow.plans import attribution, audience, click_times, products, searches
 
 _ACTION = {f.name: None for f in schemas.USER_VISIT_ACTION} | {
     "user_id": 1, "session_id": "s", "page_id": 1, "click_category_id": -1, "click_product_id": -1, "city_id": 1}
@@ -57,3 +57,22 @@ def test_searches_are_followed_by_the_very_next_action_only(spark):
         {"at": "10:00:08", "search_keyword": "  "})
     got = {tuple(r) for r in searches.search_keyword_report(log).collect()}
     assert got == {("éclair", 2, 2, 1, 0.5), ("tea", 1, 1, 0, 0.0)}
+
+
+def test_the_earliest_of_the_longest_streaks(spark):
+    days = {"a": ["2025-02-27", "2025-02-28", "2025-03-01", "2025-03-05"], "b": ["2025-12-31", "2026-01-01", "2026-01-03", "2026-01-04", "2026-01-04"],
+            "c": ["2025-03-09", "2025-02-30"], "d": ["nonsense"]}
+    rows = spark.createDataFrame([(day, user, 30) for user, all_ in days.items() for day in all_], "day string, user_id string, age int")
+    got = {(r.user_id, r.streak_days, str(r.first_day), str(r.last_day)) for r in audience.longest_active_streaks(rows).collect()}
+    assert got == {("a", 3, "2025-02-27", "2025-03-01"), ("b", 2, "2025-12-31", "2026-01-01"), ("c", 1, "2025-03-09", "2025-03-09")}
+
+
+def test_bursts_stand_out_from_the_day_before(spark):
+    hour = 3_600_000
+    start = 483_564 * hour  # 2025-03-01 12:00:00 UTC
+    quiet = [f"{start - i * hour} n c 1 steady" for i in range(1, 14) for _ in range(4)]
+    steady = [f"{start} n c 1 steady"] * 19 + [f"{start + hour} n c 1 steady"] * 20
+    new = [f"{start} n c 1 new"] * 10 + [f"{start + hour} n c 1 new"] * 9
+    got = {(r.ad_id, str(r.hour), r.click_count, r.baseline) for r in click_times.ad_click_bursts(click_log(spark, *quiet, *steady, *new)).collect()}
+    # In 13 of 24 hours the steady ad had 4 clicks, so 19 are too few and 20 are a burst.
+    assert got == {("new", "2025-03-01 12:00:00", 10, 0.0), ("steady", "2025-03-01 13:00:00", 20, 4.0)}
