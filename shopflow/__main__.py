@@ -19,11 +19,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.plans import (
-    actions, ads, attribution, audience, categories, click_times, conversion, dimensions, pageflow, products, searches, spans, visits)
+    actions, ads, attribution, audience, categories, click_times, conversion, dimensions, pageflow, products, searches, sequences, spans,
+    visits)
 from shopflow.session import build_session
 from shopflow.streaming import followups, jobs as stream_jobs
 
-JOB_MODULES = (actions, categories, pageflow, conversion, searches, visits, ads, attribution, click_times, audience, spans, dimensions,
+JOB_MODULES = (actions, categories, pageflow, sequences, conversion, searches, visits, ads, attribution, click_times, audience, spans, dimensions,
                products, stream_jobs, followups)
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopflow.plans import audience, click_times, conversion, spans
+from shopflow.plans import audience, click_times, conversion, sequences, spans
 from shopflow.plans.ads import parse_clicks
 from shopflow.sources import read_ad_click_log, read_user_activity
 from tests.test_hand_worked import action_log
@@ -110,3 +110,36 @@ def test_page_impact_by_hand(spark):
     assert found == {1: pytest.approx((2, 0.25, 0.5)), 2: pytest.approx((2, 0.5, 1.0))}
     unpaid = conversion.page_conversion_impact(action_log(spark, *rows[3:])).collect()
     assert [(r.page_id, r.visits, r.pay_chance, r.removal_effect) for r in sorted(unpaid)] == [(1, 1, 0.0, None), (2, 1, 0.0, None)]
+
+
+def plain_sequences(walks: list[list[int]], least: int) -> dict[tuple, int]:
+    """All sequences of two or more pages that ``least`` walks hold, grown page by page."""
+    found = {}
+
+    def grow(pages: tuple, rests: list[list[int]]) -> None:
+        if len(rests) < least:
+            return
+        if len(pages) > 1:
+            found[pages] = len(rests)
+        for page in {p for rest in rests for p in rest}:
+            grow((*pages, page), [rest[rest.index(page) + 1:] for rest in rests if page in rest])
+    grow((), walks)
+    return found
+
+
+@pytest.mark.parametrize("rows_per_chunk", [25, 1_000_000])
+def test_frequent_sequences_match_plain_growth(spark, rows_per_chunk):
+    rng, walks = random.Random(8), []
+    for _ in range(39):
+        walks.append(rng.choices(range(6), weights=[5, 4, 3, 1, 1, 1], k=rng.randint(3, 13)))
+    walks.append(rng.choices(range(6), k=150))  # a crawler
+    rows = [{"session_id": f"s{s}", "page_id": p, "at": f"10:{i // 120:02d}:{i // 2 % 60:02d}"} for s, walk in enumerate(walks) for i, p in enumerate(walk)]
+    log = action_log(spark, *rows, {"session_id": None, "at": "10:00:00"})
+    found = sequences.frequent_page_sequences(log.union(log.limit(20)), 0.2, 3, rows_per_chunk).collect()
+    expected = plain_sequences(walks, 8)
+    assert len(found) == len(expected) and max(map(len, expected)) > 3
+    assert {tuple(r.pages): (r.session_count, r.support) for r in found} == {k: (n, n / 40) for k, n in expected.items()}
+
+
+def test_no_sequences_without_sessions(spark):
+    assert sequences.frequent_page_sequences(action_log(spark, {"at": "10:00:00", "session_id": None})).count() == 0
