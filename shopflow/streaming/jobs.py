@@ -70,41 +70,48 @@ def touched_days(batch: DataFrame, most: int = 400) -> Column | None:
 
 # Offsets seen --------------------------------------------------------------------------
 
+#: Offsets in a row of one topic partition that are kept and worked on together.
+OFFSETS_PER_BLOCK = 1_000_000
 OFFSETS_SCHEMA = T.StructType([
-    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_partition", T.IntegerType()), T.StructField("block", T.LongType()),
     T.StructField("ranges", T.ArrayType(T.StructType([
         T.StructField("first", T.LongType()), T.StructField("last", T.LongType())])))])
+BLOCK_KEY = ("kafka_partition", "block")
 
 
 def offsets_store(root: str, name: str) -> BatchStore:
-    return BatchStore(f"{root}/{name}_offsets", OFFSETS_SCHEMA, ("kafka_partition",), "latest")
+    return BatchStore(f"{root}/{name}_offsets", OFFSETS_SCHEMA, BLOCK_KEY, "latest")
+
+
+def _with_block(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("block", F.floor(F.col("kafka_offset") / OFFSETS_PER_BLOCK))
 
 
 def _seen_ranges(store: BatchStore, spark: SparkSession, batch_id: int) -> DataFrame:
-    return (store.view(spark, before_batch=batch_id).select("kafka_partition", F.explode("ranges").alias("seen"))
-            .select("kafka_partition", "seen.first", "seen.last"))
+    return (store.view(spark, before_batch=batch_id).select(*BLOCK_KEY, F.explode("ranges").alias("seen"))
+            .select(*BLOCK_KEY, "seen.first", "seen.last"))
 
 
 def unseen_messages(batch: DataFrame, store: BatchStore, batch_id: int) -> DataFrame:
     """The messages of a batch that no earlier batch held, each once, however late."""
-    seen = _seen_ranges(store, batch.sparkSession, batch_id).withColumnRenamed("kafka_partition", "seen_partition")
-    return (batch.dropDuplicates(MESSAGE_KEY)
-            .join(seen, (F.col("kafka_partition") == F.col("seen_partition"))
-                  & F.col("kafka_offset").between(F.col("first"), F.col("last")), "left_anti"))
+    new, seen = _with_block(batch.dropDuplicates(MESSAGE_KEY)).alias("new"), _seen_ranges(store, batch.sparkSession, batch_id).alias("seen")
+    same = [F.col(f"new.{c}") == F.col(f"seen.{c}") for c in BLOCK_KEY]
+    return new.join(seen, same[0] & same[1] & F.col("kafka_offset").between(F.col("first"), F.col("last")), "left_anti").drop("block")
 
 
 def ranges_with(batch: DataFrame, store: BatchStore, batch_id: int) -> DataFrame:
-    """All offset ranges seen after a batch, joined where they touch. Malformed messages
-    count too, so that a partition read without gaps is one range."""
+    """The offset ranges seen after a batch, joined where they touch, of the blocks that it
+    touches. Malformed messages count too, so that a block read without gaps is one range. No
+    task sorts more than a block of offsets."""
     offset = F.col("kafka_offset")
-    ranges = (batch.select("kafka_partition", offset.alias("first"), offset.alias("last")).distinct()
-              .union(_seen_ranges(store, batch.sparkSession, batch_id)))
-    by_first = Window.partitionBy("kafka_partition").orderBy("first", "last")
+    new = _with_block(batch).select(*BLOCK_KEY, offset.alias("first"), offset.alias("last")).distinct()
+    ranges = new.union(restrict_to(_seen_ranges(store, batch.sparkSession, batch_id), new, [*BLOCK_KEY]))
+    by_first = Window.partitionBy(*BLOCK_KEY).orderBy("first", "last")
     reached = F.max("last").over(by_first.rowsBetween(Window.unboundedPreceding, -1))
     gap = F.coalesce((F.col("first") > reached + 1).cast("int"), F.lit(1))
     return (ranges.withColumn("gap", gap).withColumn("run", F.sum("gap").over(by_first))
-            .groupBy("kafka_partition", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-            .groupBy("kafka_partition").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("ranges")))
+            .groupBy(*BLOCK_KEY, "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .groupBy(*BLOCK_KEY).agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("ranges")))
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
