@@ -2,8 +2,8 @@
 
 Every job reads raw messages with the declared schema, parses them with the same column
 expressions as the batch jobs, drops replayed offsets, and writes through
-``foreachBatch`` into a :class:`~shopflow.streaming.store.BatchStore`, whose per-batch
-commit makes a replayed batch a no-op. Each query has its own checkpoint, so a restart resumes from its offsets.
+``foreachBatch`` into a :class:`~shopflow.streaming.store.BatchStore`, where a replayed
+batch overwrites itself. Each query has its own checkpoint, so a restart resumes from its offsets.
 
 Counts live in the stores: each batch adds its increments, and totals are read back for the
 keys that it touched. Replayed offsets count once, by the offset ranges seen per topic
@@ -54,11 +54,8 @@ def _start(df: DataFrame, name: str, checkpoint: str, handler: Callable[[DataFra
 
 
 def apply_batch(store: BatchStore, df: DataFrame, batch_id: int) -> None:
-    """Apply one batch to ``store``. A replayed batch is already in the store, but still runs: the engine commits its own
-    state only for batches that were read to the end."""
-    query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    if not store.write(df, batch_id, query):
-        df.write.format("noop").mode("overwrite").save()
+    """Apply one batch of the running query to ``store``."""
+    store.write(df, batch_id, df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
 
 
 def touched_days(batch: DataFrame, most: int = 400) -> Column | None:

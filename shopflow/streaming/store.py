@@ -1,188 +1,117 @@
-"""Durable stores written from ``foreachBatch``, applied exactly once per batch id.
-
-A micro-batch can run twice with the same id: after a failure between writing its output
-and committing its offsets, the engine replays it on restart. So each attempt writes to a
-folder of its own, and a small marker file, written last, names the attempt that counts. A
-marked batch is skipped when it is replayed; readers never open an attempt without a marker.
-
-A store has a meaning that resolves its rows into a view: ``latest`` (the last value per
-key, an upsert), ``sum`` (counters: the sum of increments per key), ``set`` (distinct
-members) or ``log`` (all rows as they came).
-
-Batches are merged as digits carry: every ``fanout`` batches into one folder, every
-``fanout`` of those into a larger one, and so on. So each row is rewritten about as often as
-the number of batches has digits, and a reader opens fewer than ``fanout`` folders per digit,
-found by name: it never lists the others, however long a stream runs. Nothing is deleted;
-the storage's expiry rules may remove folders that a larger one covers.
+"""Tables that streams keep from ``foreachBatch``, exact whatever is run again.
+
+A micro-batch can run twice with the same id: after a failure between writing its output and
+committing its offsets, the engine replays it on restart. So each batch is a partition of its own,
+which Spark overwrites: a replay writes the same rows in the same place.
+
+A table has a meaning that resolves its rows into a view: ``latest`` (the last value per key, an
+upsert), ``sum`` (counters: the sum of increments per key), ``set`` (distinct members) or ``log``
+(all rows as they came).
+
+Every ``merge_every`` batches, an ordinary job writes the view so far as the base that later
+batches add to. A reader needs one base and the batches after it, however long a stream runs.
+Nothing else reads older folders; the storage's expiry rules may remove them.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-_FOLDER_SCHEMA = T.StructType([T.StructField("size", T.LongType()), T.StructField("first", T.LongType()),
-                               T.StructField("attempt", T.StringType())])
-#: Markers in one folder, so that finding the newest lists few names.
-_MARKERS = 4096
 MODES = ("latest", "sum", "set", "log")
 
 
 class BatchStore:
-    """A batch-keyed table at ``root`` holding rows of ``schema``, resolved by ``mode`` over
-    ``keys`` (the other columns are values). It has one writer at a time."""
+    """A table at ``root`` holding rows of ``schema``, resolved by ``mode`` over ``keys`` (the
+    other columns are values). It belongs to one query."""
 
     def __init__(self, root: str, schema: T.StructType, keys: tuple[str, ...] = (),
-                 mode: str = "latest", partition_by: tuple[str, ...] = (), fanout: int = 16):
+                 mode: str = "latest", partition_by: tuple[str, ...] = (), merge_every: int = 500):
         if mode not in MODES:
             raise ValueError(f"mode is one of {MODES}")
-        if fanout < 2:
-            raise ValueError("fanout is 2 or more")
+        if merge_every < 1:
+            raise ValueError("merge_every is 1 or more")
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = tuple(keys) or tuple(schema.fieldNames())
         self.mode = mode
         self.partition_by = tuple(partition_by)
-        self.fanout = fanout
-        self._markers: dict[tuple[int, int], dict] = {}  # those read; they never change
-        self._owner: str | None = None
+        self.merge_every = merge_every
 
     @property
     def values(self) -> list[str]:
         return [c for c in self.schema.fieldNames() if c not in self.keys]
 
-    # Markers ---------------------------------------------------------------------------
-
     @staticmethod
-    def _file(spark: SparkSession, path: str):
-        """The file system of ``path``, and the path on it."""
-        path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-    def _marker_path(self, first: int, size: int) -> str:
-        return f"{self.root}/commits/{size}/{first // (size * _MARKERS)}/{first}"
-
-    def _marker(self, spark: SparkSession, first: int, size: int = 1) -> dict | None:
-        """Who wrote the ``size`` batches from ``first`` on as one folder; None if nobody did."""
-        if (first, size) not in self._markers:
-            files, path = self._file(spark, self._marker_path(first, size))
-            if not files.exists(path):
-                return None
-            stream = files.open(path)
-            self._markers[first, size] = json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-            stream.close()
-        return self._markers[first, size]
-
-    def _mark(self, spark: SparkSession, first: int, size: int, marker: dict) -> None:
-        files, path = self._file(spark, self._marker_path(first, size))
-        _, draft = self._file(spark, f"{self.root}/drafts/{marker['attempt']}")
-        stream = files.create(draft, False)
-        stream.write(json.dumps(marker).encode())
-        stream.close()
-        files.mkdirs(path.getParent())
-        if not files.rename(draft, path):  # a marker appears whole or not at all
-            raise RuntimeError(f"cannot write {path}")
-        covered = [(f, n) for f, n in self._markers if first <= f and f + n <= first + size]
-        for key in covered:
-            del self._markers[key]
-        self._markers[first, size] = marker
-
-    def newest(self, spark: SparkSession) -> int | None:
-        """The newest applied batch."""
-        found, folder = None, f"{self.root}/commits/1"
-        for _ in range(2):
-            files, path = self._file(spark, folder)
-            names = [s.getPath().getName() for s in files.listStatus(path)] if files.exists(path) else []
-            found = max((int(n) for n in names if n.isdigit()), default=None)
-            folder = f"{folder}/{found}"
-        return found
+    def _names(spark: SparkSession, folder: str, column: str) -> list[str]:
+        """The values of a partition column in ``folder``."""
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        names = [s.getPath().getName() for s in files.listStatus(path)] if files.exists(path) else []
+        return [n.removeprefix(f"{column}=") for n in names if n.startswith(f"{column}=")]
 
     # Writing ---------------------------------------------------------------------------
 
-    def _append(self, df: DataFrame, first: int, size: int, writer: str | None) -> None:
-        attempt = uuid.uuid4().hex
-        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+    def _overwrite(self, df: DataFrame, batch_id: int, folder: str) -> None:
+        rows = df.select(F.lit(batch_id).cast("long").alias("batch_id"), *[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         if self.partition_by:
             # About one file per partition value per batch, not one per task and value.
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.root}/data/size={size}/first={first}/attempt={attempt}")
-        self._mark(df.sparkSession, first, size, {"attempt": attempt, "writer": writer})
-
-    def _check_writer(self, spark: SparkSession, writer: str | None) -> None:
-        """Refuse a second query: its batch ids start again, so its batches would pass for
-        replays and be lost."""
-        if self._owner is None and (last := self.newest(spark)) is not None:
-            self._owner = self._marker(spark, last)["writer"]
-        self._owner = self._owner or writer
-        if writer and writer != self._owner:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id", *self.partition_by).parquet(folder))
+
+    def write(self, df: DataFrame, batch_id: int, writer: str | None = None) -> None:
+        """Apply ``df`` as batch ``batch_id`` of the query ``writer``; again, if it is a replay."""
+        spark, writer = df.sparkSession, writer or "none"
+        if [q for q in self._names(spark, self.root, "query") if q != writer]:
+            # Its batch ids start again, so its batches would take the places of others.
             raise ValueError(f"{self.root} belongs to another query; restart that one from its "
                              "checkpoint, or give this one a store of its own")
-
-    def write(self, df: DataFrame, batch_id: int, writer: str | None = None) -> bool:
-        """Apply ``df`` as batch ``batch_id`` of the query ``writer`` unless that batch is
-        already applied, and merge the batches that it completes. Returns whether it was
-        written."""
-        spark = df.sparkSession
-        self._check_writer(spark, writer)
-        new = self._marker(spark, batch_id) is None
-        if new:
-            self._append(df, batch_id, 1, writer)
-        size = self.fanout
-        while (batch_id + 1) % size == 0:
-            first = batch_id + 1 - size
-            if self._marker(spark, first, size) is None:
-                self._append(self._resolved(self._read(spark, self._folders(spark, first, size, batch_id + 1))), first, size, writer)
-            size *= self.fanout
-        return new
+        since = batch_id // self.merge_every
+        if since and batch_id % self.merge_every == 0:
+            self._overwrite(self.view(spark, batch_id), batch_id - 1, f"{self.root}/query={writer}/base/since={since}")
+        self._overwrite(df, batch_id, f"{self.root}/query={writer}/batches/since={since}")
 
     # Reading ---------------------------------------------------------------------------
 
-    def _folders(self, spark: SparkSession, first: int, size: int, end: int) -> list[str]:
-        """The fewest folders that hold the applied ones of ``size`` batches from ``first`` on,
-        below ``end``."""
-        if first >= end:
-            return []
-        if first + size <= end and (marker := self._marker(spark, first, size)):
-            return [f"{self.root}/data/size={size}/first={first}/attempt={marker['attempt']}"]
-        step = size // self.fanout
-        return [f for at in range(first, first + size, step) for f in self._folders(spark, at, step, end)] if step else []
-
-    def _read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        parts = [self.schema[name] for name in self.partition_by]
-        rest = [f for f in self.schema.fields if f.name not in self.partition_by]
-        schema = T.StructType(rest + _FOLDER_SCHEMA.fields + parts)
-        if not folders:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(*folders)
-
     def _resolved(self, rows: DataFrame) -> DataFrame:
         if self.mode in ("set", "log"):
             members = rows.select(*self.schema.fieldNames())
             return members.distinct() if self.mode == "set" else members
         if self.mode == "sum":
             return rows.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
-        last = F.max_by(F.struct(*self.values), F.col("first")).alias("_last")
+        last = F.max_by(F.struct(*self.values), F.col("batch_id")).alias("_last")
         return (rows.groupBy(*self.keys).agg(last)
                 .select(*self.keys, *[F.col(f"_last.{v}").alias(v) for v in self.values]))
 
     def folders(self, spark: SparkSession, before_batch: int | None = None) -> list[str]:
         """The folders that a view as of the batches below ``before_batch`` reads."""
-        if before_batch is None:
-            newest = self.newest(spark)
-            before_batch = 0 if newest is None else newest + 1
-        size = 1
-        while size < before_batch:
-            size *= self.fanout
-        return self._folders(spark, 0, size, before_batch)
+        found = []
+        for query in self._names(spark, self.root, "query"):
+            home = f"{self.root}/query={query}"
+            # Batches follow their base, so one that has batches is complete.
+            begun = [int(n) for n in self._names(spark, f"{home}/batches", "since")]
+            since = max((n for n in begun if before_batch is None or n * self.merge_every < before_batch), default=None)
+            if since is None:
+                continue
+            found.append(f"{home}/batches/since={since}")
+            if self._names(spark, f"{home}/base/since={since}", "batch_id"):
+                found.append(f"{home}/base/since={since}")
+        return found
 
     def view(self, spark: SparkSession, before_batch: int | None = None,
              where: Column | None = None) -> DataFrame:
         """The store's content as of the batches below ``before_batch`` (all if None), of the
         rows that ``where`` keeps, a condition on keys."""
-        rows = self._read(spark, self.folders(spark, before_batch))
+        schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+        rows = None
+        for folder in self.folders(spark, before_batch):
+            part = spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+            rows = part if rows is None else rows.union(part)
+        if rows is None:
+            rows = spark.createDataFrame([], schema)
+        if before_batch is not None:
+            rows = rows.where(F.col("batch_id") < before_batch)
         return self._resolved(rows if where is None else rows.where(where))
 
 

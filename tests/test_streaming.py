@@ -144,49 +144,61 @@ def _counter_rows(spark, day_counts):
 
 
 def test_replayed_batch_changes_nothing(spark, scratch):
-    store = BatchStore(f"{scratch}/counter", jobs.TOTALS_SCHEMA, jobs.PLACE_KEYS, "sum")
+    store = BatchStore(f"{scratch}/counter", jobs.TOTALS_SCHEMA, jobs.PLACE_KEYS, "sum", ("day",), merge_every=2)
     rows = _counter_rows(spark, [("a", 2)])
-    assert store.write(rows, 0)
-    assert not store.write(rows, 0)
-    assert store.write(rows, 1)
-    assert store.view(spark).first().click_count == 4
+    for batch_id in (0, 0, 1, 2, 2, 3, 3, 4, 4):  # 2 and 4 also write a base
+        store.write(rows, batch_id)
+        assert store.view(spark).first().click_count == 2 * (batch_id + 1)
 
 
-def test_uncommitted_attempt_is_ignored(spark, scratch):
-    store = BatchStore(f"{scratch}/latest", jobs.USERS_SCHEMA, mode="set")
-    spark.createDataFrame([("ghost",)], "user_id string").write.parquet(f"{store.root}/data/size=1/first=0/attempt=dead")
-    assert store.view(spark).count() == 0
-    store.write(spark.createDataFrame([("u1",)], "user_id string"), 0)
-    assert [r.user_id for r in store.view(spark).collect()] == ["u1"]
+def test_half_written_batch_is_replaced(spark, scratch):
+    store = BatchStore(f"{scratch}/members", jobs.USERS_SCHEMA, mode="set")
+    store.write(spark.createDataFrame([("u0",)], "user_id string"), 0)
+    # As left by a task that was cut off: part of the batch, which readers of earlier batches don't see.
+    spark.createDataFrame([("u1",)], "user_id string").write.parquet(f"{store.root}/query=none/batches/since=0/batch_id=1")
+    assert [r.user_id for r in store.view(spark, 1).collect()] == ["u0"]
+    store.write(spark.createDataFrame([("u1",), ("u2",)], "user_id string"), 1)
+    assert sorted(r.user_id for r in store.view(spark).collect()) == ["u0", "u1", "u2"]
 
 
 @pytest.mark.parametrize("mode", ["sum", "latest"])
 @pytest.mark.parametrize("days", [(), ("day",)])
 def test_merging_batches_changes_no_view(spark, scratch, mode, days):
     batches = [[("a", 1)], [("a", 2), ("b", 1)], [("c", 5)], [("a", 1)], [], [("b", 3)], [("a", 7)]]
-    store = BatchStore(f"{scratch}/store", jobs.TOTALS_SCHEMA, jobs.PLACE_KEYS, mode, days, fanout=2)
-    expected = [{}]
+    store = BatchStore(f"{scratch}/store", jobs.TOTALS_SCHEMA, jobs.PLACE_KEYS, mode, days, merge_every=2)
+    expected = {}
     for batch_id, counts in enumerate(batches):
-        rows = spark.createDataFrame([], jobs.TOTALS_SCHEMA) if not counts else _counter_rows(spark, counts)
-        store.write(rows, batch_id)
-        now = dict(expected[-1])
+        before = dict(expected)
+        store.write(spark.createDataFrame([], jobs.TOTALS_SCHEMA) if not counts else _counter_rows(spark, counts), batch_id)
         for ad, n in counts:
-            now[ad] = n + (now.get(ad, 0) if mode == "sum" else 0)
-        expected.append(now)
-    reader = BatchStore(f"{scratch}/store", jobs.TOTALS_SCHEMA, jobs.PLACE_KEYS, mode, days, fanout=2)
-    for before, content in [*enumerate(expected), (None, expected[-1])]:
-        assert {r.ad_id: r.click_count for r in reader.view(spark, before).collect()} == content
-    sizes = [int(f.split("size=")[1].split("/")[0]) for f in reader.folders(spark)]
-    assert sizes == [4, 2, 1]
+            expected[ad] = n + (expected.get(ad, 0) if mode == "sum" else 0)
+        # What a batch and its replay look at: the content before it and with it.
+        for upto, content in ((batch_id, before), (batch_id + 1, expected), (None, expected)):
+            assert {r.ad_id: r.click_count for r in store.view(spark, upto).collect()} == content
 
 
 def test_reads_stay_bounded_over_many_batches(spark, scratch):
-    store = BatchStore(f"{scratch}/store", jobs.USERS_SCHEMA, mode="set", fanout=8)
-    user = spark.createDataFrame([("u",)], "user_id string").coalesce(1)
-    for batch_id in range(150):
-        store.write(user, batch_id)
-    assert len(store.folders(spark)) == 2 + 2 + 6  # 150 = 2 * 64 + 2 * 8 + 6
-    assert store.newest(spark) == 149 and store.view(spark).count() == 1
+    store = BatchStore(f"{scratch}/store", jobs.USERS_SCHEMA, mode="set", merge_every=8)
+    for batch_id in range(45):
+        store.write(spark.createDataFrame([(f"u{batch_id}",)], "user_id string").coalesce(1), batch_id)
+    files = [f for folder in store.folders(spark) for f in spark.read.parquet(folder).inputFiles()]
+    assert len([f for f in files if "/batches/" in f]) == 5  # 45 = 5 * 8 + 5
+    assert len([f for f in files if "/base/" in f]) <= spark.sparkContext.defaultParallelism
+    assert store.view(spark).count() == 45
+
+
+def test_offset_ranges_over_several_blocks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "OFFSETS_PER_BLOCK", 10)
+    store = jobs.offsets_store(scratch, "few")
+
+    def messages(*offsets):
+        return spark.createDataFrame([(p, o) for p in (0, 1) for o in offsets], "kafka_partition int, kafka_offset long")
+    store.write(jobs.ranges_with(messages(*range(5, 25), 27), store, 0), 0)
+    new = messages(4, 9, 10, 24, 25, 26, 27, 31)
+    assert sorted(jobs.unseen_messages(new, store, 1).collect()) == [(p, o) for p in (0, 1) for o in (4, 25, 26, 31)]
+    store.write(jobs.ranges_with(new, store, 1), 1)
+    assert sorted((r.kafka_partition, r.block, [tuple(x) for x in r.ranges]) for r in store.view(spark).collect()) == [
+        (p, *r) for p in (0, 1) for r in ((0, [(4, 9)]), (1, [(10, 19)]), (2, [(20, 27)]), (3, [(31, 31)]))]
 
 
 def test_arrival_time_trend_stream_equals_batch(spark, click_files, scratch, batch_clicks):
