@@ -39,10 +39,12 @@ def product_pair_counts(actions: DataFrame, block: int = 256) -> DataFrame:
     small = sessions.where(F.col("n").between(2, block)).select(F.col("products").alias("left"), F.col("products").alias("right"))
     cut = F.transform(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / block).cast("int")),
                       lambda i: F.slice("products", i * block + 1, F.lit(block)))
+    # A stated number of partitions: blocks are small, and adaptive execution would join them, but not their pairs.
+    tasks = int(actions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     large = (sessions.where(F.col("n") > block).select("session_id", cut.alias("blocks"))
              .select("session_id", "blocks", F.posexplode("blocks").alias("i", "left"))
              .select("session_id", "i", "left", F.posexplode(F.slice("blocks", F.col("i") + 1, F.size("blocks"))).alias("j", "right"))
-             .repartition("session_id", "i", "j").select("left", "right"))
+             .repartition(tasks, "session_id", "i", "j").select("left", "right"))
     return (small.union(large).select(F.explode("left").alias("a"), "right")
             .select("a", F.explode("right").alias("b")).where("a < b")
             .groupBy("a", "b").agg(F.count("*").alias("session_count")))
