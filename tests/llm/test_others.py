@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow.llm import fixity, lattice, topk
+from shopflow.llm.queries import URL_RULES
 from shopflow.llm.url_templates import Rule, judge_urls
 
 
@@ -71,6 +72,52 @@ def test_url_rules_and_templates(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def _templates(paths: list[list[str]], least_z: float) -> list[str]:
+    """Templates of one host's paths, with every branch compared with its siblings in full."""
+    def shape(path: list[str], level: int) -> tuple:
+        return len(path) - level - 1, path[level + 1:level + 2] == ["*"]
+
+    def name(path: list[str], level: int) -> str:
+        branches = {}
+        for p in paths:
+            if len(p) > level and p[:level] == path[:level] and p[level] != "*":
+                branches.setdefault(p[level], Counter())[shape(p, level)] += 1
+        if path[level] == "*":
+            return "*"
+        kinds = {b: min(c, key=lambda s: (-c[s], s)) for b, c in branches.items()}
+        kind, mine = kinds[path[level]], branches[path[level]]
+        rest = sum((c for b, c in branches.items() if kinds[b] == kind and b != path[level]), Counter())
+        n, m, free = mine.total(), rest.total(), len(mine | rest) - 1
+        distance = sum((np.sqrt(mine[s] / n) - np.sqrt(rest[s] / max(m, 1))) ** 2 for s in mine | rest)
+        apart = m and distance > 0.2 and 4 * n * m / (n + m) * distance > free + least_z * np.sqrt(2 * free)
+        return path[level] if apart else f"*{2 * kind[0] + kind[1]}"
+    return ["".join("/" + name(p, i) for i in range(len(p))) for p in paths]
+
+
+def test_templates_equal_those_of_full_comparison(spark):
+    """Made-up paths of a site whose sections differ in shape, some of them deep."""
+    rng = np.random.default_rng(5)
+    kinds = [["en", "*"], ["de", "*"], ["fr", "*"], ["shop", "cart", "*"], ["shop", "list", "all", "new"], ["a", "b", "c", "d", "e", "*"],
+             ["a", "b", "c", "d", "f", "g"], ["about"], [],
+             ["fr", "*"], ["de", "*"]]
+    paths = [kinds[i] for i in rng.integers(len(kinds), size=460)] + [["news", "*"]] * 24 + [["news", "*", "*"]] * 16 + [["x"] * 3000]
+    urls = ["http://h/" + "/".join("7" if s == "*" else s for s in p) for p in paths]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), []).orderBy("page_id").collect()
+    expected = _templates(paths[:-1], 5.0)
+    assert [r.template for r in found[:-1]] == expected and found[-1].template.count("/") == 3000
+    assert {t for t, p in zip(expected, paths) if p[:1] in (["en"], ["de"], ["fr"])} == {"/*3/*"} and "/news/*/*" in expected
+
+
+def test_labels_carry_over_to_pages_of_the_same_kind(spark):
+    """Made-up sites: rules block one language of the first and allow one of the second."""
+    urls = [f"http://{host}/{part}/{i}" for host in ("spam.example.com", "good.org") for part in ("de", "en", "fr") for i in range(20)]
+    urls += [f"http://spam.example.com/help/topics/{t}/{i}" for t in ("pay", "mail") for i in range(20)]
+    pages = spark.createDataFrame([(u, u) for u in urls], "page_id string, url string")
+    found = {r.page_id: r for r in judge_urls(pages, URL_RULES).collect()}
+    assert all((r.verdict == "block") == ("spam" in u and "help" not in u) for u, r in found.items()) and len(found) == len(urls)
+    assert found["http://spam.example.com/en/3"].rule is None
+
+
 def test_fixity_audit_finds_every_difference(spark):
     """Made-up records; the second replica has one altered, one missing and one repeated."""
     rows = [(f"f{i % 3}", i * 7000, f"record {i}".encode()) for i in range(300)] + [(None, 5, b"x"), ("f0", None, None), ("f0", None, b"")]
