@@ -3,8 +3,8 @@
 Each distinct n-gram set gets a MinHash signature; bands of its rows are shuffled as hashes,
 and sets that share a band hang together as a candidate group. Band and row numbers follow from
 the similarity and the recall wanted at it. Every candidate pair is then verified on the full
-n-gram sets: a group's sets meet in square blocks, so a group of any size is spread over tasks
-and no pair leaves a task as a row. Documents with equal sets are one set with copies.
+n-gram sets: sets meet in square blocks, so a group of any size is spread over tasks and no pair
+leaves a task as a row. Documents with equal sets are one set with copies.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.linking import candidate_groups, classes, links_in_blocks, with_parts
+from shopflow.llm.linking import MEMBERS, candidate_groups, classes, common_members, links_in_blocks, with_parts
 from shopflow.llm.tables import stored
 from shopflow.llm.words import mix, sliced_words
 
@@ -74,44 +74,25 @@ def _signatures(n: int, bands: int, rows: int):
     return signed
 
 
-def common_grams(sets: list[np.ndarray]) -> np.ndarray:
-    """How many grams each two sets share, from slices of their sets-by-grams matrix."""
-    member = np.repeat(np.arange(len(sets)), [len(g) for g in sets])
-    _, gram, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = seen[gram] > 1
-    gram, member = np.unique(gram[shared], return_inverse=True)[1], member[shared]
-    order = np.argsort(gram, kind="stable")
-    gram, member = gram[order], member[order]
-    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    width = max(1, (1 << 22) // len(sets))
-    for low in range(0, int(gram.max(initial=-1)) + 1, width):
-        a, b = np.searchsorted(gram, [low, low + width])
-        has = np.zeros((len(sets), min(width, int(gram[-1]) + 1 - low)), dtype=np.float32)
-        has[member[a:b], gram[a:b] - low] = 1
-        common += has @ has.T
-    return common
-
-
 def _links(docs: DataFrame, sets: DataFrame, n: int, similarity: float, block_sets: int, block_grams: int) -> DataFrame:
     groups = candidate_groups(sets.select("node", F.explode("bands").alias("key")))
     members = (with_parts(groups.join(sets.drop("bands", "key"), "node"),
-                          F.greatest(F.count("*") / block_sets, F.sum("size") / block_grams))
-               .select("first.*", "component", "node", "copies", "part", "parts"))
+                          F.greatest(F.count("*") / block_sets, F.sum("size") / block_grams), "first", "copies")
+               .select("first.*", "node", "copies", "places"))
 
     def with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = pa.array([g.tobytes() for g in gram_sets(batch.column(5), n)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], grams], names=[*batch.schema.names[:5], "item"])
+            grams = pa.array([g.tobytes() for g in gram_sets(batch.column(3), n)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], grams], names=[*batch.schema.names[:3], "item"])
 
     def similar(items: list[bytes]) -> np.ndarray:
         grams = [np.frombuffer(i, dtype=np.uint64) for i in items]
-        size, common = np.array([len(g) for g in grams]), common_grams(grams).astype(np.float64)
+        size, common = np.array([len(g) for g in grams]), common_members(grams).astype(np.float64)
         return common / (size[:, None] + size[None, :] - common) >= similarity
 
     # One document of each set brings its text; equal rows bring it once.
     texts = (docs.join(members, docs["doc_id"].eqNullSafe(members["doc_id"]) & (docs["place"] == members["place"]))
-             .select("component", "node", "copies", "part", "parts", "text").dropDuplicates(["node"])
-             .mapInArrow(with_grams, "component long, node long, copies long, part int, parts int, item binary"))
+             .select("node", "copies", "places", "text").dropDuplicates(["node"]).mapInArrow(with_grams, MEMBERS))
     return links_in_blocks(texts, similar)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.linking import candidate_groups, classes, links_in_blocks, with_parts
+from shopflow.llm.linking import MEMBERS, candidate_groups, classes, links_in_blocks, with_parts
 from shopflow.llm.tables import stored
 from shopflow.llm.words import mix
 
@@ -107,13 +107,12 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.98, tables: int =
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            items = [np.asarray(v.values).tobytes() for v in batch.column(5)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(items, pa.binary())], names=[*batch.schema.names[:5], "item"])
+            items = [np.asarray(v.values).tobytes() for v in batch.column(3)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(items, pa.binary())], names=[*batch.schema.names[:3], "item"])
 
     groups = candidate_groups(stored(points.select("node", "label", "embedding").mapInArrow(in_cells, "node long, key long"), "lattice-cells"))
-    members = with_parts(groups.join(points, "node"), F.count("*") / block)
-    links = stored(links_in_blocks(members.select("component", "node", "copies", "part", "parts", "embedding").mapInArrow(
-        packed, "component long, node long, copies long, part int, parts int, item binary"), similar), "lattice-links")
+    members = with_parts(groups, F.count("*") / block).join(points, "node").select("node", "copies", "places", "embedding")
+    links = stored(links_in_blocks(members.mapInArrow(packed, MEMBERS), similar), "lattice-links")
     found = classes(points, links, class_id="least_id").select("label", "embedding", "class_id", "n_links")
     return (narrow.join(found, ["label", "embedding"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("class_id", "vec_id").alias("component_id"))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopflow.llm import fixity, lattice, topk
+from shopflow.llm import fixity, lattice, linking, topk
 from shopflow.llm.queries import URL_RULES
 from shopflow.llm.url_templates import Rule, judge_urls
 
@@ -44,6 +44,24 @@ def test_near_duplicates(spark, vectors, block):
     assert lattice.near_duplicates(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [1000, 4])
+def test_links_in_loose_and_dense_groups(spark, block):
+    """A long chain, in which neighbours share up to two keys, and copies that share three keys."""
+    keys = [(i, k) for i in range(100) for k in (i, i + 1, i + 2)] + [(i, k) for i in range(200, 220) for k in (-1, -2, -3)]
+    groups = linking.candidate_groups(spark.createDataFrame(keys, "node long, key long"))
+    sizes = Counter(r.group for r in groups.collect())
+    assert max(sizes.values()) == 20 and sizes.total() < 320
+    item = F.col("node").cast("string").cast("binary")
+    members = linking.with_parts(groups, F.count("*") / block).select("node", F.lit(1).cast("long").alias("copies"), "places", item.alias("item"))
+
+    def close(items: list[bytes]) -> np.ndarray:
+        at = np.array([int(i) for i in items])
+        return np.abs(at[:, None] - at) <= 2
+    found = linking.links_in_blocks(members, close).groupBy("node").agg(F.sum("links").alias("links")).collect()
+    nodes = [*range(100), *range(200, 220)]
+    assert {r.node: r.links for r in found} == {i: sum(0 < abs(i - j) <= 2 for j in nodes) for i in nodes}
+
+
 def test_top_k_is_exact(spark, vectors):
     codes = [(i, [int(x * 10) for x in v]) for i, v, _ in vectors]  # coarse, so scores tie
     table = spark.createDataFrame(codes + [codes[3], (None, [1] * 16), (901, None), (902, [None] * 16), (903, [5])], "vec_id long, codes array<long>")
