@@ -190,6 +190,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_segments: int = 20_0
     # All windows of a segment with copies are repeats.
     marked = (segments.join(trees, ["key", "segment"], "left")
               .select("key", "segment", F.when(F.col("copies") > 1, -1).otherwise(F.col("mask")).alias("mask")).where("mask is not null"))
+    # Stored, so that the next join only shuffles both sides and Spark can split a passage that very many texts share.
+    marked = stored(marked, "repeats-marked")
     repeats = (found.join(marked, ["key", "segment"])
                .groupBy("doc_id", "place").agg(F.collect_set(F.struct("first", "n", "mask")).alias("repeats")))
     document = F.struct(*(rows[c] if c in ("doc_id", "text") else F.col("rest")[c].alias(c) for c in docs.columns))
