@@ -1,9 +1,11 @@
 """Exact top-k search by inner product with Fagin's threshold algorithm.
 
-Queries and candidates meet in blocks. A block's candidates are sorted once along every
-dimension. The search walks these lists from both ends in lock step, scores each candidate that
-turns up, and stops for a query when its k-th best score is above the bound: the score of a
-vector that has, in every dimension, the best value not yet passed.
+Queries and candidates meet in blocks. A block's candidates are dealt into groups of similar
+vectors, and each group is sorted once along every dimension. The search walks these lists from
+both ends in lock step and scores each candidate that turns up. It leaves a group as soon as a
+query's k-th best score is above the bound: the score of a vector that has, in every dimension,
+the best value not yet passed. A query starts in the group most like it, so that most other groups
+are left before any of their candidates is scored. Where vectors show no groups, all are scored.
 """
 
 from __future__ import annotations
@@ -13,6 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Candidates in a group of similar ones, on average.
+_GROUP = 256
+#: Stands for the score of a place in a top k that no candidate has taken.
+_NONE = -np.iinfo(np.int64).max
+
 
 def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Exact integer inner products; by floating point where all sums fit it."""
@@ -20,35 +27,62 @@ def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return (queries.astype(np.float64) @ rows.T.astype(np.float64)).astype(np.int64) if largest < 1 << 53 else queries @ rows.T
 
 
+def _similar_groups(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Centres of groups of similar rows, and each row's group, by a few rounds of k-means."""
+    x = rows.astype(np.float64)
+    centres = x[np.linspace(0, len(x) - 1, -(-len(x) // _GROUP)).astype(int)]
+    for last in (False, False, False, True):
+        group = (x @ centres.T - (centres * centres).sum(axis=1) / 2).argmax(axis=1)
+        if not last:
+            order, sizes = np.argsort(group, kind="stable"), np.bincount(group, minlength=len(centres))
+            some = np.flatnonzero(sizes)
+            centres = np.add.reduceat(x[order], (np.cumsum(sizes) - sizes)[some]) / sizes[some, None]
+    return centres, group
+
+
 def threshold_search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray,
                      k: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each query's ``k`` best rows other than its own as (ids, scores), ties to the smaller id."""
-    n, order = len(rows), np.argsort(rows, axis=0, kind="stable")
-    rank = np.empty_like(order)
-    np.put_along_axis(rank, order, np.arange(n)[:, None], axis=0)
-    depth = np.minimum(rank, n - 1 - rank).min(axis=1)
-    seen = np.argsort(depth, kind="stable")
-    best = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)) for _ in queries]
-    active, done, step = np.arange(len(queries)), 0, max(1, n // 64)
-    while len(active) and done < n:
-        upto = int(np.searchsorted(depth[seen], step))
-        new = seen[done:upto]
-        scores = _products(queries[active], rows[new])
-        top, bottom = (np.take_along_axis(rows, order[[i]], axis=0)[0] for i in (max(n - step, 0), min(step - 1, n - 1)))
-        bound = _products(np.maximum(queries[active], 0), top[None])[:, 0] + _products(np.minimum(queries[active], 0), bottom[None])[:, 0]
-        going = np.ones(len(active), dtype=bool)
-        for i, q in enumerate(active.tolist()):
-            score, other = scores[i], new
-            if len(score) > k + 1:  # one of them may be the query's own row
-                least = np.partition(score, len(score) - k - 1)[len(score) - k - 1]
-                score, other = score[score >= least], new[score >= least]
-            own = ids[other] != query_ids[q]
-            score, other = np.concatenate([best[q][1], score[own]]), np.concatenate([best[q][0], ids[other[own]]])
-            first = np.lexsort((other, -score))[:k]
-            best[q] = other[first], score[first]
-            going[i] = len(first) < k or score[first[-1]] <= bound[i]
-        active, done, step = active[going], upto, step * 2
-    return best
+    order = np.argsort(ids, kind="stable")
+    ids, rows = ids[order], rows[order]
+    best = np.full((len(queries), k), len(rows))  # places in ids, so that ties go by place
+    score = np.full((len(queries), k), _NONE)
+    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
+
+    def search(members: np.ndarray, active: np.ndarray) -> None:
+        lists, n = np.argsort(rows[members], axis=0, kind="stable"), len(members)
+        values = np.take_along_axis(rows[members], lists, axis=0)
+        rank = np.empty_like(lists)
+        np.put_along_axis(rank, lists, np.arange(n)[:, None], axis=0)
+        depth = np.minimum(rank, n - 1 - rank).min(axis=1)
+        seen = np.argsort(depth, kind="stable")
+        depth, done, step = depth[seen], 0, 0
+        while done < n:
+            bound = _products(up[active], values[[n - 1 - step]]) + _products(down[active], values[[step]])
+            active = active[score[active, -1] <= bound[:, 0]]
+            if not len(active):
+                return
+            step = max(1, 2 * step)
+            upto = int(np.searchsorted(depth, step))
+            new = members[seen[done:upto]]
+            found = _products(queries[active], rows[new])
+            q, at = np.nonzero((found >= score[active, -1:]) & (ids[new] != query_ids[active, None]))
+            # The places held so far and the new ones, best first within each query.
+            query = np.concatenate([np.repeat(np.arange(len(active)), k), q])
+            place = np.concatenate([best[active].ravel(), new[at]])
+            value = np.concatenate([score[active].ravel(), found[q, at]])
+            by = np.lexsort((place, -value, query))
+            first = by[np.arange(len(by)) - np.searchsorted(query[by], query[by]) < k]
+            best[active], score[active] = place[first].reshape(-1, k), value[first].reshape(-1, k)
+            done = upto
+
+    centres, group = _similar_groups(rows)
+    home = (queries.astype(np.float64) @ centres.T).argmax(axis=1)
+    members = [np.flatnonzero(group == g) for g in range(len(centres))]
+    for at_home in (True, False):
+        for g, some in enumerate(members):
+            search(some, np.flatnonzero((home == g) == at_home))
+    return [(ids[b[b < len(rows)]], s[b < len(rows)]) for b, s in zip(best, score)]
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, query_block: int = 1024, block: int = 8192) -> DataFrame:

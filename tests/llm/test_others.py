@@ -74,6 +74,22 @@ def test_top_k_is_exact(spark, vectors):
     assert topk.top_k(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("noise, most", [(0.15, 0.3), (1.0, 1.0)])
+def test_top_k_stops_early_among_groups(monkeypatch, noise, most):
+    """Vectors in groups are mostly left unscored; without clear groups the result is exact too."""
+    rng, scored, products = np.random.default_rng(5), [], topk._products
+    monkeypatch.setattr(topk, "_products", lambda q, r: scored.append(len(q) * len(r) if len(r) > 1 else 0) or products(q, r))
+    made = rng.normal(size=(20, 64))[rng.integers(20, size=4000)] + noise * rng.normal(size=(4000, 64))
+    rows = np.floor(1024 * made / np.linalg.norm(made, axis=1)[:, None]).astype(np.int64)
+    ids = rng.permutation(4000)
+    found = topk.threshold_search(ids[:100], rows[:100], ids, rows, 10)
+    for i, (best, scores) in enumerate(found):
+        all_scores = rows @ rows[i]
+        order = [j for j in np.lexsort((ids, -all_scores)) if j != i][:10]
+        assert best.tolist() == ids[order].tolist() and scores.tolist() == all_scores[order].tolist()
+    assert sum(scored) <= most * 100 * 4000
+
+
 def test_url_rules_and_templates(spark):
     """Made-up URLs: one host hides spam under /offers, where some addresses are known."""
     urls = ["http://a.NET/x", "https://sub.example.net/en/1", "ftp://example.com/de/1?q", "http://example.comm/de/1", "http://net?x", None, "no address",
