@@ -127,7 +127,7 @@ def plain_sequences(walks: list[list[int]], least: int) -> dict[tuple, int]:
     return found
 
 
-@pytest.mark.parametrize("rows_per_chunk", [25, 1_000_000])
+@pytest.mark.parametrize("rows_per_chunk", [25, 100, 1_000_000])
 def test_frequent_sequences_match_plain_growth(spark, rows_per_chunk):
     rng, walks = random.Random(8), []
     for _ in range(39):
@@ -141,5 +141,19 @@ def test_frequent_sequences_match_plain_growth(spark, rows_per_chunk):
     assert {tuple(r.pages): (r.session_count, r.support) for r in found} == {k: (n, n / 40) for k, n in expected.items()}
 
 
+def test_sessions_are_not_stored_for_rare_sequences(spark, monkeypatch):
+    """Every session views every page, in an order of its own: all pages are frequent, but no two in one order."""
+    rng, stored_rows, stored = random.Random(9), [], sequences.stored
+    rows = [{"session_id": f"s{s}", "page_id": p, "at": f"10:00:{i:02d}"} for s in range(60) for i, p in enumerate(rng.sample(range(10), 10))]
+
+    def counted(df, name):
+        table = stored(df, name)
+        stored_rows.append(table.count())
+        return table
+    monkeypatch.setattr(sequences, "stored", counted)
+    assert sequences.frequent_page_sequences(action_log(spark, *rows), 0.9, 10).count() == 0
+    assert sum(stored_rows) < 2 * len(rows)
+
+
 def test_no_sequences_without_sessions(spark):
     assert sequences.frequent_page_sequences(action_log(spark, {"at": "10:00:00", "session_id": None})).count() == 0
