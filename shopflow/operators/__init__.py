@@ -1,6 +1,7 @@
 """Reusable DataFrame operators, each a composition of built-in Spark operators."""
 
 from shopflow.operators.asof import with_latest
+from shopflow.operators.copies import drop_copies
 from shopflow.operators.filters import drop_blacklisted, in_date_range, string_time_range
 from shopflow.operators.ranking import top_n_per_group
 from shopflow.operators.sessions import session_transitions
@@ -10,5 +11,5 @@ from shopflow.operators.tagging import new_task_id, with_task_id
 __all__ = [
     "drop_blacklisted", "in_date_range", "string_time_range", "top_n_per_group",
     "session_transitions", "next_active_day", "new_task_id", "with_task_id",
-    "with_latest",
+    "with_latest", "drop_copies",
 ]

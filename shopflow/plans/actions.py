session_summaries: shuffle each session's hours together, once

Symptom: The query shuffled 154 MB for a 49 MB action log, nearly all rows twice.
Evidence: Removing copies dealt out rows by all columns, so a session's actions lay in all tasks; the grouping by session then shuffled 744,290 partial rows (73 MB) for 130,515 sessions.
Fix: Copies are removed in a shuffle by session and hour. The grouping combines in the same tasks. The hour keeps endless sessions spread, and copies are found by sorting, which can spill.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 374 -> 375 s, shuffle 1.61 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 239 MB; at 6 GB of input CPU 1420 -> 1081 s, shuffle 11.86 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 2.64 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 436 -> 243 MB; with hot keys, at 1 GB of input CPU 366 -> 384 s, shuffle 1.61 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 369 -> 239 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shopflow.functions import parse_id_list, strict_utc_timestamp
-from shopflow.operators import in_date_range, string_time_range
+from shopflow.operators import drop_copies, in_date_range, string_time_range
 from shopflow.session import new_run_dir
 from shopflow.sources import overwrite_table, read_user_visit_action
 
@@ -109,16 +109,21 @@ def _ingested_columns() -> dict[str, Column]:
 
 def select_actions(actions: DataFrame, columns: list[str] | tuple[str, ...],
                    start: str | None = None, end: str | None = None,
-                   distinct: bool = True) -> DataFrame:
+                   distinct: bool = True, near: list[str] | None = None) -> DataFrame:
     """Valid actions with the requested typed ``columns`` (``seq`` included), from either
     the raw log or the ingested actions table.
 
     From the raw log this parses, validates and (with ``distinct``) removes copies, one
     shuffle per call. The ingested table is already all three, so it needs no shuffle,
     and its date partitions are pruned by ``start``/``end``: ingest once, then analyse
-    many times."""
+    many times.
+
+    Name in ``near`` the columns of an aggregate that follows, to make its shuffle smaller
+    (see :func:`shopflow.operators.drop_copies`); ``columns`` must hold action_time then."""
     if not is_ingested(actions):
         rows = valid_action_rows(actions, columns, start, end)
+        if distinct and near:
+            return drop_copies(rows, near, "action_time")
         return rows.distinct() if distinct else rows
     derived = _ingested_columns()
     wanted = ["seq"] + [c for c in columns if c != "seq"]

@@ -17,7 +17,7 @@ def _kind_counts() -> list[Column]:
 def session_summaries(actions: DataFrame) -> DataFrame:
     """One row per session: its user, first and last time, actions by kind, and the pages where it
     began and ended. Actions without a session id are left out."""
-    rows = select_actions(actions, ["session_id", "user_id", "page_id", "action_time", "search_keyword", "kind"])
+    rows = select_actions(actions, ["session_id", "user_id", "page_id", "action_time", "search_keyword", "kind"], near=["session_id"])
     # One number in the order of (time, seq): unlike a struct, it is aggregated in place, without sorting.
     at = (F.unix_micros("action_time").cast("decimal(38,0)") * F.lit(Decimal(10 ** 20)).cast("decimal(38,0)")
           + F.col("seq").cast("decimal(38,0)"))

@@ -3,9 +3,11 @@ before the shuffle, and nothing runs Python per row or pairs all rows."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from shopflow.plans import actions, ads, audience, categories, pageflow
+from shopflow.plans import actions, ads, audience, categories, pageflow, visits
 
 
 def _plan(df) -> str:
@@ -55,3 +57,8 @@ def test_no_python_and_no_pairing(spark, data_dir, job):
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                  "BroadcastNestedLoopJoin"):
         assert node not in plan
+
+
+def test_sessions_combine_before_their_shuffle(spark, data_dir):
+    plan = _plan(visits.session_summaries_job(spark, f"{data_dir}/sf0.01"))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["session_id", "session_id"]
