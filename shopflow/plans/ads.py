admitted_clicks: know the blacklist before shuffling clicks for it

Symptom: The query shuffled 158 MB for a 23 MB click log.
Evidence: The join with the blacklist was planned before the list's size was known, so all clicks were shuffled by user (48 MB) and then joined by broadcast after all, for 42 rows counted in the list; counting its users also shuffled areas, cities and times of all clicks (47 MB).
Fix: The blacklist is made first, from the three columns it needs, and stored, so that Spark plans the join by its real size. A short list screens clicks before copies are removed; a long one is joined by a shuffle as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 388 -> 373 s, shuffle 1.64 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.45 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1530 -> 1306 s, shuffle 10.12 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.73 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 402 -> 364 s, shuffle 1.64 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.45 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -13,7 +13,7 @@ from shopflow.functions import (
     bucket_start_of_millis, click_reject_reason, format_click_line, parse_click_columns,
     ranked_pairs_json, second_of_millis)
 from shopflow.operators import drop_blacklisted, top_n_per_group
-from shopflow.session import new_run_dir
+from shopflow.session import new_run_dir, stored
 from shopflow.sources import read_ad_click_log, read_click_lines_text, write_click_lines_text
 
 MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
@@ -73,9 +73,16 @@ def blacklist_users(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Da
             .select("user_id").distinct())
 
 
-def admitted_clicks(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Clicks of users not on the blacklist; a listed user's clicks are all dropped."""
-    return drop_blacklisted(clicks, blacklist_users(clicks, threshold))
+def admitted_clicks(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD,
+                    counted: DataFrame | None = None) -> DataFrame:
+    """Clicks of users not on the blacklist; a listed user's clicks are all dropped.
+
+    The blacklist is made and stored when this is called, so that the join is planned for its
+    real size: a short list screens clicks before they are shuffled, a long one is joined as any
+    large table. ``counted`` may give the same clicks with only the columns that the blacklist
+    needs (day, ad_id, user_id)."""
+    listed = stored(blacklist_users(clicks if counted is None else counted, threshold), "blacklist")
+    return drop_blacklisted(clicks, listed)
 
 
 def rank_ads(totals: DataFrame, n: int = 3) -> DataFrame:
@@ -199,7 +206,8 @@ def blacklist_users_job(spark: SparkSession, root: str) -> DataFrame:
 
 def admitted_clicks_job(spark: SparkSession, root: str) -> DataFrame:
     clicks = _clicks(spark, root, "ts", "area", "city", "user_id", "ad_id", "day")
-    return admitted_clicks(clicks).select(
+    counted = _clicks(spark, root, "day", "ad_id", "user_id")
+    return admitted_clicks(clicks, counted=counted).select(
         "kafka_partition", "kafka_offset", "ts", "area", "city", "user_id", "ad_id")
 
 

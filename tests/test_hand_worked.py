@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shopflow import schemas
-from shopflow.plans import attribution, audience, click_times, products, searches
+from shopflow.plans import ads, attribution, audience, click_times, products, searches
 
 _ACTION = {f.name: None for f in schemas.USER_VISIT_ACTION} | {
     "user_id": 1, "session_id": "s", "page_id": 1, "click_category_id": -1, "click_product_id": -1, "city_id": 1}
@@ -76,3 +76,10 @@ def test_bursts_stand_out_from_the_day_before(spark):
     got = {(r.ad_id, str(r.hour), r.click_count, r.baseline) for r in click_times.ad_click_bursts(click_log(spark, *quiet, *steady, *new)).collect()}
     # In 13 of 24 hours the steady ad had 4 clicks, so 19 are too few and 20 are a burst.
     assert got == {("new", "2025-03-01 12:00:00", 10, 0.0), ("steady", "2025-03-01 13:00:00", 20, 4.0)}
+
+
+def test_screening_keeps_clicks_without_a_user(spark):
+    rows = [(0, i, "2025-03-01", user, "7") for i, user in enumerate(["a", "a", None, None, "b"])]
+    clicks = spark.createDataFrame(rows, "kafka_partition int, kafka_offset bigint, day string, user_id string, ad_id string")
+    assert sorted(r.kafka_offset for r in ads.admitted_clicks(clicks, threshold=2).collect()) == [2, 3, 4]
+    assert ads.admitted_clicks(clicks.limit(0), threshold=2).count() == 0

@@ -62,3 +62,19 @@ def test_no_python_and_no_pairing(spark, data_dir, job):
 def test_sessions_combine_before_their_shuffle(spark, data_dir):
     plan = _plan(visits.session_summaries_job(spark, f"{data_dir}/sf0.01"))
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["session_id", "session_id"]
+
+
+def test_a_short_blacklist_screens_clicks_without_shuffling_them_for_it(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    admitted = ads.admitted_clicks_job(spark, root)
+    dedupe, _, join = _plan(admitted).partition("BroadcastHashJoin")
+    assert join and dedupe.count("Exchange") == 1
+
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # any list is long
+    try:
+        shuffled = ads.admitted_clicks_job(spark, root)
+        assert "SortMergeJoin" in _plan(shuffled)
+        assert sorted(shuffled.collect()) == sorted(admitted.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
