daily_site_report: shuffle actions once, by session and day

Symptom: The query shuffled 246 MB for a 49 MB action log.
Evidence: Removing copies spread a session over all tasks, so the actions were shuffled again to group them by visit (59 MB), and the cube with its distinct counts then shuffled 3.9 million partial rows (116 MB).
Fix: Copies are removed in a shuffle by user, session and day, so the cube combines in the same tasks and the grouping by visit is not needed any more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 491 -> 385 s, shuffle 2.61 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 721 -> 671 MB; at 6 GB of input CPU 1868 -> 1389 s, shuffle 17.03 -> 9.52 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 822 -> 772 MB; with hot keys, at 1 GB of input CPU 489 -> 420 s, shuffle 2.77 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 772 -> 705 MB.

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def drop_copies(rows: DataFrame, near: list[str], time: str) -> DataFrame:
-    """``rows.distinct()``, with rows that are equal in ``near`` and lie in one hour of ``time`` in one task.
+def drop_copies(rows: DataFrame, near: list[str | Column]) -> DataFrame:
+    """``rows.distinct()``, with rows that are equal in ``near`` in one task.
 
-    ``distinct`` spreads such rows over all tasks, so an aggregate by ``near`` after it hardly
-    combines anything before its own shuffle. Here each task hands on one partial result for a group
-    and hour. The hour keeps tasks even: a group may last forever and hold a large share of all rows,
-    but in an hour it is bounded by how fast one client acts. Copies are told by sorting, which
-    spills, while two hash tables of all rows would have to fit in memory.
+    ``distinct`` spreads such rows over all tasks, so an aggregate by some of these columns hardly
+    combines anything before its own shuffle. Here each task hands on few partial results.
+
+    Add a stretch of time to ``near``: a session may last forever and hold a large share of all
+    rows, but its rows of an hour or a day are bounded by how fast one client acts. Copies are told
+    by sorting, which spills, while two hash tables of all rows would have to fit in memory.
     """
-    hour = F.date_trunc("hour", time)
-    placed = rows.repartition(*near, hour).withColumn("_hour", hour)
-    copies = Window.partitionBy(*placed.columns).orderBy(time)
-    return placed.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy", "_hour")
+    computed = {f"_near_{i}": c for i, c in enumerate(near) if isinstance(c, Column)}
+    placed = rows.repartition(*near).select("*", *(c.alias(name) for name, c in computed.items()))
+    copies = Window.partitionBy(*placed.columns).orderBy(placed.columns[0])
+    return placed.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).select(*rows.columns)

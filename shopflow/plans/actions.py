@@ -109,7 +109,7 @@ def _ingested_columns() -> dict[str, Column]:
 
 def select_actions(actions: DataFrame, columns: list[str] | tuple[str, ...],
                    start: str | None = None, end: str | None = None,
-                   distinct: bool = True, near: list[str] | None = None) -> DataFrame:
+                   distinct: bool = True, near: list[str | Column] | None = None) -> DataFrame:
     """Valid actions with the requested typed ``columns`` (``seq`` included), from either
     the raw log or the ingested actions table.
 
@@ -118,12 +118,12 @@ def select_actions(actions: DataFrame, columns: list[str] | tuple[str, ...],
     and its date partitions are pruned by ``start``/``end``: ingest once, then analyse
     many times.
 
-    Name in ``near`` the columns of an aggregate that follows, to make its shuffle smaller
-    (see :func:`shopflow.operators.drop_copies`); ``columns`` must hold action_time then."""
+    Name in ``near`` what an aggregate that follows groups by, to make its shuffle smaller
+    (see :func:`shopflow.operators.drop_copies`)."""
     if not is_ingested(actions):
         rows = valid_action_rows(actions, columns, start, end)
         if distinct and near:
-            return drop_copies(rows, near, "action_time")
+            return drop_copies(rows, near)
         return rows.distinct() if distinct else rows
     derived = _ingested_columns()
     wanted = ["seq"] + [c for c in columns if c != "seq"]

@@ -17,7 +17,8 @@ def _kind_counts() -> list[Column]:
 def session_summaries(actions: DataFrame) -> DataFrame:
     """One row per session: its user, first and last time, actions by kind, and the pages where it
     began and ended. Actions without a session id are left out."""
-    rows = select_actions(actions, ["session_id", "user_id", "page_id", "action_time", "search_keyword", "kind"], near=["session_id"])
+    rows = select_actions(actions, ["session_id", "user_id", "page_id", "action_time", "search_keyword", "kind"],
+                          near=["session_id", F.date_trunc("hour", "action_time")])
     # One number in the order of (time, seq): unlike a struct, it is aggregated in place, without sorting.
     at = (F.unix_micros("action_time").cast("decimal(38,0)") * F.lit(Decimal(10 ** 20)).cast("decimal(38,0)")
           + F.col("seq").cast("decimal(38,0)"))
@@ -33,14 +34,12 @@ def session_summaries(actions: DataFrame) -> DataFrame:
 def daily_site_report(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """Users, sessions and actions by kind per day and area, with totals over areas (area null), over
     days (day null) and over both. Actions from unknown cities count in totals over areas only."""
-    rows = select_actions(actions, ["date", "city_id", "user_id", "session_id", "kind"])
-    # Distinct counts need each user and session once per day and area, not every action.
-    visits = (rows.join(cities.select("city_id", "area"), "city_id", "left").withColumnRenamed("date", "day")
-              .groupBy("day", "area", "user_id", "session_id").agg(F.count("*").alias("view_count"), *_kind_counts()))
-    counts = [f"{c}_count" for c in ("view", "click", "order", "pay")]
-    return (visits.cube("day", "area")
+    # With a session's day in one task, the cube shuffles each user and session about once per total, not every action.
+    rows = select_actions(actions, ["date", "city_id", "user_id", "session_id", "kind"], near=["user_id", "session_id", "date"])
+    placed = rows.join(cities.select("city_id", "area"), "city_id", "left").withColumnRenamed("date", "day")
+    return (placed.cube("day", "area")
             .agg(F.grouping("area").alias("all_areas"), F.count_distinct("user_id").alias("user_count"),
-                 F.count_distinct("session_id").alias("session_count"), *(F.sum(c).alias(c) for c in counts))
+                 F.count_distinct("session_id").alias("session_count"), F.count("*").alias("view_count"), *_kind_counts())
             .where((F.col("all_areas") == 1) | F.col("area").isNotNull()).drop("all_areas"))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shopflow import schemas
-from shopflow.plans import ads, attribution, audience, click_times, products, searches
+from shopflow.plans import ads, attribution, audience, click_times, products, searches, visits
 
 _ACTION = {f.name: None for f in schemas.USER_VISIT_ACTION} | {
     "user_id": 1, "session_id": "s", "page_id": 1, "click_category_id": -1, "click_product_id": -1, "city_id": 1}
@@ -83,3 +83,15 @@ def test_screening_keeps_clicks_without_a_user(spark):
     clicks = spark.createDataFrame(rows, "kafka_partition int, kafka_offset bigint, day string, user_id string, ad_id string")
     assert sorted(r.kafka_offset for r in ads.admitted_clicks(clicks, threshold=2).collect()) == [2, 3, 4]
     assert ads.admitted_clicks(clicks.limit(0), threshold=2).count() == 0
+
+
+def test_daily_report_with_missing_sessions_unknown_cities_and_copies(spark):
+    click = {"at": "10:00:00", "click_category_id": 3}
+    log = action_log(spark, click, {**click, "session_id": None}, {**click, "user_id": 2, "city_id": 9},
+                     {"at": "11:00:00", "session_id": "t", "city_id": 2, "pay_category_ids": "3"}, {"at": "25:00:00", "user_id": 3})
+    # City 2 is listed twice, so that its actions count twice; users and sessions never do.
+    cities = spark.createDataFrame([(1, "x", "north"), (2, "y", "south"), (2, "z", "south")], schemas.CITY_INFO)
+    got = {(str(r.day), r.area): tuple(r)[2:] for r in visits.daily_site_report(log.union(log), cities).collect()}
+    total, north, south = (2, 2, 5, 3, 0, 2), (1, 1, 2, 2, 0, 0), (1, 1, 2, 0, 0, 2)
+    assert got == {(day, area): row for day in ("2025-03-01", "None") for area, row in ((None, total), ("north", north), ("south", south))}
+    assert visits.daily_site_report(log.limit(0), cities).count() == 0

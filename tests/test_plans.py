@@ -78,3 +78,8 @@ def test_a_short_blacklist_screens_clicks_without_shuffling_them_for_it(spark, d
         assert sorted(shuffled.collect()) == sorted(admitted.collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def test_the_daily_report_shuffles_actions_once(spark, data_dir):
+    plan = _plan(visits.daily_site_report_job(spark, f"{data_dir}/sf0.01"))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["day", "day", "user_id"]
