@@ -64,20 +64,19 @@ def test_sessions_combine_before_their_shuffle(spark, data_dir):
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["session_id", "session_id"]
 
 
-def test_a_short_blacklist_screens_clicks_without_shuffling_them_for_it(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
-    admitted = ads.admitted_clicks_job(spark, root)
-    dedupe, _, join = _plan(admitted).partition("BroadcastHashJoin")
-    assert join and dedupe.count("Exchange") == 1
-
+def test_clicks_are_shuffled_for_the_blacklist_only_if_it_is_long(spark, data_dir):
     usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # any list is long
+    results = []
     try:
-        shuffled = ads.admitted_clicks_job(spark, root)
-        assert "SortMergeJoin" in _plan(shuffled)
-        assert sorted(shuffled.collect()) == sorted(admitted.collect())
+        for limit, join, shuffles in (("10k", "BroadcastHashJoin", 1), ("1", "SortMergeJoin", 2)):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)  # the log has more than 10k, the list less
+            admitted = ads.admitted_clicks_job(spark, f"{data_dir}/sf0.01")
+            plan = _plan(admitted)
+            assert join in plan and len(re.findall(r"Exchange hashpartitioning", plan)) == shuffles + 1  # one for the list
+            results.append(sorted(admitted.collect()))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert results[0] == results[1]
 
 
 def test_the_daily_report_shuffles_actions_once(spark, data_dir):
