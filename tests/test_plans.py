@@ -61,7 +61,7 @@ def test_no_python_and_no_pairing(spark, data_dir, job):
 
 def test_sessions_combine_before_their_shuffle(spark, data_dir):
     plan = _plan(visits.session_summaries_job(spark, f"{data_dir}/sf0.01"))
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["session_id", "session_id"]
+    assert plan.count("Exchange") == 2 and re.search(r"hashpartitioning\(session_id#\d+, date_trunc\(hour", plan)
 
 
 def test_clicks_are_shuffled_for_the_blacklist_only_if_it_is_long(spark, data_dir):
