admitted_clicks: count before removing replays; shuffle suspects' messages only

Symptom: The query shuffled 87 MB for a 23 MB click log.
Evidence: To find the 42 users of the blacklist, every message was shuffled to remove replays (25 MB), and then nearly as many counts again (16 MB).
Fix: Clicks are first counted with replays, which misses nobody, since replays only add. Only messages of the users found that way are shuffled to count them exactly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 388 -> 373 s, shuffle 1.64 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.45 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1530 -> 1306 s, shuffle 10.12 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.73 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 402 -> 364 s, shuffle 1.64 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.45 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -73,16 +73,26 @@ def blacklist_users(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Da
             .select("user_id").distinct())
 
 
+def blacklist_of_messages(messages: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """:func:`blacklist_users` of clicks from which replays are not removed yet.
+
+    Replays only add to a user's counts, so counting every row misses nobody and shuffles
+    counts, not messages. Only the messages of users found that way are shuffled to drop
+    replays and count exactly."""
+    suspects = stored(blacklist_users(messages, threshold), "suspects")
+    return blacklist_users(messages.join(suspects, "user_id", "left_semi").distinct(), threshold)
+
+
 def admitted_clicks(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD,
-                    counted: DataFrame | None = None) -> DataFrame:
+                    messages: DataFrame | None = None) -> DataFrame:
     """Clicks of users not on the blacklist; a listed user's clicks are all dropped.
 
     The blacklist is made and stored when this is called, so that the join is planned for its
     real size: a short list screens clicks before they are shuffled, a long one is joined as any
-    large table. ``counted`` may give the same clicks with only the columns that the blacklist
-    needs (day, ad_id, user_id)."""
-    listed = stored(blacklist_users(clicks if counted is None else counted, threshold), "blacklist")
-    return drop_blacklisted(clicks, listed)
+    large table. ``messages`` may give the same clicks, replays included, with only the message
+    key and the columns that the blacklist needs (day, ad_id, user_id)."""
+    listed = blacklist_users(clicks, threshold) if messages is None else blacklist_of_messages(messages, threshold)
+    return drop_blacklisted(clicks, stored(listed, "blacklist"))
 
 
 def rank_ads(totals: DataFrame, n: int = 3) -> DataFrame:
@@ -205,9 +215,9 @@ def blacklist_users_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def admitted_clicks_job(spark: SparkSession, root: str) -> DataFrame:
-    clicks = _clicks(spark, root, "ts", "area", "city", "user_id", "ad_id", "day")
-    counted = _clicks(spark, root, "day", "ad_id", "user_id")
-    return admitted_clicks(clicks, counted=counted).select(
+    clicks = _clicks(spark, root, "ts", "area", "city", "user_id", "ad_id")
+    messages = parse_clicks(read_ad_click_log(spark, root), ["day", "ad_id", "user_id"], dedupe=False)
+    return admitted_clicks(clicks, messages=messages).select(
         "kafka_partition", "kafka_offset", "ts", "area", "city", "user_id", "ad_id")
 
 

@@ -85,6 +85,17 @@ def test_screening_keeps_clicks_without_a_user(spark):
     assert ads.admitted_clicks(clicks.limit(0), threshold=2).count() == 0
 
 
+def test_replays_do_not_put_a_user_on_the_blacklist(spark):
+    # "a" clicks twice and "b" once, read three times over; clicks without a user are never screened.
+    rows = [(0, i, "2025-03-01", user, "7") for i, user in enumerate(["a", "a", "b", None, None])]
+    clicks = spark.createDataFrame(rows, "kafka_partition int, kafka_offset bigint, day string, user_id string, ad_id string")
+    messages = clicks.union(clicks).union(clicks)
+    assert {r.user_id for r in ads.blacklist_users(messages, 2).collect()} == {"a", "b", None}
+    assert [r.user_id for r in ads.blacklist_of_messages(messages, 2).collect()] == ["a"]
+    assert sorted(r.kafka_offset for r in ads.admitted_clicks(clicks, 2, messages).collect()) == [2, 3, 4]
+    assert ads.blacklist_of_messages(messages.limit(0), 2).count() == 0
+
+
 def test_daily_report_with_missing_sessions_unknown_cities_and_copies(spark):
     click = {"at": "10:00:00", "click_category_id": 3}
     log = action_log(spark, click, {**click, "session_id": None}, {**click, "user_id": 2, "city_id": 9},

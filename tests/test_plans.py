@@ -8,6 +8,7 @@ import re
 import pytest
 
 from shopflow.plans import actions, ads, audience, categories, pageflow, visits
+from shopflow.session import stored
 
 
 def _plan(df) -> str:
@@ -79,6 +80,19 @@ def test_clicks_are_shuffled_for_the_blacklist_only_if_it_is_long(spark, data_di
     assert results[0] == results[1]
 
 
+def test_only_messages_of_suspects_are_shuffled_for_the_blacklist(spark, data_dir, monkeypatch):
+    lists = {}
+
+    def noted(df, name):
+        lists[name] = df
+        return stored(df, name)
+
+    monkeypatch.setattr(ads, "stored", noted)
+    ads.admitted_clicks_job(spark, f"{data_dir}/sf0.01")
+    plan = _plan(lists["blacklist"])  # printed from the result down to the scan
+    assert plan.index("Exchange hashpartitioning(kafka_partition") < plan.index("LeftSemi")
+
+
 def test_the_daily_report_shuffles_actions_once(spark, data_dir):
     plan = _plan(visits.daily_site_report_job(spark, f"{data_dir}/sf0.01"))
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["day", "day", "user_id"]
